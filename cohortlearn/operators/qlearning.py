@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlearn.operators.experience import ALPHA, GAMMA, N_ACTIONS, N_STATES, order_of
+from cohortlearn.session import cut_lineage, ship_package
 
 _Q_SCHEMA = "agent_id long, state int, action int, q double"
 _STEP_SCHEMA = "agent_id long, episode_id long, seq int, q_after double, next_action int"
@@ -103,6 +104,7 @@ def replay_q(trans: DataFrame, alpha: float = ALPHA, gamma: float = GAMMA,
     """Final Q of every ``(agent, state, action)`` updated at least once."""
     def run(batches):
         return _fold(batches, alpha, gamma, n_states, n_actions, steps=False)
+    ship_package(trans.sparkSession)
     return _agent_sorted(trans).mapInPandas(run, _Q_SCHEMA)
 
 
@@ -112,6 +114,7 @@ def replay_steps(trans: DataFrame, alpha: float = ALPHA, gamma: float = GAMMA,
     greedy action (lowest on ties) the learner would return in the next state."""
     def run(batches):
         return _fold(batches, alpha, gamma, n_states, n_actions, steps=True)
+    ship_package(trans.sparkSession)
     return _agent_sorted(trans).mapInPandas(run, _STEP_SCHEMA)
 
 
@@ -125,6 +128,7 @@ def replay_pooled_q(spark: SparkSession, trans: DataFrame, work_dir: str,
     table the previous part ended with, so no task reads more than one part
     and only the 400-cell table passes between parts.
     """
+    ship_package(spark)
     order = order_of([])
     n = trans.count()
     parts = max(1, -(-n // rows_per_part))
@@ -209,7 +213,7 @@ def plan_sweeps(q: DataFrame, rewards: DataFrame, succ: DataFrame, keys: DataFra
             *cells, ((1 - alpha) * F.col("q")
                      + alpha * (F.col("_r") + gamma * F.col("_v"))).alias("q"), "_r", "_succ")
         if (i + 1) % checkpoint_every == 0 and i + 1 < sweeps:
-            table = table.checkpoint()
+            table = cut_lineage(table)
     return table.select(*cells, "q")
 
 
@@ -254,6 +258,7 @@ def plan_to_fixed_point(rewards: DataFrame, succ: DataFrame, keys: DataFrame, by
         out["sweeps"] = sweeps
         return out
 
+    ship_package(model.sparkSession)
     if by:
         return model.groupBy(*by).applyInPandas(solve, out_schema)
     return model.groupBy().applyInPandas(solve, out_schema)

@@ -130,3 +130,9 @@ SELECT reason, CAST(COUNT(*) AS BIGINT) AS n_rows FROM (
   LEFT JOIN event_feature_map m ON m.event_id = p.event_id
 ) GROUP BY reason
 """
+
+# Earliest valid death day per patient: the keyed outcome table after merging.
+OUTCOME_UPSERT_SQL = _CHAIN + "SELECT patient_id, outcome_date FROM dead"
+
+# Distinct typed events: the typed event table a stream ingest ends with.
+DISTINCT_TYPED_EVENTS_SQL = _CHAIN + "SELECT DISTINCT * FROM ev"

@@ -64,7 +64,9 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by the cluster for checkpoints and job tables.
 
     Jobs that write intermediate or result tables place them below this folder,
-    so that every executor can read them back after a failure.
+    so that every executor can read them back after a failure. The folder is
+    read from the session; only a local-mode session without one gets a
+    folder of its own.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -72,6 +74,11 @@ def shared_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # One machine runs every task in local mode, so a folder of its own
+        # is reachable by all of them.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlearn-shared-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
@@ -81,3 +88,13 @@ def shared_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` below the shared root."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """``df`` materialised in the shared folder (a reliable checkpoint).
+
+    Used by iterative jobs so that plans stay short and a lost executor's
+    work is recomputed from the last checkpoint rather than from the start.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint()
