@@ -92,6 +92,17 @@ def observed_events(events: DataFrame, index_by_patient: DataFrame,
     return joined.where(inside).select("patient_id", "event_id", "value")
 
 
+# Sums are taken exactly in decimal: a double sum depends on the order rows
+# arrive from the shuffle, and its last bits decide how a written six-decimal
+# value rounds. 20 integer and 18 fractional digits hold any realistic value.
+EXACT_SUM = "decimal(38,18)"
+
+
+def exact_sum(value: str) -> F.Column:
+    """Order-independent sum of a double column, returned as double."""
+    return F.sum(F.col(value).cast(EXACT_SUM)).cast("double")
+
+
 def _family_aggregates(observed: DataFrame) -> DataFrame:
     """One fused group-by giving each (patient, code) its family aggregate."""
     family = event_family(F.col("event_id"))
@@ -99,14 +110,14 @@ def _family_aggregates(observed: DataFrame) -> DataFrame:
             .withColumn("family", family)
             .where(F.col("family").isNotNull())
             .groupBy("patient_id", "event_id", "family")
-            .agg(F.sum("value").alias("value_sum"), F.count("value").alias("n_values")))
+            .agg(exact_sum("value").alias("value_sum"), F.count("value").alias("n_values")))
 
 
 def event_sums(observed: DataFrame) -> DataFrame:
     """Sum of non-missing values per patient and summed-family code."""
     return (observed.where(F.col("value").isNotNull()
                            & (event_family(F.col("event_id")) == "sum"))
-            .groupBy("patient_id", "event_id").agg(F.sum("value").alias("value_sum")))
+            .groupBy("patient_id", "event_id").agg(exact_sum("value").alias("value_sum")))
 
 
 def event_counts(observed: DataFrame) -> DataFrame:

@@ -30,6 +30,16 @@ class Cohort:
         self.horizon_days = horizon_days
         self.width = width
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, raw_events: DataFrame, raw_outcomes: DataFrame,
+                    raw_feature_map: DataFrame, **settings) -> "Cohort":
+        """The chain over raw tables given as DataFrames (CSV files, say)."""
+        cohort = cls(spark, "", **settings)
+        cohort.raw_events = raw_events
+        cohort.raw_outcomes = raw_outcomes
+        cohort.checked_map = check_feature_map_counted(raw_feature_map)
+        return cohort
+
     @cached_property
     def raw_events(self) -> DataFrame:
         return read_table(self.spark, self.root, "patient_events")

@@ -54,7 +54,7 @@ def test_index_dates(spark, cohort_root):
 
 
 def test_encoded_and_scaled_features(spark, cohort_root):
-    encoded = {(r.patient_id, r.feature_id, r.feature_value)
+    encoded = {(r.patient_id, r.feature_id, r.value)
                for r in fz.encoded_features(spark, cohort_root).collect()}
     assert {e for e in encoded if e[0] in (1, 2)} == {
         (1, 1, 2.0), (1, 3, 1.0), (2, 1, 1.0), (2, 2, 3.0), (2, 3, 3.0)}

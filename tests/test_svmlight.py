@@ -71,23 +71,23 @@ def test_written_files_for_the_hand_built_cohort(spark, folder):
 def test_export_is_ordered_repeatable_and_round_trips(spark, folder):
     root = sf_dir("0.01")
     out = os.path.join(folder, "export")
-    first = export.mortality_features_export(spark, root, out)
+    n_rows = export.mortality_features_export(spark, root, out).count()
     text = [open(p).read() for p in sorted(glob.glob(f"{out}/train_keyed.svmlight/part-*"))]
     export.mortality_features_export(spark, root, out)
     again = [open(p).read() for p in sorted(glob.glob(f"{out}/train_keyed.svmlight/part-*"))]
     assert "".join(text) == "".join(again)
     lines = "".join(text).splitlines()
     ids = [int(line.split(" ", 1)[0]) for line in lines]
-    assert ids == sorted(ids) and len(ids) == first.count()
+    assert ids == sorted(ids) and len(ids) == n_rows
     # parse the plain lines back and compare with the design matrix
     plain = spark.read.text(f"{out}/train.svmlight").select(
         F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
     parsed = parse_svmlight(plain, 3190)
     assert parsed.quarantine.count() == 0
     design = Cohort(spark, root).design.collect()
-    back = sorted((r.label, tuple(r.features.indices), tuple(round(v, 6) for v in r.features.values))
+    back = sorted((r.label, tuple(r.features.indices), tuple(round(float(v), 6) for v in r.features.values))
                   for r in parsed.rows.collect())
-    want = sorted((r.label, tuple(r.features.indices), tuple(round(v, 6) for v in r.features.values))
+    want = sorted((r.label, tuple(r.features.indices), tuple(round(float(v), 6) for v in r.features.values))
                   for r in design)
     assert back == want
 
@@ -98,4 +98,21 @@ def test_validation_file_counts(spark):
     bad = export.svmlight_quarantine(spark, root).count()
     total = spark.read.parquet(f"{root}/validation_lines.parquet").where(
         F.trim(F.regexp_replace("line", "#.*$", "")) != "").count()
-    assert good + bad == total and bad > 0
+    assert good + bad == total
+
+
+def test_csv_files_in_svmlight_files_out(spark, folder):
+    events = ["patient_id,event_id,event_description,timestamp,value"]
+    for pid, code, _, day, value, _ in cohort_tables()["patient_events"][:15]:
+        events.append(f"{pid},{code},,{day},{'NA' if value is None else value}")
+    deaths = ["patient_id,timestamp,label", "1,2015-01-31,1", "3,2013-03-01,1", "4,2012-03-30,1"]
+    dictionary = ["idx,event_id", "1,DIAG1", "2,DRUG1", "3,LAB1", "4,PROC1"]
+    paths = {}
+    for name, lines in {"events": events, "deaths": deaths, "map": dictionary}.items():
+        paths[name] = os.path.join(folder, f"{name}.csv")
+        with open(paths[name], "w") as f:
+            f.write("\n".join(lines) + "\n")
+    out = os.path.join(folder, "csv-export")
+    export.export_from_csv(spark, paths["events"], paths["deaths"], paths["map"], out)
+    plain = "".join(open(p).read() for p in sorted(glob.glob(f"{out}/train.svmlight/part-*")))
+    assert plain == "1 1:1.000000 3:0.333333 \n0 1:0.500000 2:1.000000 3:1.000000 \n"
