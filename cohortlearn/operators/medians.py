@@ -34,7 +34,7 @@ def _resolve(values: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
     return ranked.groupBy(*keys, "n").agg(
         F.max(F.when(hit1, F.col("_v"))).alias("_v1"),
         F.max(F.when(hit2, F.col("_v"))).alias("_v2")).select(
-        *keys, "n", ((F.col("_v1") + F.col("_v2")) / 2).alias("median"))
+        *keys, "n", (F.col("_v1") + (F.col("_v2") - F.col("_v1")) * 0.5).alias("median"))
 
 
 def exact_medians(values: DataFrame, keys: list[str], distinct_limit: int = 50_000,

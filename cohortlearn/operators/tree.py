@@ -17,11 +17,17 @@ recomputed from the last level only. Finished rows are dropped every level.
 Nodes small enough for the exact ``median`` aggregate (``exact_rows``) take
 their medians in that same aggregate; larger ones choose the feature first
 (its median is below its maximum exactly when at most half the rows equal
-the maximum) and then take one narrowed exact median per node.
+the maximum) and then take one narrowed exact median per node. Below the
+root, once every open node holds at most ``LOCAL_ROWS`` rows, each node's
+remaining subtree is grown by the same rules inside one task (a grouped
+pandas function per node), which replaces the many small levels at the
+bottom of the tree with one pass.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +40,12 @@ EXACT_ROWS = 200_000
 APPROX_ACCURACY = 10_000
 # Levels of point routing between lineage cuts.
 ROUTE_LEVELS_PER_CUT = 8
+# Once every open node below the root holds at most this many rows, each
+# node's remaining subtree is grown inside one task (rows x features doubles,
+# a few megabytes), instead of one distributed pass per level.
+LOCAL_ROWS = 100_000
+NODE_SCHEMA = ("path string, n long, feature int, split double, correlation double, "
+               "prediction double")
 
 
 def correlation(x: str, y: str) -> Column:
@@ -111,12 +123,14 @@ def _decide_large(rows: DataFrame, stats: DataFrame, features: list[str], target
 
 
 def decide(rows: DataFrame, features: list[str], target: str, leaf_size: int,
-           exact_rows: int, largest_node: int | None, approx: bool = False) -> DataFrame:
+           exact_rows: int, largest_node: int | None, approx: bool = False,
+           leaves_only: bool = False) -> DataFrame:
     """One row per open node: ``path, n, feature, split, correlation, prediction``.
 
     ``largest_node`` is the row count of the largest open node when known
     (after the root level); it decides whether exact medians fit in one
     aggregate. With ``approx`` every node takes sketch medians in that aggregate.
+    With ``leaves_only`` (the depth limit is reached) every node is a leaf.
     """
     small = approx or (largest_node is not None and largest_node <= exact_rows)
     stats = _stats(rows, features, target, with_medians=small, approx=approx)
@@ -124,6 +138,8 @@ def decide(rows: DataFrame, features: list[str], target: str, leaf_size: int,
         decided = _decide_small(stats, features, leaf_size)
     else:
         decided = _decide_large(rows, stats, features, target, leaf_size)
+    if leaves_only:
+        decided = decided.withColumn("feature", F.lit(None).cast("int"))
     leaf_value = F.when(F.col("_ymin") == F.col("_ymax"), F.col("_ymin")).otherwise(F.col("_mean"))
     return decided.select(
         "path", "n", "feature", F.when(F.col("feature").isNotNull(), F.col("split")).alias("split"),
@@ -139,24 +155,97 @@ def go_left(features: list[str]) -> Column:
     return F.coalesce(value <= F.col("split"), F.lit(False))
 
 
+def _median(x: np.ndarray, approx: bool) -> float:
+    """Exact median as Spark's ``median`` computes it, or the lower middle value."""
+    v = np.sort(x)
+    n = len(v)
+    if approx:
+        return float(v[max(0, -(-n // 2) - 1)])
+    if n % 2:
+        return float(v[n // 2])
+    lo, hi = float(v[n // 2 - 1]), float(v[n // 2])
+    return lo + 0.5 * (hi - lo)
+
+
+def _correlation(x: np.ndarray, y: np.ndarray) -> float | None:
+    if x.min() == x.max() or y.min() == y.max():
+        return None
+    dx, dy = x - x.mean(), y - y.mean()
+    return float((dx * dy).mean() / (np.sqrt((dx * dx).mean()) * np.sqrt((dy * dy).mean())))
+
+
+def grow_subtree(pdf: pd.DataFrame, features: list[str], target: str, leaf_size: int,
+                 max_depth: int | None, approx: bool) -> pd.DataFrame:
+    """All nodes of the subtree rooted at the one ``path`` of ``pdf``, by the same rules."""
+    X = pdf[features].to_numpy(dtype="float64", na_value=np.nan)
+    y = pdf[target].to_numpy(dtype="float64")
+    out = []
+    stack = [(pdf["path"].iloc[0], np.arange(len(y)))]
+    while stack:
+        path, idx = stack.pop()
+        yy = y[idx]
+        n = len(idx)
+        constant = yy.min() == yy.max()
+        leaf_value = float(yy[0]) if constant else float(yy.mean())
+        best = None
+        if not (n <= leaf_size or constant or (max_depth is not None and len(path) >= max_depth)):
+            for i in range(len(features)):
+                x = X[idx, i]
+                if np.isnan(x).any():
+                    continue
+                corr = _correlation(x, yy)
+                if corr is None:
+                    continue
+                median = _median(x, approx)
+                if not median < x.max():
+                    continue
+                score = round(abs(corr), 9)
+                if best is None or score > best[0]:
+                    best = (score, i, median, corr)
+        if best is None:
+            out.append((path, n, None, None, None, leaf_value))
+            continue
+        _, i, median, corr = best
+        out.append((path, n, i, median, corr, None))
+        left = X[idx, i] <= median
+        stack.append((path + "R", idx[~left]))
+        stack.append((path + "L", idx[left]))
+    return pd.DataFrame(out, columns=["path", "n", "feature", "split", "correlation",
+                                      "prediction"]).astype({"n": "int64", "feature": "Int32"})
+
+
 def fit_tree(spark: SparkSession, rows: DataFrame, work_dir: str, features: list[str],
              target: str = "y", leaf_size: int = LEAF_SIZE, max_depth: int | None = None,
-             exact_rows: int = EXACT_ROWS, approx: bool = False) -> DataFrame:
+             exact_rows: int = EXACT_ROWS, approx: bool = False,
+             local_rows: int = LOCAL_ROWS) -> DataFrame:
     """Grow the tree over ``rows``; returns ``path, feature, split, prediction, n``.
 
     ``work_dir`` receives one folder of node rows and one of relabelled
-    training rows per level; the returned node table is read from there.
+    training rows per distributed level; the returned node table is read
+    from there. Below the root, once the largest open node holds at most
+    ``local_rows`` rows, the open nodes' subtrees are finished one node per
+    group with :func:`grow_subtree`.
     """
-    if not rows.take(1):
-        raise ValueError("cannot fit a tree on no rows")
+    from cohortlearn.session import ship_package
     current = rows.select(F.lit("").alias("path"), *features, target)
-    largest = None
+    largest = current.count()
+    if not largest:
+        raise ValueError("cannot fit a tree on no rows")
     depth = 0
     nodes_dir = f"{work_dir}/nodes"
     while True:
-        decided = decide(current, features, target, leaf_size, exact_rows, largest, approx)
-        if max_depth is not None and depth >= max_depth:
-            decided = decided.withColumn("feature", F.lit(None).cast("int"))
+        if depth > 0 and largest <= local_rows:
+            ship_package(spark)
+
+            def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+                return grow_subtree(pdf, features, target, leaf_size, max_depth, approx)
+
+            (current.groupBy("path").applyInPandas(finish, NODE_SCHEMA)
+             .write.mode("overwrite").parquet(f"{nodes_dir}/depth={depth}"))
+            break
+        leaves_only = max_depth is not None and depth >= max_depth
+        decided = decide(current, features, target, leaf_size, exact_rows, largest, approx,
+                         leaves_only)
         level_dir = f"{nodes_dir}/depth={depth}"
         decided.write.mode("overwrite").parquet(level_dir)
         decided = spark.read.parquet(level_dir)

@@ -23,8 +23,32 @@ from cohortlearn.sources.tables import read_table
 
 
 # Training rows per partition of the persisted design matrix: enough rows per
-# task that each optimiser pass is not dominated by task start-up.
+# task that each optimiser pass is not dominated by task start-up, and few
+# enough partitions that merging per-partition tree histograms stays cheap.
 ROWS_PER_PARTITION = 200_000
+# For tree models a small training set is still spread over the cores, down
+# to this many rows per task, since their histograms cost time per row and
+# feature; linear models, which pass over the data once per iteration, keep
+# the compact layout.
+MIN_ROWS_PER_TASK = 1_000
+TREE_MODELS = ("Decision Tree", "Gradient Boosting")
+
+
+def training_partitions(n_rows: int, cores: int, spread: bool) -> int:
+    """Partitions for ``n_rows`` training rows on ``cores`` task slots."""
+    parts = math.ceil(n_rows / ROWS_PER_PARTITION)
+    if spread:
+        parts = max(parts, min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
+    return max(1, parts)
+
+
+def _laid_out(design: DataFrame, parts: int) -> DataFrame:
+    have = design.rdd.getNumPartitions()
+    if parts < have:
+        return design.coalesce(parts)
+    if parts > have:
+        return design.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    return design
 
 
 class Study:
@@ -35,14 +59,24 @@ class Study:
         self.width = cohort.width
         design = cohort.design.select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
         self.n_train = design.count()
-        parts = max(1, math.ceil(self.n_train / ROWS_PER_PARTITION))
-        self.train = design.coalesce(parts) if parts < design.rdd.getNumPartitions() else design
+        cores = spark.sparkContext.defaultParallelism
+        self.train = _laid_out(design, training_partitions(self.n_train, cores, spread=False))
+        self._design, self._cores, self._spread = design, cores, None
         parsed = parse_svmlight(read_table(spark, root, "validation_lines"), self.width)
         self.test = parsed.rows.persist(StorageLevel.MEMORY_AND_DISK)
         self.quarantine = parsed.quarantine
 
+    def training_set(self, name: str) -> DataFrame:
+        """The training rows laid out for model ``name``."""
+        if name not in TREE_MODELS:
+            return self.train
+        if self._spread is None:
+            parts = training_partitions(self.n_train, self._cores, spread=True)
+            self._spread = _laid_out(self._design, parts)
+        return self._spread
+
     def predict(self, name: str) -> DataFrame:
-        return classify.fit_predict(name, self.train, self.test, self.n_train)
+        return classify.fit_predict(name, self.training_set(name), self.test, self.n_train)
 
 
 def _predictions(spark: SparkSession, root: str, name: str) -> DataFrame:

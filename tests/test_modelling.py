@@ -32,5 +32,5 @@ def test_model_scores_every_line_and_beats_the_majority(study, name):
 
 
 def test_training_rows_match_the_design_matrix(study):
-    assert study.n_train == study.train.count() > 0
+    assert study.n_train == study.train.count() == study.training_set("Gradient Boosting").count() > 0
     assert study.train.first().features.size == 3190

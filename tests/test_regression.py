@@ -80,19 +80,22 @@ def test_nothing_separates(spark, folder):
     assert nodes_of(fit(spark, folder, cols, 1)) == {"": (None, None, 3.0, 3)}
 
 
-def test_large_nodes_take_the_narrowed_median_path(spark, folder):
+def test_local_levels_and_narrowed_medians_agree(spark, folder):
     rng = np.random.default_rng(7)
     n = 3000
     cols = {"x0": rng.integers(0, 40, n).astype(float), "x1": rng.normal(size=n),
             "y": rng.normal(size=n)}
     cols["y"] = cols["y"] + cols["x0"] / 10
-    small = nodes_of(fit(spark, f"{folder}/a", cols, 10))
-    large = nodes_of(fit(spark, f"{folder}/b", cols, 10, exact_rows=100))
-    assert small.keys() == large.keys()
-    for path in small:
-        a, b = small[path], large[path]
-        assert a[0] == b[0] and a[3] == b[3]
-        assert (a[1] is None and b[1] is None) or a[1] == pytest.approx(b[1])
+    local = nodes_of(fit(spark, f"{folder}/a", cols, 10))
+    for name, settings in {"levels": dict(local_rows=0),
+                           "narrowed": dict(exact_rows=100, local_rows=0)}.items():
+        other = nodes_of(fit(spark, f"{folder}/{name}", cols, 10, **settings))
+        assert local.keys() == other.keys()
+        for path in local:
+            a, b = local[path], other[path]
+            assert a[0] == b[0] and a[3] == b[3]
+            assert (a[1] is None and b[1] is None) or a[1] == pytest.approx(b[1])
+            assert (a[2] is None and b[2] is None) or a[2] == pytest.approx(b[2])
 
 
 def test_exact_medians_with_forced_narrowing(spark):
