@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlearn.operators import features as fx
+from cohortlearn.session import materialise
 from cohortlearn.sources.tables import read_table
 from cohortlearn.sources.typed import check_feature_map_counted, type_events, type_outcomes
 
@@ -86,7 +87,14 @@ class Cohort:
 
     @cached_property
     def encoded(self) -> DataFrame:
-        return fx.encoded_features(self.observed, self.feature_map, self.dictionary_rows)
+        """Encoded features, materialised once in the shared folder.
+
+        The maxima and the scaled values both read them; without the cut the
+        event scan, window filter and aggregate would run once for each.
+        """
+        return materialise(
+            fx.encoded_features(self.observed, self.feature_map, self.dictionary_rows),
+            "encoded-features")
 
     @cached_property
     def maxima(self) -> DataFrame:

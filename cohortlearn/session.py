@@ -98,3 +98,14 @@ def cut_lineage(df):
     """
     shared_root(df.sparkSession)
     return df.checkpoint()
+
+
+def materialise(df, name: str):
+    """``df`` written once as Parquet below the shared folder and read back.
+
+    For a result that several later steps read: it is computed once, its
+    lineage is cut, and the planner sees its real size.
+    """
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -14,7 +14,8 @@ from conftest import assert_same, duck, sf_dir
 
 def predictions(spark, tp, fn, fp, tn):
     rows = [(1, 1)] * tp + [(1, 0)] * fn + [(0, 1)] * fp + [(0, 0)] * tn
-    return spark.createDataFrame(rows, "label int, prediction int")
+    keyed = [(i, label, pred) for i, (label, pred) in enumerate(rows)]
+    return spark.createDataFrame(keyed, "patient_id long, label int, prediction int")
 
 
 @pytest.mark.parametrize("counts,expected", [
