@@ -18,7 +18,8 @@ from conftest import assert_same, duck, sf_dir, write_tables
 
 T0 = dt.datetime(2020, 1, 1)
 
-# (seq, state, reward on arrival, action taken next): the greedy trace of one agent
+# (seq, state, reward on arrival, action taken next): the greedy trace of one
+# agent, made up for the test.
 TRACE = [(0, 0, None, 0), (1, 1, -1.0, 0), (2, 0, 10.0, 1), (3, 1, 0.0, 0), (4, 2, 5.0, 0),
          (5, 1, 0.0, 0), (6, 2, 5.0, 0)]
 

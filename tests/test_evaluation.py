@@ -13,6 +13,7 @@ from conftest import assert_same, duck, sf_dir
 
 
 def predictions(spark, tp, fn, fp, tn):
+    """Hard predictions made up for the test, with the given confusion counts."""
     rows = [(1, 1)] * tp + [(1, 0)] * fn + [(0, 1)] * fp + [(0, 0)] * tn
     keyed = [(i, label, pred) for i, (label, pred) in enumerate(rows)]
     return spark.createDataFrame(keyed, "patient_id long, label int, prediction int")

@@ -16,6 +16,7 @@ T0 = dt.datetime(2016, 1, 1)
 
 
 def cohort_tables():
+    # Invented patients, codes and days, made up for the test.
     events = [
         (1, "DIAG1", None, "2009-07-10", 1.0, T0),
         (1, "DIAG1", None, "2009-07-11", 1.0, T0),

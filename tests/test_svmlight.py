@@ -27,6 +27,7 @@ def parse(spark, lines, width=5):
 
 
 def test_parse_good_and_malformed_lines(spark):
+    # Lines made up for the test, several deliberately malformed.
     rows, bad = parse(spark, [
         "1 1:0.5 3:1.000000 ",      # 0 good
         "0\t2:0.25 1:0.75",          # 1 good, tab, indices out of order, no trailing space
