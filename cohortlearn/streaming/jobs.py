@@ -15,6 +15,8 @@ the state store between batches and across restarts.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,28 +188,119 @@ def agent_models(log: DataFrame) -> DataFrame:
                         ["agent_id", "state", "action"])
 
 
+_STEP_COLUMNS = "agent_id long, episode_id long, seq int, state int, action int, " \
+    "q_after double, next_action int"
+
+
+def _continue_learner(alpha: float, gamma: float, n_states: int, n_actions: int):
+    """A cogroup function: one agent's new transitions applied to its saved Q cells."""
+    def run(steps: pd.DataFrame, saved: pd.DataFrame) -> pd.DataFrame:
+        if steps.empty:
+            return pd.DataFrame({
+                "agent_id": np.array([], "int64"), "episode_id": np.array([], "int64"),
+                "seq": np.array([], "int32"), "state": np.array([], "int32"),
+                "action": np.array([], "int32"), "q_after": np.array([], "float64"),
+                "next_action": np.array([], "int32")})
+        table = np.zeros((n_states, n_actions))
+        if not saved.empty:
+            table[saved["state"].to_numpy(), saved["action"].to_numpy()] = saved["q"].to_numpy()
+        steps = steps.sort_values(["episode_id", "seq"])
+        s, a = steps["state"].to_numpy(), steps["action"].to_numpy()
+        r, s2 = steps["reward"].to_numpy(), steps["next_state"].to_numpy()
+        q_after = np.empty(len(steps))
+        next_action = np.empty(len(steps), dtype="int32")
+        for i in range(len(steps)):
+            table[s[i], a[i]] = (1 - alpha) * table[s[i], a[i]] + alpha * (
+                r[i] + gamma * table[s2[i]].max())
+            q_after[i] = table[s[i], a[i]]
+            next_action[i] = int(np.argmax(table[s2[i]]))
+        return pd.DataFrame({"agent_id": steps["agent_id"].to_numpy(),
+                             "episode_id": steps["episode_id"].to_numpy(),
+                             "seq": steps["seq"].to_numpy(), "state": s, "action": a,
+                             "q_after": q_after, "next_action": next_action})
+    return run
+
+
+def _newest_step(steps: DataFrame) -> DataFrame:
+    """The last ``(episode_id, seq)`` of each agent's steps."""
+    return steps.groupBy("agent_id").agg(F.max(F.struct("episode_id", "seq")).alias("_m")) \
+        .select("agent_id", "_m.episode_id", "_m.seq")
+
+
+def _previous(spark: SparkSession, path: str, version: int, schema: str) -> DataFrame:
+    """The newest version of a per-agent table below ``version``, or an empty one."""
+    found = KeyedTable(spark, path, [], {}).read(below=version)
+    return found if found is not None else spark.createDataFrame([], schema)
+
+
 def maintain_q_tables(spark: SparkSession, source: str, out_dir: str, once: bool = True,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      alpha: float = ex.ALPHA, gamma: float = ex.GAMMA) -> DataFrame:
     """Keep each agent's Q-table current from an observation stream.
 
-    Observations are kept once in a store partitioned by batch. A batch
-    replays the agents it touched over their stored experience in
-    ``(episode_id, seq)`` order, so a step that arrives late still takes its
-    place in the order; the greedy action after each step of those agents is
-    written to ``out_dir/steps``. Returns ``agent_id, state, action, q``.
+    Each observation is kept once in a store partitioned by batch. The
+    learner state of every agent (its Q cells and the last step applied, in
+    ``(episode_id, seq)`` order) is a versioned table written with each
+    batch, so a restart continues from the last completed batch. A batch
+    applies only the steps its observations complete, one agent per group,
+    starting from the agent's saved cells, and writes the value after each
+    step and the greedy next action to ``out_dir/steps``. A step that lands
+    at or before an agent's last applied step (a late observation) would
+    change the order, so that agent alone is replayed from its stored
+    experience. Returns ``agent_id, state, action, q``.
     """
     from cohortlearn.operators import qlearning as ql
+    from cohortlearn.session import ship_package
     store = f"{out_dir}/observations"
-    tables = f"{out_dir}/q"
+    tables, fronts = f"{out_dir}/q", f"{out_dir}/frontier"
+    q_schema = "agent_id long, state int, action int, q double"
+    front_schema = "agent_id long, episode_id long, seq int"
+    ship_package(spark)
+    learner = _continue_learner(alpha, gamma, ex.N_STATES, ex.N_ACTIONS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         stored = _store_batch(batch, batch_id, store)
-        agents = stored.select("agent_id").distinct()
-        history = spark.read.parquet(store).drop("batch").join(agents, "agent_id", "left_semi")
-        trans = ex.transitions(history)
-        _replace_agents(spark, tables, batch_id, ql.replay_q(trans), agents)
-        ql.replay_steps(trans).write.mode("overwrite").parquet(
-            f"{out_dir}/steps/batch={batch_id}")
+        keys = stored.select("episode_id", "seq")
+        history = spark.read.parquet(store).drop("batch")
+        touched = history.join(keys.select("episode_id").distinct(), "episode_id", "left_semi")
+        marks = keys.select("episode_id", F.col("seq").alias("_k")).unionByName(
+            keys.select("episode_id", (F.col("seq") - 1).alias("_k"))).distinct()
+        trans = ex.transitions(touched)
+        fresh = trans.join(marks, (trans["episode_id"] == marks["episode_id"])
+                           & (trans["seq"] == marks["_k"]), "left_semi").persist()
+        q_prev = _previous(spark, tables, batch_id, q_schema)
+        front_prev = _previous(spark, fronts, batch_id, front_schema)
+        last = front_prev.select("agent_id", F.col("episode_id").alias("_fe"),
+                                 F.col("seq").alias("_fs"))
+        behind = (F.col("episode_id") < F.col("_fe")) | (
+            (F.col("episode_id") == F.col("_fe")) & (F.col("seq") <= F.col("_fs")))
+        replayed = fresh.join(last, "agent_id").where(behind).select("agent_id").distinct()
+        continued = fresh.join(replayed, "agent_id", "left_anti")
+
+        steps_c = (continued.groupBy("agent_id")
+                   .cogroup(q_prev.join(continued.select("agent_id").distinct(), "agent_id",
+                                        "left_semi").groupBy("agent_id"))
+                   .applyInPandas(learner, _STEP_COLUMNS))
+        steps_c = steps_c.persist()
+        cells_c = steps_c.groupBy("agent_id", "state", "action").agg(
+            F.max_by("q_after", F.struct("episode_id", "seq")).alias("q"))
+        own = spark.read.parquet(store).drop("batch").join(replayed, "agent_id", "left_semi")
+        own_trans = ex.transitions(own)
+        q_r = ql.replay_q(own_trans)
+        steps_r = ql.replay_steps(own_trans)
+
+        changed = continued.select("agent_id").unionByName(replayed).distinct()
+        q_next = (q_prev.join(replayed, "agent_id", "left_anti")
+                  .join(cells_c, ["agent_id", "state", "action"], "left_anti")
+                  .unionByName(cells_c).unionByName(q_r))
+        q_next.write.mode("overwrite").parquet(f"{tables}/v={batch_id:012d}")
+        front_next = (front_prev.join(changed, "agent_id", "left_anti")
+                      .unionByName(_newest_step(continued)).unionByName(_newest_step(own_trans)))
+        front_next.write.mode("overwrite").parquet(f"{fronts}/v={batch_id:012d}")
+        (steps_c.drop("state", "action").unionByName(steps_r)
+         .write.mode("overwrite").parquet(f"{out_dir}/steps/batch={batch_id}"))
+        steps_c.unpersist()
+        fresh.unpersist()
 
     _run(_new_observations(spark, source, out_dir, max_files_per_trigger)
          .writeStream.foreachBatch(update), f"{out_dir}/_checkpoints/q", once)

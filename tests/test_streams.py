@@ -85,14 +85,39 @@ def test_agent_models_stream(spark, folder):
     same(got, rewards.join(succ, ["agent_id", "state", "action"]))
 
 
-def test_q_stream(spark, folder):
-    files = arrival_files("agent_observations", "received_at", 3, f"{folder}/files")
+@pytest.mark.parametrize("parts,first", [(3, 1), (6, 4)])
+def test_q_stream(spark, folder, parts, first):
+    files = arrival_files("agent_observations", "received_at", parts, f"{folder}/files")
     source, out = f"{folder}/feed", f"{folder}/out"
-    deliver(files[:1], source)
+    deliver(files[:first], source)
     jobs.maintain_q_tables(spark, source, out, max_files_per_trigger=1)
-    deliver(files[1:], source)
+    deliver(files[first:], source)
     got = jobs.maintain_q_tables(spark, source, out, max_files_per_trigger=1)
     same(got, ag.rl_q_values(spark, ROOT))
+    # every applied step has its greedy next action written
+    steps = spark.read.parquet(f"{out}/steps")
+    assert steps.where("next_action IS NULL OR q_after IS NULL").count() == 0
+    assert steps.select("episode_id", "seq").distinct().count() == \
+        ag.rl_transitions(spark, ROOT).count()
+
+
+def test_learner_continues_from_saved_cells():
+    import numpy as np
+    import pandas as pd
+    # steps of one agent, made up for the test: (episode, seq, s, a, r, s')
+    trace = [(1, 0, 0, 0, -1.0, 1), (1, 1, 1, 0, 10.0, 0), (1, 2, 0, 1, 0.0, 1),
+             (1, 3, 1, 0, 5.0, 2), (1, 4, 2, 0, 0.0, 1), (1, 5, 1, 0, 5.0, 2)]
+    steps = pd.DataFrame(trace, columns=["episode_id", "seq", "state", "action", "reward",
+                                         "next_state"]).assign(agent_id=7)
+    run = jobs._continue_learner(0.2, 0.9, 3, 2)
+    empty = pd.DataFrame({"state": [], "action": [], "q": []})
+    whole = run(steps, empty)
+    head = run(steps.iloc[:3], empty)
+    saved = head.groupby(["state", "action"]).last().reset_index().rename(columns={"q_after": "q"})
+    tail = run(steps.iloc[3:], saved[["state", "action", "q"]])
+    assert np.allclose(tail["q_after"], whole["q_after"].iloc[3:])
+    assert list(tail["next_action"]) == list(whole["next_action"].iloc[3:])
+    assert np.isclose(whole["q_after"].iloc[-1], 3.16424)
 
 
 def test_outcome_merges_are_order_free_and_repeatable(spark, folder):
