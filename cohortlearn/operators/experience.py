@@ -21,6 +21,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlearn.session import materialise
+
 # Defaults of the tabular learner: number of states and actions, learning
 # rate, discount, and the small count added to every transition cell.
 N_STATES = 100
@@ -105,15 +107,34 @@ def transition_counts(trans: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _ranked(trans: DataFrame, by: list[str]) -> DataFrame:
-    """Transitions with their 1-based position within ``(by, state, action)``.
-
-    The window sorts each ``(by, state, action)`` group by the replay order;
-    the same sort serves the reward model and the last-seen probabilities.
+    """Transitions with their 1-based position ``_rank`` in the replay order of
+    their ``(by, state, action)`` group, and the group's size ``_total``.
+
+    Positions are counted without holding a group in one task, since a
+    pooled group can hold a large share of all transitions. The rows are
+    range-partitioned on (group, order), so each partition holds consecutive
+    positions of a few groups. Counts per partition and group (a small
+    table) give each partition's offset in its group, and a row's position
+    is that offset plus its row number inside the partition. The partitioned
+    rows are written once to the shared folder: range bounds come from a
+    sample, so two evaluations of the shuffle need not split alike.
     """
     cell = [*by, "state", "action"]
-    w = Window.partitionBy(*cell).orderBy(*order_of(by))
-    return trans.withColumn("_rank", F.row_number().over(w)).withColumn(
-        "_total", F.count(F.lit(1)).over(Window.partitionBy(*cell)))
+    order = order_of(by)
+    ranged = materialise(
+        trans.repartitionByRange(*cell, *order).withColumn("_part", F.spark_partition_id()),
+        "ranked-transitions")
+    counts = ranged.groupBy("_part", *cell).agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy(*cell).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        "_part", *cell, F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_c").over(Window.partitionBy(*cell)).alias("_total"))
+    inside = Window.partitionBy("_part", *cell).orderBy(*order)
+    return (ranged.withColumn("_local", F.row_number().over(inside))
+            .join(offsets, ["_part", *cell])
+            .withColumn("_rank", F.col("_offset") + F.col("_local"))
+            .drop("_part", "_local", "_offset"))
 
 
 def transition_probs(trans: DataFrame, by: list[str], n_states: int = N_STATES,

@@ -73,9 +73,11 @@ def exact_medians(values: DataFrame, keys: list[str], distinct_limit: int = 50_0
         bracket = quant.select(*cols, F.element_at("_q", lo_i + 1).alias("_nlo"),
                                F.element_at("_q", hi_i + 1).alias("_nhi"),
                                (lo_i == 0).alias("_open_lo"), (hi_i == GRID_STEPS).alias("_open_hi"))
-        bracket = bracket.select(
+        # One row per group, fixed once: sketch merges need not repeat exactly,
+        # and both the counts below and the new state must use the same bracket.
+        bracket = cut_lineage(bracket.select(
             *cols, F.when(F.col("_open_lo"), F.lit(float("-inf"))).otherwise(F.col("_nlo")).alias("_lo"),
-            F.when(F.col("_open_hi"), F.lit(float("inf"))).otherwise(F.col("_nhi")).alias("_hi"))
+            F.when(F.col("_open_hi"), F.lit(float("inf"))).otherwise(F.col("_nhi")).alias("_hi")))
         moved = vals.join(bracket.select(*keys, "_lo", "_hi"), keys).groupBy(*keys).agg(
             F.count_if(F.col("_v") < F.col("_lo")).alias("_newly_below"),
             F.approx_count_distinct(F.when(F.col("_v").between(F.col("_lo"), F.col("_hi")),

@@ -110,9 +110,11 @@ def _decide_large(rows: DataFrame, stats: DataFrame, features: list[str], target
     best = _choice(features, lambda i: 2 * F.col(f"_atmax{i}") <= F.col("n"))
     staged = staged.withColumn("_best", F.when(~_leaf_rule(leaf_size), best))
     feature = (-F.col("_best.neg")).cast("int")
-    chosen = staged.select("path", "n", "_mean", "_ymin", "_ymax",
-                           feature.alias("feature"),
-                           _pick("_corr", k, feature).alias("correlation"))
+    # One row per node, fixed once so that the median pass and the result
+    # agree on the feature even if floating sums differ between evaluations.
+    chosen = cut_lineage(staged.select("path", "n", "_mean", "_ymin", "_ymax",
+                                       feature.alias("feature"),
+                                       _pick("_corr", k, feature).alias("correlation")))
     value = F.lit(None).cast("double")
     for i, f in enumerate(features):
         value = F.when(F.col("feature") == i, F.col(f)).otherwise(value)

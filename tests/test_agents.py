@@ -126,3 +126,47 @@ CHECKS = ["experience_validated", "rl_transitions", "rl_transition_counts", "rl_
 def test_matches_reference_sql(spark, job, data):
     root = f"{sf_dir('0.01')}/../{data}"
     assert_same(getattr(ag, job)(spark, root), duck(root, getattr(sql, job.upper() + "_SQL")))
+
+
+def test_positions_of_a_hot_group_split_over_partitions(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    rng = np.random.default_rng(5)
+    n = 6000
+    # transitions made up for the test: most rows in one (state, action) cell
+    hot = rng.random(n) < 0.8
+    pdf = pd.DataFrame({
+        "agent_id": rng.integers(1, 4, n), "episode_id": np.arange(n) // 20,
+        "seq": np.arange(n) % 20,
+        "state": np.where(hot, 3, rng.integers(0, 100, n)),
+        "action": np.where(hot, 1, rng.integers(0, 4, n)),
+        "reward": rng.normal(size=n), "next_state": rng.integers(0, 100, n),
+        "arrived_at": pd.Timestamp("2020-01-01") + pd.to_timedelta(rng.permutation(n), "s")})
+    trans = spark.createDataFrame(pdf)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        spread = trans.repartitionByRange("state", "action", *ex.order_of([])) \
+            .where("state = 3 AND action = 1").select(F.spark_partition_id().alias("p"))
+        assert spread.distinct().count() > 2
+        check_hot_group(spark, trans, pdf, n)
+    finally:
+        spark.conf.set(key, "true")
+
+
+def check_hot_group(spark, trans, pdf, n):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    ranked = ex._ranked(trans, [])
+    w = Window.partitionBy("state", "action").orderBy(*ex.order_of([]))
+    want = trans.withColumn("_want", F.row_number().over(w))
+    joined = ranked.join(want, ["agent_id", "episode_id", "seq"])
+    assert joined.where(F.col("_rank") != F.col("_want")).count() == 0
+    assert joined.count() == n
+    rewards = {(r.state, r.action): r.r_model for r in ex.reward_model(trans, []).collect()}
+    cell = pdf[(pdf.state == 3) & (pdf.action == 1)].sort_values(
+        ["arrived_at", "agent_id", "episode_id", "seq"])
+    r = 0.0
+    for value in cell["reward"]:
+        r = 0.8 * r + 0.2 * value
+    assert rewards[(3, 1)] == pytest.approx(r)
