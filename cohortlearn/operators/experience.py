@@ -43,10 +43,10 @@ class Checked(NamedTuple):
 def distinct_observations(log: DataFrame) -> DataFrame:
     """One row per ``(episode_id, seq)``; redelivered copies collapse.
 
-    The log is hash-partitioned by episode once; the de-duplication and the
-    pairing window of :func:`transitions` both reuse that partitioning.
+    The shuffle is on the pair, not the episode, so a very long episode is
+    spread over many tasks.
     """
-    return log.repartition("episode_id").dropDuplicates(["episode_id", "seq"])
+    return log.dropDuplicates(["episode_id", "seq"])
 
 
 def _in_range(c: Column, n: int) -> Column:
@@ -75,21 +75,20 @@ def transitions(log: DataFrame, n_states: int = N_STATES,
     A transition is kept when both states and the action are in range and the
     reward of the arriving observation is present. A gap in ``seq`` gives no
     transition. ``arrived_at`` is the time of the arriving observation (the
-    pooled order key).
+    pooled order key). Observations are paired by an equi-join of position
+    ``k`` with ``k + 1``; its keys are unique, so no episode, however long,
+    lands in a single task.
     """
     obs = distinct_observations(log)
-    w = Window.partitionBy("episode_id").orderBy("seq")
-    nxt = obs.select(
-        "agent_id", "episode_id", "seq", "state", "action",
-        F.lead("seq").over(w).alias("_next_seq"),
-        F.lead("state").over(w).alias("next_state"),
-        F.lead("reward").over(w).alias("reward"),
-        F.lead("observed_at").over(w).alias("arrived_at"))
-    keep = ((F.col("_next_seq") == F.col("seq") + 1)
-            & _in_range(F.col("state"), n_states) & _in_range(F.col("next_state"), n_states)
+    arriving = obs.select(
+        "episode_id", (F.col("seq") - 1).alias("seq"), F.col("state").alias("next_state"),
+        "reward", F.col("observed_at").alias("arrived_at"))
+    pairs = obs.select("agent_id", "episode_id", "seq", "state", "action").join(
+        arriving, ["episode_id", "seq"])
+    keep = (_in_range(F.col("state"), n_states) & _in_range(F.col("next_state"), n_states)
             & _in_range(F.col("action"), n_actions) & F.col("reward").isNotNull())
-    return nxt.where(keep).select("agent_id", "episode_id", "seq", "state", "action",
-                                  "reward", "next_state", "arrived_at")
+    return pairs.where(keep).select("agent_id", "episode_id", "seq", "state", "action",
+                                    "reward", "next_state", "arrived_at")
 
 
 def order_of(by: list[str]) -> list[str]:
