@@ -10,7 +10,8 @@ import zipfile
 from pyspark.sql import SparkSession
 
 # Settings every job in the package relies on: adaptive execution (runtime
-# re-planning, skew-join splitting, partition coalescing), UTC days, no web UI.
+# re-planning, skew-join splitting, partition coalescing), UTC days, no web
+# UI, Arrow transfer to pandas functions and a disk-backed state store.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +19,10 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (de-duplication keys) lives in RocksDB on local disk,
+    # so large state does not sit on the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

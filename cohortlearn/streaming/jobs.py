@@ -65,6 +65,21 @@ def _run(writer, checkpoint: str, once: bool) -> None:
             raise query.exception()
 
 
+def row_digest(columns: list[str], floating: tuple[str, ...] = ()) -> F.Column:
+    """SHA-256 of a row's values, equal exactly when the values are equal.
+
+    The de-duplication state then keeps 32 bytes per distinct row instead of
+    the row itself (descriptions can be thousands of characters). Fields are
+    written as JSON with their names, so a NULL in one column never looks
+    like a NULL in another; adding ``0.0`` to the ``floating`` columns makes
+    negative zero equal to zero, as SQL equality does.
+    """
+    def canonical(name: str) -> F.Column:
+        col = F.col(name)
+        return (col + F.lit(0.0)).alias(name) if name in floating else col.alias(name)
+    return F.sha2(F.to_json(F.struct(*[canonical(c) for c in columns])), 256)
+
+
 def ingest_events(spark: SparkSession, source: str, out_dir: str, once: bool = True,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Append the distinct typed events arriving at ``source`` to ``out_dir/events``.
@@ -76,7 +91,8 @@ def ingest_events(spark: SparkSession, source: str, out_dir: str, once: bool = T
     """
     raw = read_stream(spark, source, "patient_events", max_files_per_trigger)
     checked = type_events(raw)
-    _run(checked.rows.dropDuplicates(EVENT_COLUMNS).writeStream.format("parquet")
+    keyed = checked.rows.withColumn("_row_key", row_digest(EVENT_COLUMNS, ("value",)))
+    _run(keyed.dropDuplicates(["_row_key"]).drop("_row_key").writeStream.format("parquet")
          .option("path", f"{out_dir}/events"), f"{out_dir}/_checkpoints/events", once)
     _run(checked.quarantine.writeStream.format("parquet")
          .option("path", f"{out_dir}/quarantine"), f"{out_dir}/_checkpoints/quarantine", once)

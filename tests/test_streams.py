@@ -140,3 +140,13 @@ def test_rerunning_a_batch_leaves_the_table_unchanged(spark, folder):
     oc.merge_deaths(table, deaths, version=0)
     assert table.versions() == [0]
     assert as_rows(before) == as_rows(table.read().toPandas())
+
+
+def test_row_digest_equals_exactly_when_rows_are_equal(spark):
+    # rows made up for the test
+    rows = [(1, "A", None, 0.0), (1, None, "A", 0.0), (1, "A", None, -0.0), (1, "A", None, 1e-300)]
+    df = spark.createDataFrame(rows, "p long, a string, b string, value double")
+    digests = [r.d for r in df.select(jobs.row_digest(["p", "a", "b", "value"], ("value",))
+                                      .alias("d")).collect()]
+    assert digests[0] == digests[2]
+    assert len({digests[0], digests[1], digests[3]}) == 3
