@@ -320,3 +320,42 @@ def predict_tree(points: DataFrame, nodes: DataFrame, features: list[str],
         if (level + 1) % ROUTE_LEVELS_PER_CUT == 0:
             walk = cut_lineage(walk)
     return walk.select(key, "prediction")
+
+
+class CorrelationTreeModel:
+    """A fitted tree: its node table, pre-order table and predictions."""
+
+    def __init__(self, nodes: DataFrame, features: list[str]):
+        self.nodes = nodes
+        self.features = list(features)
+
+    def table(self) -> DataFrame:
+        """Pre-order rows with relative child offsets."""
+        return node_table(self.nodes)
+
+    def transform(self, points: DataFrame, key: str) -> DataFrame:
+        """``key, prediction`` for every row of ``points``."""
+        return predict_tree(points, self.nodes, self.features, key)
+
+
+class CorrelationTree:
+    """Estimator of the correlation-and-median regression tree.
+
+    Each ``fit`` grows a new tree in a fresh folder below the shared folder
+    (or in ``work_dir``); refitting replaces nothing in place.
+    """
+
+    def __init__(self, features: list[str], target: str = "y", leaf_size: int = LEAF_SIZE,
+                 max_depth: int | None = None, approx: bool = False):
+        self.features = list(features)
+        self.target = target
+        self.leaf_size = leaf_size
+        self.max_depth = max_depth
+        self.approx = approx
+
+    def fit(self, rows: DataFrame, work_dir: str | None = None) -> CorrelationTreeModel:
+        from cohortlearn.session import job_dir
+        spark = rows.sparkSession
+        nodes = fit_tree(spark, rows, work_dir or job_dir(spark, "tree"), self.features,
+                         self.target, self.leaf_size, self.max_depth, approx=self.approx)
+        return CorrelationTreeModel(nodes, self.features)

@@ -186,3 +186,16 @@ def test_tree_matches_brute_force(spark):
             path += "L" if (not pd.isna(value) and value <= want[path][1]) else "R"
         assert predicted[p.point_id] == pytest.approx(want[path][2])
     assert len(predicted) == len(points)
+
+
+def test_estimator_fit_transform_and_depth_limit(spark):
+    rows = frame(spark, BASIC)
+    model = tr.CorrelationTree(FEATURES, leaf_size=2).fit(rows)
+    points = spark.createDataFrame([(1, 2.5, 0.0), (2, 4.6, 0.0)], "point_id long, x0 double, x1 double")
+    assert {r.point_id: r.prediction for r in model.transform(points, "point_id").collect()} == \
+        {1: 1.5, 2: 10.0}
+    assert model.table().count() == 5
+    shallow = nodes_of(tr.CorrelationTree(FEATURES, leaf_size=2, max_depth=1).fit(rows).nodes)
+    assert shallow == {"": (0, 4.5, None, 8), "L": (None, None, 2.5, 4), "R": (None, None, 10.0, 4)}
+    flat = nodes_of(tr.CorrelationTree(FEATURES, leaf_size=2, max_depth=0).fit(rows).nodes)
+    assert flat == {"": (None, None, 6.25, 8)}
