@@ -21,8 +21,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlearn.session import materialise
-
 # Defaults of the tabular learner: number of states and actions, learning
 # rate, discount, and the small count added to every transition cell.
 N_STATES = 100
@@ -105,35 +103,46 @@ def transition_counts(trans: DataFrame, by: list[str]) -> DataFrame:
     return trans.groupBy(*keys).agg(*aggs)
 
 
-def _ranked(trans: DataFrame, by: list[str]) -> DataFrame:
-    """Transitions with their 1-based position ``_rank`` in the replay order of
-    their ``(by, state, action)`` group, and the group's size ``_total``.
+# Positions inside a (state, action) group are counted per bucket of the
+# replay order, so a group holding a large share of all transitions is split
+# over many tasks. Buckets follow the order: an hour of arrival for the pooled
+# order, a block of episode ids for an agent's order.
+POOLED_BUCKET = "hour"
+EPISODES_PER_BUCKET = 1024
+
+
+def _order_bucket(by: list[str]) -> Column:
+    if by:
+        return F.floor(F.col("episode_id") / EPISODES_PER_BUCKET)
+    return F.date_trunc(POOLED_BUCKET, F.col("arrived_at"))
+
+
+def _bucket_positions(trans: DataFrame, by: list[str]) -> DataFrame:
+    """Transitions with their bucket and 1-based position from the end,
+    ``_back``, inside ``(by, state, action, bucket)``.
 
-    Positions are counted without holding a group in one task, since a
-    pooled group can hold a large share of all transitions. The rows are
-    range-partitioned on (group, order), so each partition holds consecutive
-    positions of a few groups. Counts per partition and group (a small
-    table) give each partition's offset in its group, and a row's position
-    is that offset plus its row number inside the partition. The partitioned
-    rows are written once to the shared folder: range bounds come from a
-    sample, so two evaluations of the shuffle need not split alike.
+    This is the only pass over the rows: one window per group and bucket,
+    so even a group holding a large share of all transitions is split over
+    many tasks. Everything after it works on per-bucket aggregates.
     """
     cell = [*by, "state", "action"]
-    order = order_of(by)
-    ranged = materialise(
-        trans.repartitionByRange(*cell, *order).withColumn("_part", F.spark_partition_id()),
-        "ranked-transitions")
-    counts = ranged.groupBy("_part", *cell).agg(F.count(F.lit(1)).alias("_c"))
-    earlier = Window.partitionBy(*cell).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_part", *cell, F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_c").over(Window.partitionBy(*cell)).alias("_total"))
-    inside = Window.partitionBy("_part", *cell).orderBy(*order)
-    return (ranged.withColumn("_local", F.row_number().over(inside))
-            .join(offsets, ["_part", *cell])
-            .withColumn("_rank", F.col("_offset") + F.col("_local"))
-            .drop("_part", "_local", "_offset"))
+    backwards = [F.col(c).desc() for c in order_of(by)]
+    part = Window.partitionBy(*cell, "_bucket").orderBy(*backwards)
+    return (trans.withColumn("_bucket", _order_bucket(by))
+            .withColumn("_back", F.row_number().over(part)))
+
+
+def _bucket_offsets(sizes: DataFrame, cell: list[str]) -> DataFrame:
+    """Per group and bucket: rows in earlier buckets (``_offset``), in later
+    buckets (``_after``) and in the whole group (``_N``)."""
+    ordered = Window.partitionBy(*cell).orderBy("_bucket")
+    return sizes.select(
+        *cell, "_bucket", "_c",
+        F.coalesce(F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+        F.coalesce(F.sum("_c").over(ordered.rowsBetween(1, Window.unboundedFollowing)),
+                   F.lit(0)).alias("_after"),
+        F.sum("_c").over(Window.partitionBy(*cell)).alias("_N"))
 
 
 def transition_probs(trans: DataFrame, by: list[str], n_states: int = N_STATES,
@@ -143,14 +152,20 @@ def transition_probs(trans: DataFrame, by: list[str], n_states: int = N_STATES,
     ``p_last_seen`` is ``(n + eps) / (m + S * eps)`` with ``m`` the visits of
     ``(state, action)`` up to and including the last one that led to that
     successor: what a tabular learner stores when it refreshes only the
-    observed cell.
+    observed cell. ``m`` is the offset of the bucket holding that last visit
+    plus the visit's position inside the bucket.
     """
-    ranked = _ranked(trans, by)
-    per = ranked.groupBy(*by, "state", "action", "next_state").agg(
-        F.count(F.lit(1)).alias("n"), F.max("_rank").alias("_m"), F.max("_total").alias("_N"))
+    cell = [*by, "state", "action"]
+    per = _bucket_positions(trans, by).groupBy(*cell, "_bucket", "next_state").agg(
+        F.count(F.lit(1)).alias("n"), F.min("_back").alias("_back"))
+    sizes = per.groupBy(*cell, "_bucket").agg(F.sum("n").alias("_c"))
+    placed = per.join(_bucket_offsets(sizes, cell), [*cell, "_bucket"])
+    last = F.col("_offset") + F.col("_c") - F.col("_back") + 1
+    summed = placed.groupBy(*cell, "next_state").agg(
+        F.sum("n").alias("n"), F.max(last).alias("_m"), F.max("_N").alias("_N"))
     s_eps = n_states * eps
-    return per.select(
-        *by, "state", "action", "next_state", "n",
+    return summed.select(
+        *cell, "next_state", "n",
         ((F.col("n") + eps) / (F.col("_N") + s_eps)).alias("p"),
         ((F.col("n") + eps) / (F.col("_m") + s_eps)).alias("p_last_seen"))
 
@@ -160,13 +175,20 @@ def reward_model(trans: DataFrame, by: list[str], alpha: float = ALPHA) -> DataF
 
     Unrolling ``R <- (1 - alpha) R + alpha r`` gives
     ``R = sum(alpha * (1 - alpha) ** (N - k) * r_k)`` over the group's
-    transitions in replay order, which is one aggregate once each transition
-    knows its position ``k``.
+    transitions in replay order. Each bucket's part is summed with weights
+    from positions inside the bucket, then scaled by ``(1 - alpha)`` to the
+    number of rows in later buckets.
     """
-    ranked = _ranked(trans, by)
-    weight = F.lit(alpha) * F.pow(F.lit(1.0 - alpha), F.col("_total") - F.col("_rank"))
-    return ranked.groupBy(*by, "state", "action").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(weight * F.col("reward")).alias("r_model"))
+    cell = [*by, "state", "action"]
+    keep = F.lit(1.0 - alpha)
+    weight = F.lit(alpha) * F.pow(keep, F.col("_back") - 1)
+    parts = _bucket_positions(trans, by).groupBy(*cell, "_bucket").agg(
+        F.count(F.lit(1)).alias("_c"), F.sum(weight * F.col("reward")).alias("_r"))
+    placed = _bucket_offsets(parts.select(*cell, "_bucket", "_c"), cell).join(
+        parts.select(*cell, "_bucket", "_r"), [*cell, "_bucket"])
+    return placed.groupBy(*cell).agg(
+        F.sum("_c").alias("n"),
+        F.sum(F.col("_r") * F.pow(keep, F.col("_after"))).alias("r_model"))
 
 
 def successors(probs: DataFrame, by: list[str]) -> DataFrame:

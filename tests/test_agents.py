@@ -128,8 +128,7 @@ def test_matches_reference_sql(spark, job, data):
     assert_same(getattr(ag, job)(spark, root), duck(root, getattr(sql, job.upper() + "_SQL")))
 
 
-def test_positions_of_a_hot_group_split_over_partitions(spark):
-    from pyspark.sql import Window
+def test_positions_of_a_hot_group_split_over_buckets(spark):
     from pyspark.sql import functions as F
     rng = np.random.default_rng(5)
     n = 6000
@@ -141,32 +140,32 @@ def test_positions_of_a_hot_group_split_over_partitions(spark):
         "state": np.where(hot, 3, rng.integers(0, 100, n)),
         "action": np.where(hot, 1, rng.integers(0, 4, n)),
         "reward": rng.normal(size=n), "next_state": rng.integers(0, 100, n),
-        "arrived_at": pd.Timestamp("2020-01-01") + pd.to_timedelta(rng.permutation(n), "s")})
+        "arrived_at": pd.Timestamp("2020-01-01") + pd.to_timedelta(rng.permutation(n), "min")})
     trans = spark.createDataFrame(pdf)
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(key, "false")
-    try:
-        spread = trans.repartitionByRange("state", "action", *ex.order_of([])) \
-            .where("state = 3 AND action = 1").select(F.spark_partition_id().alias("p"))
-        assert spread.distinct().count() > 2
-        check_hot_group(spark, trans, pdf, n)
-    finally:
-        spark.conf.set(key, "true")
+    buckets = trans.where("state = 3 AND action = 1").select(
+        F.date_trunc(ex.POOLED_BUCKET, "arrived_at")).distinct().count()
+    assert buckets > 10
+    check_hot_group(spark, trans, pdf, n)
 
 
 def check_hot_group(spark, trans, pdf, n):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-    ranked = ex._ranked(trans, [])
-    w = Window.partitionBy("state", "action").orderBy(*ex.order_of([]))
-    want = trans.withColumn("_want", F.row_number().over(w))
-    joined = ranked.join(want, ["agent_id", "episode_id", "seq"])
-    assert joined.where(F.col("_rank") != F.col("_want")).count() == 0
-    assert joined.count() == n
-    rewards = {(r.state, r.action): r.r_model for r in ex.reward_model(trans, []).collect()}
     cell = pdf[(pdf.state == 3) & (pdf.action == 1)].sort_values(
         ["arrived_at", "agent_id", "episode_id", "seq"])
+    rewards = {(r.state, r.action): (r.n, r.r_model) for r in ex.reward_model(trans, []).collect()}
     r = 0.0
     for value in cell["reward"]:
         r = 0.8 * r + 0.2 * value
-    assert rewards[(3, 1)] == pytest.approx(r)
+    assert rewards[(3, 1)][0] == len(cell)
+    assert rewards[(3, 1)][1] == pytest.approx(r)
+    assert sum(v[0] for v in rewards.values()) == n
+    probs = {r.next_state: (r.n, r.p, r.p_last_seen)
+             for r in ex.transition_probs(trans, []).where("state = 3 AND action = 1").collect()}
+    successors = cell["next_state"].to_numpy()
+    eps, total = ex.EPSILON, len(successors)
+    for s2 in set(successors):
+        hits = np.flatnonzero(successors == s2)
+        m = hits[-1] + 1
+        got = probs[s2]
+        assert got[0] == len(hits)
+        assert got[1] == pytest.approx((len(hits) + eps) / (total + 100 * eps))
+        assert got[2] == pytest.approx((len(hits) + eps) / (m + 100 * eps))
