@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlearn.operators.medians import exact_medians
-from cohortlearn.session import cut_lineage
+from cohortlearn.session import cut_lineage, job_dir, ship_package
 
 LEAF_SIZE = 10
 EXACT_ROWS = 200_000
@@ -228,7 +228,6 @@ def fit_tree(spark: SparkSession, rows: DataFrame, work_dir: str, features: list
     ``local_rows`` rows, the open nodes' subtrees are finished one node per
     group with :func:`grow_subtree`.
     """
-    from cohortlearn.session import ship_package
     current = rows.select(F.lit("").alias("path"), *features, target)
     largest = current.count()
     if not largest:
@@ -354,7 +353,6 @@ class CorrelationTree:
         self.approx = approx
 
     def fit(self, rows: DataFrame, work_dir: str | None = None) -> CorrelationTreeModel:
-        from cohortlearn.session import job_dir
         spark = rows.sparkSession
         nodes = fit_tree(spark, rows, work_dir or job_dir(spark, "tree"), self.features,
                          self.target, self.leaf_size, self.max_depth, approx=self.approx)
