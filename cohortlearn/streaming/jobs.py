@@ -143,7 +143,7 @@ def maintain_index_dates(spark: SparkSession, events_source: str, deaths_source:
     return index_dates_of(table)
 
 
-def _new_observations(spark: SparkSession, source: str, out_dir: str,
+def _new_observations(spark: SparkSession, source: str,
                       max_files_per_trigger: int | None) -> DataFrame:
     log = read_stream(spark, source, "agent_observations", max_files_per_trigger)
     return log.dropDuplicates(OBSERVATION_KEY)
@@ -189,7 +189,7 @@ def maintain_agent_models(spark: SparkSession, source: str, out_dir: str, once:
         fresh = agent_models(history)
         _replace_agents(spark, models, batch_id, fresh, agents)
 
-    _run(_new_observations(spark, source, out_dir, max_files_per_trigger)
+    _run(_new_observations(spark, source, max_files_per_trigger)
          .writeStream.foreachBatch(update), f"{out_dir}/_checkpoints/models", once)
     return KeyedTable(spark, models, [], {}).read()
 
@@ -318,6 +318,6 @@ def maintain_q_tables(spark: SparkSession, source: str, out_dir: str, once: bool
         steps_c.unpersist()
         fresh.unpersist()
 
-    _run(_new_observations(spark, source, out_dir, max_files_per_trigger)
+    _run(_new_observations(spark, source, max_files_per_trigger)
          .writeStream.foreachBatch(update), f"{out_dir}/_checkpoints/q", once)
     return KeyedTable(spark, tables, [], {}).read()
