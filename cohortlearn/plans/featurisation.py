@@ -87,14 +87,7 @@ class Cohort:
 
     @cached_property
     def encoded(self) -> DataFrame:
-        """Encoded features, materialised once in the shared folder.
-
-        The maxima and the scaled values both read them; without the cut the
-        event scan, window filter and aggregate would run once for each.
-        """
-        return materialise(
-            fx.encoded_features(self.observed, self.feature_map, self.dictionary_rows),
-            "encoded-features")
+        return fx.encoded_features(self.observed, self.feature_map, self.dictionary_rows)
 
     @cached_property
     def maxima(self) -> DataFrame:
@@ -102,7 +95,14 @@ class Cohort:
 
     @cached_property
     def scaled(self) -> DataFrame:
-        return fx.scale_features(self.encoded, self.maxima)
+        """Encoded values divided by their feature's maximum.
+
+        The encoded features are written once to the shared folder first:
+        the maxima and the division both read them, and without the cut the
+        event scan, window filter and aggregate would run once for each.
+        """
+        shared = materialise(self.encoded, "encoded-features")
+        return fx.scale_features(shared, fx.feature_maxima(shared))
 
     @cached_property
     def labels(self) -> DataFrame:
