@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlearn.operators import experience as ex
 from cohortlearn.operators import qlearning as ql
-from cohortlearn.session import job_dir
+from cohortlearn.session import job_dir, materialise
 from cohortlearn.sources.tables import read_table
 
 AGENT = ["agent_id"]
@@ -28,6 +28,12 @@ def _transitions(spark: SparkSession, root: str) -> DataFrame:
     return ex.transitions(_log(spark, root))
 
 
+def _shared_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Transitions written once to the shared folder, for jobs that read them
+    several times (replay, reward model, successors, agent keys)."""
+    return materialise(_transitions(spark, root), "transitions")
+
+
 def experience_validated(spark: SparkSession, root: str) -> DataFrame:
     """Valid, de-duplicated observations (invalid ones are quarantined with a reason)."""
     return ex.validate_observations(_log(spark, root)).rows
@@ -83,21 +89,21 @@ def rl_greedy_actions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rl_planned_q(spark: SparkSession, root: str, sweeps: int = PLANNING_SWEEPS) -> DataFrame:
-    trans = _transitions(spark, root)
+    trans = _shared_transitions(spark, root)
     return ql.plan_sweeps(ql.replay_q(trans), ex.reward_model(trans, AGENT),
                           ex.successors(ex.transition_probs(trans, AGENT), AGENT),
                           trans.select("agent_id").distinct(), AGENT, sweeps)
 
 
 def rl_planned_q_converged(spark: SparkSession, root: str) -> DataFrame:
-    trans = _transitions(spark, root)
+    trans = _shared_transitions(spark, root)
     return ql.plan_to_fixed_point(ex.reward_model(trans, AGENT),
                                   ex.successors(ex.transition_probs(trans, AGENT), AGENT),
                                   trans.select("agent_id").distinct(), AGENT)
 
 
 def rl_policy(spark: SparkSession, root: str) -> DataFrame:
-    trans = _transitions(spark, root)
+    trans = _shared_transitions(spark, root)
     return ql.greedy_policy(ql.replay_q(trans), trans.select("agent_id").distinct(), AGENT)
 
 
@@ -125,7 +131,7 @@ def rl_pooled_q_values(spark: SparkSession, root: str) -> DataFrame:
 
 def rl_pooled_planned_q(spark: SparkSession, root: str,
                         sweeps: int = PLANNING_SWEEPS) -> DataFrame:
-    trans = _transitions(spark, root)
+    trans = _shared_transitions(spark, root)
     q = ql.replay_pooled_q(spark, trans, job_dir(spark, "pooled-q"))
     return ql.plan_sweeps(q, ex.reward_model(trans, POOLED),
                           ex.successors(ex.transition_probs(trans, POOLED), POOLED),
