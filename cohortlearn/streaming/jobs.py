@@ -195,8 +195,12 @@ def maintain_agent_models(spark: SparkSession, source: str, out_dir: str, once:
 
 
 def agent_models(log: DataFrame) -> DataFrame:
-    """``agent_id, state, action, n, r_model, successor`` from an observation log."""
-    trans = ex.transitions(log)
+    """``agent_id, state, action, n, r_model, successor`` from an observation log.
+
+    The transitions are written once, as both models read them.
+    """
+    from cohortlearn.session import materialise
+    trans = materialise(ex.transitions(log), "stream-transitions")
     by = ["agent_id"]
     rewards = ex.reward_model(trans, by)
     succ = ex.successors(ex.transition_probs(trans, by), by)
