@@ -117,3 +117,18 @@ def test_csv_files_in_svmlight_files_out(spark, folder):
     export.export_from_csv(spark, paths["events"], paths["deaths"], paths["map"], out)
     plain = "".join(open(p).read() for p in sorted(glob.glob(f"{out}/train.svmlight/part-*")))
     assert plain == "1 1:1.000000 3:0.333333 \n0 1:0.500000 2:1.000000 3:1.000000 \n"
+
+
+def test_csv_values_missing_or_unreadable(spark, folder):
+    import math
+    from cohortlearn.sources.csv import read_events_csv
+    path = os.path.join(folder, "events.csv")
+    # rows made up for the test, with a missing token, a blank and an unreadable number
+    with open(path, "w") as f:
+        f.write("patient_id,event_id,event_description,timestamp,value\n"
+                "1,DIAG1,,2015-01-01,NA\n1,DIAG1,,2015-01-01,\n1,DIAG1,,2015-01-01,abc\n"
+                "1,DIAG1,,2015-1-2, 2.5 \n")
+    values = [r.value for r in read_events_csv(spark, path).collect()]
+    assert sum(v is None for v in values) == 2
+    assert sum(v is not None and math.isnan(v) for v in values) == 1
+    assert [v for v in values if v is not None and not math.isnan(v)] == [2.5]
