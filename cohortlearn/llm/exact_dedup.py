@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlearn.llm.tables import SPACE, select_ids
-from cohortlearn.llm.text import utf8
+from cohortlearn.llm.text import slices, utf8
 from cohortlearn.operators.skew import join_by_key
 from cohortlearn.session import materialise
 
@@ -58,7 +58,7 @@ def golomb_decode(count: int, bits: int, unary: bytes, rest: bytes) -> np.ndarra
 
 def _digests(batches):
     part = TaskContext.get().partitionId()
-    for batch in batches:
+    for batch in slices(batches, 1):
         data, offsets = utf8(batch.column(1))
         digests = [hashlib.sha256(data[a:b].tobytes().translate(None, _SPACE_BYTES)).digest()
                    for a, b in zip(offsets[:-1], offsets[1:])]

@@ -21,14 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from cohortlearn.llm.text import utf8
+from cohortlearn.llm.text import slices, utf8
 from cohortlearn.session import materialise
 
 SEQUENCE_TOKENS = 2048
-# Texts are tokenised in chunks of this many bytes; a worker remembers the
-# tokens of words up to this many bytes in total.
-CHUNK_BYTES = 2 << 20
-REMEMBERED_BYTES = 64 << 20
+# A worker remembers the tokens of words up to this many bytes in total.
+REMEMBERED_BYTES = 48 << 20
 # Ranks within a length are counted in groups of about this many pieces.
 RANK_ROWS = 50_000
 
@@ -85,22 +83,17 @@ def tokenized_pieces(docs: DataFrame, definition: str, key: str = "doc_id", text
 
     def run(batches):
         encoder = _tokenizer(definition)
-        for batch in batches:
+        for batch in slices(batches, 1):
             data, offsets = utf8(batch.column(1))
-            at = 0
-            while at < batch.num_rows:
-                to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, "right")) - 1)
-                ids = [x + end for x in encoder.encode(
-                    [data[a:b].tobytes() for a, b in zip(offsets[at:to], offsets[at + 1:to + 1])])]
-                counts = [-(-len(x) // step) for x in ids]
-                number = np.concatenate([np.arange(n) for n in counts])
-                pieces = [x[i:i + step] for x in ids for i in range(0, len(x), step)]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(np.repeat(np.arange(at, to), counts))),
-                    pa.array(number.astype(np.int32)), pa.array(number * capacity),
-                    pa.array(np.array([len(x) // 4 for x in pieces])), pa.array(pieces, pa.binary()),
-                ], ["id", "piece", "start", "length", "ids"])
-                at = to
+            ids = [x + end for x in encoder.encode([data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])])]
+            counts = [-(-len(x) // step) for x in ids]
+            number = np.concatenate([np.arange(n) for n in counts])
+            pieces = [x[i:i + step] for x in ids for i in range(0, len(x), step)]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).take(pa.array(np.repeat(np.arange(len(ids)), counts))),
+                pa.array(number.astype(np.int32)), pa.array(number * capacity),
+                pa.array(np.array([len(x) // 4 for x in pieces])), pa.array(pieces, pa.binary()),
+            ], ["id", "piece", "start", "length", "ids"])
 
     id_type = source.schema["id"].dataType.simpleString()
     return source.mapInArrow(run, f"id {id_type}, piece int, start long, length long, ids binary"

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlearn.llm.text import IS_SPACE, WINDOW_BYTES, find_words, hash_words, utf8
+from cohortlearn.llm.text import IS_SPACE, WINDOW_BYTES, find_words, hash_words, slices, utf8
 
 BUCKETS = 1 << 18       # half for words, half for n-grams
 DIMENSIONS = 16
@@ -72,7 +72,7 @@ def _windows(data: np.ndarray, offsets: np.ndarray):
 
 
 def _collect(batches):
-    for batch in batches:
+    for batch in slices(batches, 1):
         found = [np.zeros((0,), np.int64)]
         for text, bucket in _windows(*utf8(batch.column(1))):
             found.append(text * BUCKETS + bucket)
@@ -148,7 +148,7 @@ def quality_scores(docs: DataFrame, model: Model, key: str = "doc_id", text: str
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
 
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches, 1):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(score_texts(*utf8(batch.column(1)), model))], ["id", "score"])
 
@@ -161,7 +161,7 @@ def good_documents(docs: DataFrame, model: Model, text: str = "text", least: flo
     place = docs.columns.index(text)
 
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches, place):
             yield batch.filter(pa.array(score_texts(*utf8(batch.column(place)), model) >= least))
 
     return docs.mapInArrow(run, docs.schema)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortlearn.llm.components import components
 from cohortlearn.llm.tables import select_ids
-from cohortlearn.llm.text import LOWER, find_words, utf8
+from cohortlearn.llm.text import LOWER, slices, utf8
 from cohortlearn.operators.skew import join_by_key
 from cohortlearn.session import materialise
 
@@ -59,7 +59,7 @@ def fingerprints(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
 
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches, 1):
             data, offsets = utf8(batch.column(1))
             values = [fingerprint(LOWER[data[a:b]], width) for a, b in zip(offsets[:-1], offsets[1:])]
             yield pa.RecordBatch.from_arrays(

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WINDOW_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -38,6 +39,18 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def slices(batches, column: int):
+    """Record batches cut so that the texts in ``column`` hold about ``SLICE_BYTES``, or are one text."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < batch.num_rows:
+            done = ends[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 class Words(NamedTuple):
     """Words of several texts in order: byte positions, lengths, and where each text's words begin."""
 

@@ -28,7 +28,7 @@ def test_scores_are_defined_for_odd_rows_and_do_not_depend_on_neighbours(spark,
     bad = [" ".join(rng.choice(["@@", "##", "%%"]) for _ in range(20)) for _ in range(60)]
     train = spark.createDataFrame([(1, t) for t in good] + [(0, t) for t in bad], "label int, text string")
     model = quality.fit(train)
-    texts = [None, "", " ", "red blue green red", "## %% @@ ##", "red " * 700_000, "red blue green red"]
+    texts = [None, "", " ", "red blue green red " * 5, "## %% @@ ## " * 5, "red blue " * 400_000, "red blue green red " * 5]
     docs = clashing(documents(texts))
     scores = {r.doc_id: r.score for r in quality.quality_scores(docs, model).collect()}
     assert scores[4] > 0.9 > 0.1 > scores[5]
