@@ -17,94 +17,78 @@ from pyspark.sql import functions as F
 from cohortlearn.llm.text import mix, slices, utf8
 
 SLOTS = 128
-_ROOT = np.uint64(0x9E3779B97F4A7C15)
+_FACTOR, _MASK, _EMPTY = 0x9E3779B97F4A7D, 0xFFFFFFFFFFFF00, 0x3C6EF372FE9500
 
 
-def phrases(text: bytes) -> tuple[list[int], list[int]]:
-    """The parse of a text: for every phrase the number of the phrase it extends, and the byte added.
+def phrases(text: bytes) -> np.ndarray:
+    """Hashes of the text's phrases, each made from the phrase it extends and the byte added.
 
-    Phrase 0 is the empty one. A last phrase that repeats an earlier one adds
-    nothing to the set and is left out.
+    The end of a text that only repeats an earlier phrase adds nothing.
     """
     known: dict[int, int] = {}
-    parent, added = [], []
-    find, extend, add = known.get, parent.append, added.append
-    at, size = 0, 0
+    find = known.get
+    phrase: int | None = _EMPTY
     for byte in text:
-        step = at + byte
-        at = find(step)
-        if at is None:
-            size += 256
-            known[step] = size
-            extend(step >> 8)
-            add(step & 255)
-            at = 0
-    return parent, added
-
-
-def hash_phrases(parent: list[int], added: list[int]) -> np.ndarray:
-    """A 64-bit hash of each phrase's bytes, level by level from the shortest."""
-    parents, byte = np.array(parent, np.int64), np.array(added, np.uint64)
-    hashes = np.zeros(len(parents) + 1, np.uint64)
-    hashes[0] = _ROOT
-    left = np.arange(len(parents))
-    done = np.zeros(len(parents) + 1, bool)
-    done[0] = True
-    while len(left):
-        ready = done[parents[left]]
-        now = left[ready]
-        hashes[now + 1] = mix(hashes[parents[now]] * np.uint64(257) + byte[now] + np.uint64(1))
-        done[now + 1] = True
-        left = left[~ready]
-    return hashes[1:]
-
-
-def signature(text: bytes, slots: int = SLOTS) -> np.ndarray:
-    """The smallest phrase hash in each part of the hash range, as unsigned 16-bit numbers.
-
-    A part without phrases takes the value of the next part that has one, as
-    many times removed; all parts are 0 for an empty text.
+        step = phrase + byte
+        phrase = find(step)
+        if phrase is None:
+            known[step] = step * _FACTOR & _MASK
+            phrase = _EMPTY
+    return np.fromiter(known.values(), np.uint64, len(known))
+
+
+def signature(text: bytes) -> np.ndarray:
+    """The smallest phrase hash in each part of the hash range, cut to a byte from 1 to 255.
+
+    A part without phrases borrows the minimum of the next part that has one,
+    mixed with the distance. An empty text gives zeros.
     """
-    hashes = hash_phrases(*phrases(text))
+    hashes = np.sort(mix(phrases(text)))
     if not len(hashes):
-        return np.zeros(slots, np.uint16)
-    slot = (hashes >> np.uint64(32)) % np.uint64(slots)
-    value = hashes & np.uint64(0xFFFFFFFF)
-    order = np.sort((slot << np.uint64(32)) | value)
-    slot = (order >> np.uint64(32)).astype(np.int64)
+        return np.zeros(SLOTS, np.uint8)
+    slot = (hashes >> np.uint64(57)).astype(np.int64)  # SLOTS is 2 ** 7
     first = np.flatnonzero(np.diff(slot, prepend=-1))
-    filled, least = slot[first], order[first] & np.uint64(0xFFFFFFFF)
-    place = np.searchsorted(filled, np.arange(slots))
-    distance = np.where(place < len(filled), filled[place % len(filled)], filled[0] + slots) - np.arange(slots)
-    taken = least[place % len(filled)] + distance.astype(np.uint64) * _ROOT
-    return (mix(taken) % np.uint64(65535) + np.uint64(1)).astype(np.uint16)
+    filled = np.append(slot[first], slot[first[0]] + SLOTS)
+    place = np.searchsorted(filled, np.arange(SLOTS))
+    distance = (filled[place] - np.arange(SLOTS)).astype(np.uint64)
+    least = hashes[first][place % len(first)]
+    return (mix(least + distance) % np.uint64(255) + np.uint64(1)).astype(np.uint8)
 
 
-def text_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", slots: int = SLOTS) -> DataFrame:
-    """``key, fingerprint`` for every row: the signature as four hex digits a slot.
+def text_fingerprints(docs: DataFrame, key: str = "doc_id", **texts: str) -> DataFrame:
+    """The key of every row and the fingerprints of one or more of its texts.
 
-    Equal texts have equal fingerprints. NULL counts as empty, and empty texts
-    have a fingerprint of zeros. Repeated rows give repeated rows; other
-    columns are ignored.
+    ``texts`` gives each new column the column it is made from; without any,
+    ``fingerprint`` is made from ``text``. A fingerprint is two hex digits for
+    each slot. Equal texts have equal fingerprints. NULL counts as empty, and
+    an empty text has a fingerprint of zeros. Repeated rows give repeated
+    rows; other columns are ignored.
     """
-    source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    texts = texts or {"fingerprint": "text"}
+    source = docs.select(F.col(key).alias("id"), *(F.col(c).alias(f"t{i}") for i, c in enumerate(texts.values())))
+    names = [f"f{i}" for i in range(len(texts))]
 
     def run(batches):
         for batch in slices(batches, 1):
-            data, offsets = utf8(batch.column(1))
-            marks = [signature(data[a:b].tobytes(), slots).astype(">u2").tobytes().hex()
-                     for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks, pa.string())],
-                                             ["id", "fingerprint"])
+            marks = []
+            for column in batch.columns[1:]:
+                data, offsets = utf8(column)
+                marks.append(pa.array([signature(data[a:b].tobytes()).tobytes().hex()
+                                       for a, b in zip(offsets[:-1], offsets[1:])], pa.string()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *marks], ["id", *names])
 
     id_type = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(run, f"id {id_type}, fingerprint string").withColumnRenamed("id", key)
+    made = source.mapInArrow(run, ", ".join([f"id {id_type}", *(f"{n} string" for n in names)]))
+    return made.toDF(key, *texts)
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """Share of slots in which two fingerprints agree, from 0 to 1; NULL if either is missing."""
 
+    @F.arrow_udf("double")
+    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
+        both = [np.frombuffer(utf8(x)[0].tobytes(), np.uint16).reshape(-1, SLOTS) for x in (a, b)]
+        return pa.array((both[0] == both[1]).mean(axis=1))
 
-def likeness(a: Column, b: Column, slots: int = SLOTS) -> Column:
-    """Share of slots in which two fingerprints agree, from 0 to 1."""
-    same = [(F.substring(a, 4 * i + 1, 4) == F.substring(b, 4 * i + 1, 4)).cast("int") for i in range(slots)]
-    total = same[0]
-    for one in same[1:]:
-        total = total + one
-    return total / F.lit(float(slots))
+    return F.when(a.isNotNull() & b.isNotNull(), compare(F.coalesce(a, F.lit("0" * 2 * SLOTS)),
+                                                         F.coalesce(b, F.lit("0" * 2 * SLOTS))))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlearn.llm import exact_dedup, mixing, packing, quality, simhash
+from cohortlearn.llm import exact_dedup, html_text, mixing, packing, quality, simhash
 from cohortlearn.session import ship_package
 from cohortlearn.sources.tables import table_path
 
@@ -62,3 +62,10 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     mix = mixing.mixed_counts(read(spark, folder, "documents"), weight=mixing.letter_share("text"))
     return mix.select("doc_id", "size", "source_size", "target",
                       (F.col("size") * F.col("times")).alias("taken"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read(spark, folder, "pages")
+    texts = html_text.extract_text(pages.select(F.struct("page_id", "url").alias("page"), "html"), "page")
+    return texts.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -10,8 +10,11 @@ sequence length, not on the number of documents.
 
 from __future__ import annotations
 
+import array
 import functools
 import os
+import re
+import unicodedata
 
 import numpy as np
 import pandas as pd
@@ -26,43 +29,61 @@ from cohortlearn.session import materialise
 
 SEQUENCE_TOKENS = 2048
 # A worker remembers the tokens of words up to this many bytes in total.
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 64 << 20
 # Ranks within a length are counted in groups of about this many pieces.
 RANK_ROWS = 50_000
 
+# A comma or full stop between a letter and white space.
+_CLOSING = re.compile(rb"(?<=[a-z])([.,])(?=\s|$)")
+
 
 class WordTokenizer:
     """Token ids of texts for a tokenizer that treats words apart from each other.
 
-    Each distinct word between ASCII white space is tokenised once and
-    remembered. This is exact only for tokenizers that split at white space
-    and drop it.
+    Each distinct word is tokenised once and remembered. This is exact only for
+    byte-level tokenizers that ignore case, drop white space and split there
+    and at punctuation.
     """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self._tokenizer = Tokenizer.from_str(definition)
-        if self._tokenizer.encode("a b", add_special_tokens=False).ids != [
-                i for w in "ab" for i in self._tokenizer.encode(w, add_special_tokens=False).ids]:
-            raise ValueError("this tokenizer does not treat words apart from each other")
+        self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._special = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[bytes, bytes] = {}
         self._size = 0
+        sample = "Red, gr\u00fcn\nblue. "
+        whole = array.array("I", self._tokenizer.encode(sample, add_special_tokens=False).ids).tobytes()
+        if self.encode([sample.encode()]) != [whole]:
+            raise ValueError("this tokenizer does not treat words apart from each other")
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each UTF-8 text as little-endian unsigned 32-bit numbers."""
-        split = [text.split() for text in texts]
+        split = [self._split(text) for text in texts]
         if self._size > REMEMBERED_BYTES:
             self._known, self._size = {}, 0
         known = self._known
-        new = list({word for words in split for word in words if word not in known})
-        if new:
-            found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            for word, encoding in zip(new, found):
-                known[word] = ids = np.array(encoding.ids, "<u4").tobytes()
+        for words in split:
+            for word in set(words).difference(known):
+                known[word] = ids = array.array("I", self._word_ids(word.decode())).tobytes()
                 self._size += len(word) + len(ids) + 150
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
+    def _split(self, text: bytes) -> list[bytes]:
+        low = text.lower()
+        if any(name in low for name in self._special):  # their case matters
+            return text.split()
+        return _CLOSING.sub(rb" \1", low).split()
+
+    def _word_ids(self, word: str) -> list[int]:
+        if word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word):
+            # Nothing to normalise or to split: the model can take the word as it is.
+            if not word.isascii():
+                word = self._bytes.pre_tokenize_str(word)[0][0]
+            return [token.id for token in self._tokenizer.model.tokenize(word)]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
 
 @functools.lru_cache(maxsize=1)
 def _tokenizer(definition: str) -> WordTokenizer:
