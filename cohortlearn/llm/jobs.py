@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlearn.llm import exact_dedup, html_text, mixing, packing, quality, simhash
-from cohortlearn.session import ship_package
+from cohortlearn.llm import exact_dedup, html_text, language_model, mixing, packing, quality, simhash
+from cohortlearn.session import materialise, ship_package
 from cohortlearn.sources.tables import table_path
 
 
@@ -69,3 +69,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read(spark, folder, "pages")
     texts = html_text.extract_text(pages.select(F.struct("page_id", "url").alias("page"), "html"), "page")
     return texts.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model of nine tenths of them."""
+    docs = read(spark, folder, "documents")
+    seen = docs.where(split_number("doc_id", 10) != 0)
+    counts = materialise(language_model.count_words(seen), "word-counts")
+    words = language_model.vocabulary(counts)
+    model = language_model.train(seen, words)
+    scores = language_model.score_texts(docs, counts, words, model)
+    return scores.select("doc_id", (split_number("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(words.tokens).cast("long").alias("train_tokens"), "base_score", "score")
