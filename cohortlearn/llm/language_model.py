@@ -32,6 +32,7 @@ ENDINGS = 4_096           # classes of all other words, by their last bytes
 ENDING_BYTES = 3
 ITERATIONS = 3
 PART_TOKENS = 512         # training cuts texts into parts of this length; scoring never does
+SCORED_BYTES = 4 << 20    # texts scored side by side
 PRIOR = 0.1               # added to every count
 _END = np.uint64(0x0E0F0D0C0B0A0901)  # stands for the end token among word hashes
 
@@ -223,7 +224,7 @@ def _normal(model: Model, share: np.ndarray) -> Model:
                  0.99 * rows(model.emit + 1e-9) + 0.01 * share)
 
 
-def _sequences(batches, tokens: int = 200_000):
+def _sequences(batches, tokens: int = 400_000):
     """Stored class sequences as ``(classes, first)``, in parts and in groups of bounded size."""
     for batch in batches:
         column = batch.column(0)
@@ -254,7 +255,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, words: Vocabulary, model: Mo
     id_type = source.schema["id"].dataType.simpleString()
 
     def run(batches):
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, SCORED_BYTES):
             hashes, ending, first = _token_hashes(batch.column(1))
             classes, known = _classes(hashes, ending, words.hashes)
             n = np.diff(first)

@@ -2,8 +2,7 @@
 
 Words are maximal runs of bytes other than space, tab, line feed, vertical
 tab, form feed and carriage return. All functions work on whole Arrow columns
-with numpy and keep their working memory bounded by ``WINDOW_BYTES`` (or the
-longest single word) however long a text is.
+with numpy; :func:`slices` keeps what they work on at once small.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -39,14 +39,14 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(batches, column: int):
-    """Record batches cut so that the texts in ``column`` hold about ``SLICE_BYTES``, or are one text."""
+def slices(batches, column: int, size: int = SLICE_BYTES):
+    """Record batches cut so that the texts in ``column`` hold about ``size`` bytes, or are one text."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < batch.num_rows:
             done = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+            to = max(at + 1, int(np.searchsorted(ends, done + size, "right")))
             yield batch.slice(at, to - at)
             at = to
 
@@ -80,28 +80,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def powers(n: int) -> np.ndarray:
-    """``factor ** k`` modulo 2**64 for k below ``n``."""
-    out = np.full(max(n, 1), _FACTOR)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
 def hash_words(data: np.ndarray, words: Words) -> np.ndarray:
-    """A 64-bit hash of each word's bytes, computed in windows of bounded size."""
-    out = np.empty(len(words.start), np.uint64)
-    if not len(out):
-        return out
-    table = powers(int(words.length.max()))
-    total = np.cumsum(words.length)
-    at = 0
-    while at < len(out):
-        done = total[at - 1] if at else 0
-        end = max(at + 1, int(np.searchsorted(total, done + WINDOW_BYTES, "right")))
-        length = words.length[at:end]
-        begin = total[at:end] - length - done
-        place = np.arange(int(total[end - 1] - done)) - np.repeat(begin, length)
-        byte = data[place + np.repeat(words.start[at:end], length)].astype(np.uint64)
-        out[at:end] = np.add.reduceat((byte + np.uint64(1)) * table[place], begin)
-        at = end
-    return mix(out)
+    """A 64-bit hash of each word's bytes, taken eight at a time from all words side by side."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    out = mix(words.length.astype(np.uint64) + _FACTOR)
+    todo, at = np.arange(len(out)), 0
+    while len(todo):
+        rest = words.length[todo] - at
+        part = eight[words.start[todo] + at] & _FIRST_BYTES[np.minimum(rest, 8)]
+        out[todo] = mix((out[todo] ^ part) * _FACTOR)
+        todo, at = todo[rest > 8], at + 8
+    return out
