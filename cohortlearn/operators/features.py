@@ -86,21 +86,30 @@ def index_dates(events: DataFrame, outcomes_by_patient: DataFrame,
 def observed_events(events: DataFrame, index_by_patient: DataFrame,
                     observation_days: int = OBSERVATION_DAYS) -> DataFrame:
     """Events inside ``[index - observation_days, index]``, both ends inclusive."""
-    joined = events.join(index_by_patient, "patient_id", "inner")
+    return inside_window(events.join(index_by_patient, "patient_id", "inner"), observation_days)
+
+
+def inside_window(joined: DataFrame, observation_days: int = OBSERVATION_DAYS) -> DataFrame:
+    """Of events that carry their patient's ``index_date``, those inside the window."""
     inside = F.col("event_date").between(
         F.date_sub("index_date", observation_days), F.col("index_date"))
     return joined.where(inside).select("patient_id", "event_id", "value")
 
 
-# Sums are taken exactly in decimal: a double sum depends on the order rows
-# arrive from the shuffle, and its last bits decide how a written six-decimal
-# value rounds. 20 integer and 18 fractional digits hold any realistic value.
+# Sums are taken in decimal: a double sum depends on the order rows arrive
+# from the shuffle, and its last bits decide how a written six-decimal value
+# rounds. Values outside this range, infinities among them, are summed as
+# doubles and added at the end.
 EXACT_SUM = "decimal(38,18)"
+EXACT_RANGE = (1e-3, 1e9)
 
 
-def exact_sum(value: str) -> F.Column:
-    """Order-independent sum of a double column, returned as double."""
-    return F.sum(F.col(value).cast(EXACT_SUM)).cast("double")
+def exact_sum(value: Column) -> Column:
+    """Sum of any doubles, independent of row order for values of ordinary size."""
+    usual = (value == 0) | F.abs(value).between(*EXACT_RANGE)
+    within = F.sum(F.when(usual, value.cast(EXACT_SUM))).cast("double")
+    beyond = F.sum(F.when(~usual, value))
+    return F.coalesce(within + beyond, within, beyond)
 
 
 def _family_aggregates(observed: DataFrame) -> DataFrame:
@@ -110,14 +119,15 @@ def _family_aggregates(observed: DataFrame) -> DataFrame:
             .withColumn("family", family)
             .where(F.col("family").isNotNull())
             .groupBy("patient_id", "event_id", "family")
-            .agg(exact_sum("value").alias("value_sum"), F.count("value").alias("n_values")))
+            .agg(exact_sum(F.when(F.col("family") == "sum", F.col("value"))).alias("value_sum"),
+                 F.count("value").alias("n_values")))
 
 
 def event_sums(observed: DataFrame) -> DataFrame:
     """Sum of non-missing values per patient and summed-family code."""
     return (observed.where(F.col("value").isNotNull()
                            & (event_family(F.col("event_id")) == "sum"))
-            .groupBy("patient_id", "event_id").agg(exact_sum("value").alias("value_sum")))
+            .groupBy("patient_id", "event_id").agg(exact_sum(F.col("value")).alias("value_sum")))
 
 
 def event_counts(observed: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def confusion_counts(scored: DataFrame, by: list[str] | None = None,
         F.count_if((y == 0) & (p == 1)).alias("fp"),
         F.count_if((y == 1) & (p == 0)).alias("fn"),
         F.count_if((y == 0) & (p == 0)).alias("tn"),
-        F.count(F.lit(1)).alias("n"),
+        F.count_if(y.isNotNull() & p.isNotNull()).alias("n"),
     ]
     grouped = scored.groupBy(*by) if by else scored.groupBy()
     return grouped.agg(*counts)
@@ -67,8 +67,11 @@ def classification_metrics(predictions: DataFrame, label: str = "label",
 
 def metrics_by(predictions: DataFrame, by: str = "model", label: str = "label",
                prediction: str = "prediction") -> DataFrame:
-    """``by, n`` and the five metrics for every group of ``by``."""
-    counts = confusion_counts(scored_rows(predictions, label, prediction), [by],
+    """``by, n`` and the five metrics for every group of ``by``.
+
+    Rows without a label or prediction do not count, but their group still has a row.
+    """
+    counts = confusion_counts(predictions.distinct(), [by],
                               label=label, prediction=prediction)
     return counts.select(by, "n", *metric_columns())
 

@@ -252,6 +252,8 @@ def plan_to_fixed_point(rewards: DataFrame, succ: DataFrame, keys: DataFrame, by
             q = new
             if change.max() <= bound:
                 break
+        else:
+            raise RuntimeError(f"no fixed point after {max_sweeps} sweeps")
         out = pdf[by + ["state", "action"]].copy()
         out["q"] = q.reshape(-1)
         out["sweeps"] = sweeps

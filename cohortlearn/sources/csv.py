@@ -9,27 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Text that a CSV export writes for a missing value.
 MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None"]
 
-_EVENTS_TEXT = T.StructType([
-    T.StructField("patient_id", T.LongType()),
-    T.StructField("event_id", T.StringType()),
-    T.StructField("event_description", T.StringType()),
-    T.StructField("timestamp", T.StringType()),
-    T.StructField("value", T.StringType()),
-])
-_DEATHS_TEXT = T.StructType([
-    T.StructField("patient_id", T.LongType()),
-    T.StructField("timestamp", T.StringType()),
-    T.StructField("label", T.IntegerType()),
-])
-_MAP_TEXT = T.StructType([
-    T.StructField("idx", T.IntegerType()),
-    T.StructField("event_id", T.StringType()),
-])
+
+def _read(spark: SparkSession, path: str, **columns: str) -> DataFrame:
+    """The named columns of a CSV file with a header row, whatever their order.
+
+    Quotation marks inside quoted fields are doubled, and quoted fields may
+    span lines. Text that does not fit a column's type becomes NULL.
+    """
+    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    absent = [c for c in columns if c not in raw.columns]
+    if absent:
+        raise ValueError(f"{path} has no column {', '.join(absent)}")
+    return raw.select(*(F.col(c).try_cast(kind).alias(c) for c, kind in columns.items()))
 
 
 def _value(text: F.Column) -> F.Column:
@@ -44,7 +39,8 @@ def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
     A value that is neither a number nor a missing-value token is kept as
     NaN, so that it is counted as missing rather than dropped silently.
     """
-    raw = spark.read.schema(_EVENTS_TEXT).option("header", True).csv(path)
+    raw = _read(spark, path, patient_id="bigint", event_id="string", event_description="string",
+                timestamp="string", value="string")
     number = _value(F.col("value"))
     return raw.select(
         "patient_id", "event_id", "event_description",
@@ -58,10 +54,10 @@ def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_deaths_csv(spark: SparkSession, path: str) -> DataFrame:
     """``mortality_events.csv`` as the raw death table (text day)."""
-    raw = spark.read.schema(_DEATHS_TEXT).option("header", True).csv(path)
+    raw = _read(spark, path, patient_id="bigint", timestamp="string", label="int")
     return raw.select("patient_id", F.col("timestamp").alias("death_date"), "label")
 
 
 def read_feature_map_csv(spark: SparkSession, path: str) -> DataFrame:
     """``event_feature_map.csv`` as the raw dictionary table."""
-    return spark.read.schema(_MAP_TEXT).option("header", True).csv(path)
+    return _read(spark, path, idx="int", event_id="string")

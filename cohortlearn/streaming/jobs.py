@@ -77,7 +77,9 @@ def row_digest(columns: list[str], floating: tuple[str, ...] = ()) -> F.Column:
     def canonical(name: str) -> F.Column:
         col = F.col(name)
         return (col + F.lit(0.0)).alias(name) if name in floating else col.alias(name)
-    return F.sha2(F.to_json(F.struct(*[canonical(c) for c in columns])), 256)
+    micros = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+              "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(F.struct(*[canonical(c) for c in columns]), micros), 256)
 
 
 def ingest_events(spark: SparkSession, source: str, out_dir: str, once: bool = True,

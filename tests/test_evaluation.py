@@ -35,6 +35,12 @@ def test_roc_points_of_known_table(spark):
     assert points == [(0.0, 0.0), pytest.approx((1 / 3, 0.75)), (1.0, 1.0)]
 
 
+def test_a_model_without_usable_rows_has_a_row(spark):
+    rows = [("a", 1, 1, 1), ("a", 2, 0, 0), ("b", 1, None, 1), ("b", 2, 1, None)]  # made up for the test
+    df = spark.createDataFrame(rows, "model string, patient_id long, label int, prediction int")
+    assert {r.model: r.n for r in mx.metrics_by(df).collect()} == {"a": 2, "b": 0}
+
+
 @pytest.mark.parametrize("job,reference", [
     ("classification_metrics", "CLASSIFICATION_METRICS_SQL"),
     ("confusion_counts", "CONFUSION_COUNTS_SQL"), ("roc_points", "ROC_POINTS_SQL"),

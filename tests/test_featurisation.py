@@ -7,6 +7,8 @@ import datetime as dt
 
 import pytest
 
+from cohortlearn.operators import features
+from cohortlearn.operators.skew import join_by_key
 from cohortlearn.plans import featurisation as fz
 from cohortlearn.plans import featurisation_sql as sql
 from cohortlearn.sources.typed import DictionaryError, check_feature_map
@@ -121,3 +123,21 @@ def test_feature_rows_match_pairs(spark):
     got = {(r.patient_id, r.label): [(p.feature_id, round(p.feature_value, 9)) for p in r.features]
            for r in rows}
     assert got == expected
+
+
+def test_sums_take_any_number(spark):
+    rows = [(1, "DIAG1", v) for v in (1e21, 1.0)] + [(2, "DIAG1", 1e-19)] + [(3, "DIAG1", float("inf"))]
+    rows += [(4, "DIAG1", 0.1), (4, "DIAG1", 0.2), (5, "LAB1", 1e300), (5, "LAB1", 2.0)]
+    observed = spark.createDataFrame(rows, "patient_id long, event_id string, value double")
+    sums = {r.patient_id: r.value_sum for r in features.event_sums(observed).collect()}
+    assert sums == {1: 1e21 + 1, 2: 1e-19, 3: float("inf"), 4: 0.3}
+
+
+def test_hot_keys_join_like_the_rest(spark):
+    rows = spark.createDataFrame([(1, i) for i in range(500)] + [(k, k) for k in range(2, 40)] + [(None, 0)],
+                                 "k long, v long")
+    table = spark.createDataFrame([(1, 500, "hot")] + [(k, 1, "cold") for k in range(2, 30)], "k long, n long, w string")
+    for total in (528, 10_000_000):  # all keys heavy, and one heavy
+        assert join_by_key(rows, table, "k", "n", total).count() == 528
+        left = join_by_key(rows, table, "k", "n", total, "left")
+        assert left.count() == 539 and left.where("w is null").count() == 11

@@ -150,3 +150,11 @@ def test_row_digest_equals_exactly_when_rows_are_equal(spark):
                                       .alias("d")).collect()]
     assert digests[0] == digests[2]
     assert len({digests[0], digests[1], digests[3]}) == 3
+
+
+def test_row_digest_tells_microseconds_apart(spark):
+    times = spark.sql("SELECT stack(2, TIMESTAMP_NTZ'2016-01-01 00:00:00.000001', "
+                      "TIMESTAMP_NTZ'2016-01-01 00:00:00.000002') AS t")
+    for kind in ("timestamp_ntz", "timestamp"):
+        typed = times.select(times.t.cast(kind).alias("t"))
+        assert typed.select(jobs.row_digest(["t"])).distinct().count() == 2

@@ -132,3 +132,17 @@ def test_csv_values_missing_or_unreadable(spark, folder):
     assert sum(v is None for v in values) == 2
     assert sum(v is not None and math.isnan(v) for v in values) == 1
     assert [v for v in values if v is not None and not math.isnan(v)] == [2.5]
+
+
+def test_csv_columns_by_name_and_quoted_text(spark, folder):
+    # Made-up exports: columns in another order, quotation marks and a line break in a field.
+    from cohortlearn.sources.csv import read_deaths_csv, read_events_csv
+    path = os.path.join(folder, "reordered.csv")
+    with open(path, "w") as f:
+        f.write('value,event_id,patient_id,timestamp,event_description\n'
+                '2.5,DIAG1,7,2016-01-02,"severe ""acute"",\nchronic"\n')
+    row = read_events_csv(spark, path).first()
+    assert (row.patient_id, row.event_id, row.value) == (7, "DIAG1", 2.5)
+    assert row.event_description == 'severe "acute",\nchronic'
+    with pytest.raises(ValueError, match="label"):
+        read_deaths_csv(spark, path)
