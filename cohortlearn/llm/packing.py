@@ -29,7 +29,7 @@ from cohortlearn.session import materialise
 
 SEQUENCE_TOKENS = 2048
 # A worker remembers the tokens of words up to this many bytes in total.
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 40 << 20
 # Ranks within a length are counted in groups of about this many pieces.
 RANK_ROWS = 50_000
 

@@ -49,6 +49,7 @@ def slices(batches, column: int, size: int = SLICE_BYTES):
             to = max(at + 1, int(np.searchsorted(ends, done + size, "right")))
             yield batch.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()  # the worker stays for later tasks
 
 
 class Words(NamedTuple):
