@@ -5,7 +5,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
-from corpus_rows import clashing
+from .corpus_rows import clashing
 
 from cohortlearn.llm.exact_dedup import duplicate_groups, golomb_decode, golomb_encode, without_duplicates
 

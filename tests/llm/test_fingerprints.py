@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from corpus_rows import clashing
+from .corpus_rows import clashing
 from pyspark.sql import functions as F
 
 from cohortlearn.llm.fingerprints import likeness, phrases, signature, text_fingerprints

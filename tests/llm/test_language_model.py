@@ -6,7 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
-from corpus_rows import clashing
+from .corpus_rows import clashing
 
 from cohortlearn.llm.language_model import (Model, count_words, expected_counts, forward, score_texts, train,
                                             vocabulary)

@@ -3,7 +3,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
-from corpus_rows import clashing
+from .corpus_rows import clashing
 from pyspark.sql import functions as F
 
 from cohortlearn.llm.mixing import letter_share, mixed_counts, mixed_documents, sampling_key, share_targets

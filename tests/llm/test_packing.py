@@ -5,7 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
-from corpus_rows import clashing
+from .corpus_rows import clashing
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 

@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
-from corpus_rows import clashing
+from .corpus_rows import clashing
 
 from cohortlearn.llm import jobs, quality
 from cohortlearn.llm.text import find_words, hash_words, utf8

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
-from corpus_rows import clashing
+from .corpus_rows import clashing
 
 from cohortlearn.llm.simhash import (codeword_indices, golay_corrections, near_duplicates, near_links, one_of_each)
 from cohortlearn.session import materialise
