@@ -105,6 +105,19 @@ def cut_lineage(df):
     return df.checkpoint()
 
 
+def write_checked(checked, name: str, out_dir: str | None = None):
+    """Write accepted and rejected rows side by side; returns the accepted ones read back.
+
+    ``checked`` has the frames ``rows`` and ``quarantine``, written to the
+    folders of these names below ``out_dir``. Without ``out_dir`` a fresh
+    folder below the shared root is used.
+    """
+    out_dir = out_dir or job_dir(checked.rows.sparkSession, name)
+    checked.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    checked.rows.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    return checked.rows.sparkSession.read.parquet(f"{out_dir}/rows")
+
+
 def materialise(df, name: str):
     """``df`` written once as Parquet below the shared folder and read back.
 

@@ -28,6 +28,11 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("idx", T.IntegerType()),
         T.StructField("event_id", T.StringType()),
     ]),
+    # CSV exports as tables: one record per row, the first by number being the header.
+    **{name: T.StructType([
+        T.StructField("record_no", T.LongType()),
+        T.StructField("record", T.StringType()),
+    ]) for name in ("events_csv", "mortality_csv", "feature_map_csv")},
     "validation_lines": T.StructType([
         T.StructField("line_no", T.LongType()),
         T.StructField("line", T.StringType()),
