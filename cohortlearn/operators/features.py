@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlearn.functions import sparse_vector, fixed6
+from cohortlearn.operators.skew import join_counted
 
 # Defaults of the mortality featurisation: days of history before the index
 # date, days between the index date and the death, width of the feature space.
@@ -85,12 +86,12 @@ def index_dates(events: DataFrame, outcomes_by_patient: DataFrame,
 
 def observed_events(events: DataFrame, index_by_patient: DataFrame,
                     observation_days: int = OBSERVATION_DAYS) -> DataFrame:
-    """Events inside ``[index - observation_days, index]``, both ends inclusive."""
-    return inside_window(events.join(index_by_patient, "patient_id", "inner"), observation_days)
+    """Events inside ``[index - observation_days, index]``, both ends inclusive.
 
-
-def inside_window(joined: DataFrame, observation_days: int = OBSERVATION_DAYS) -> DataFrame:
-    """Of events that carry their patient's ``index_date``, those inside the window."""
+    A patient holding a large share of all events is joined by broadcast and
+    never fills one task.
+    """
+    joined = join_counted(events, index_by_patient, "patient_id")
     inside = F.col("event_date").between(
         F.date_sub("index_date", observation_days), F.col("index_date"))
     return joined.where(inside).select("patient_id", "event_id", "value")
@@ -194,13 +195,13 @@ def censored_ids(raw_events: DataFrame, outcomes_by_patient: DataFrame) -> DataF
 
 
 def outcome_cohort(events: DataFrame, outcomes_by_patient: DataFrame) -> DataFrame:
-    """Events of patients with an outcome (semi join)."""
-    return events.join(outcomes_by_patient.select("patient_id"), "patient_id", "left_semi")
+    """Events of patients with an outcome."""
+    return join_counted(events, outcomes_by_patient.select("patient_id"), "patient_id")
 
 
 def censored_cohort(events: DataFrame, outcomes_by_patient: DataFrame) -> DataFrame:
-    """Events of patients without an outcome (anti join)."""
-    return events.join(outcomes_by_patient.select("patient_id"), "patient_id", "left_anti")
+    """Events of patients without an outcome."""
+    return join_counted(events, censored_ids(events, outcomes_by_patient), "patient_id")
 
 
 def feature_rows(scaled: DataFrame, labels: DataFrame) -> DataFrame:
@@ -259,9 +260,10 @@ def event_loss_reasons(raw_events: DataFrame, index_by_patient: DataFrame,
     codes = _dictionary(feature_map, dictionary_rows).select(
         "event_id", F.lit(True).alias("_mapped"))
     day = parse_day(F.col("event_date"))
-    rows = (raw_events.select("patient_id", "event_id", "value", day.alias("_day"))
-            .join(index_by_patient, "patient_id", "left")
-            .join(codes, "event_id", "left"))
+    typed = raw_events.select("patient_id", "event_id", "value", day.alias("_day"))
+    dated = join_counted(typed.where(F.col("_day").isNotNull()), index_by_patient, "patient_id", "left")
+    undated = typed.where(F.col("_day").isNull())
+    rows = dated.unionByName(undated, allowMissingColumns=True).join(codes, "event_id", "left")
     reason = (F.when(F.col("_day").isNull(), "invalid_date")
               .when(F.col("_day") < F.date_sub("index_date", observation_days), "too_early")
               .when(F.col("_day") > F.col("index_date"), "too_late")

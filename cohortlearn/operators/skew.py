@@ -12,9 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlearn.session import materialise
+
 HEAVY_KEYS = 20_000
 
 
+def join_counted(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """:func:`join_by_key` for a ``table`` without row counts, which are taken and stored with it first."""
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    stored = materialise(table.join(counts, key), "counted-keys")
+    total = stored.agg(F.sum("_rows")).first()[0] or 0
+    return join_by_key(rows, stored, key, "_rows", total, how)
+
+
 def join_by_key(rows: DataFrame, table: DataFrame, key: str, count: str, total: int,
                 how: str = "inner") -> DataFrame:
     """``rows`` joined to ``table`` on ``key``, with hot keys joined by broadcast.

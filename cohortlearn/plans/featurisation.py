@@ -11,11 +11,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlearn.operators import features as fx
-from cohortlearn.operators.skew import join_by_key
-from cohortlearn.session import materialise
+from cohortlearn.session import materialise, write_checked
 from cohortlearn.sources.tables import read_table
 from cohortlearn.sources.typed import check_feature_map_counted, type_events, type_outcomes
 
@@ -85,17 +83,8 @@ class Cohort:
 
     @cached_property
     def observed(self) -> DataFrame:
-        """Events inside each patient's window.
-
-        Index dates are stored with each patient's number of events first, so
-        that a patient holding a large share of all events is joined by
-        broadcast and never fills one task.
-        """
-        counts = self.events.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n_events"))
-        patients = materialise(self.index_dates.join(counts, "patient_id"), "patient-windows")
-        total = patients.agg(F.sum("n_events")).first()[0] or 0
-        return fx.inside_window(join_by_key(self.events, patients, "patient_id", "n_events", total),
-                                self.observation_days)
+        """Events inside each patient's window."""
+        return fx.observed_events(self.events, self.index_dates, self.observation_days)
 
     @cached_property
     def encoded(self) -> DataFrame:
@@ -129,14 +118,14 @@ class Cohort:
         return fx.design_matrix(self.rows, self.width)
 
 
-def typed_events(spark: SparkSession, root: str) -> DataFrame:
-    """Typed events with valid days (the quarantine is ``Cohort.typed_events.quarantine``)."""
-    return Cohort(spark, root).events
+def typed_events(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Typed events with valid days, written to ``rows`` below ``out_dir``; the others go to ``quarantine``."""
+    return write_checked(Cohort(spark, root).typed_events, "typed-events", out_dir)
 
 
-def typed_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Typed death records with valid days."""
-    return Cohort(spark, root).typed_outcomes.rows
+def typed_outcomes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Typed death records with valid days, written like :func:`typed_events`."""
+    return write_checked(Cohort(spark, root).typed_outcomes, "typed-outcomes", out_dir)
 
 
 def checked_feature_map(spark: SparkSession, root: str) -> DataFrame:

@@ -141,3 +141,13 @@ def test_hot_keys_join_like_the_rest(spark):
         assert join_by_key(rows, table, "k", "n", total).count() == 528
         left = join_by_key(rows, table, "k", "n", total, "left")
         assert left.count() == 539 and left.where("w is null").count() == 11
+
+
+@pytest.mark.parametrize("job, table", [("typed_events", "patient_events"), ("typed_outcomes", "mortality_events")])
+def test_rows_with_invalid_days_are_written(spark, folder, job, table):
+    root = sf_dir("0.01")
+    kept = getattr(fz, job)(spark, root, folder + "/checked").count()
+    rejected = spark.read.parquet(folder + "/checked/quarantine")
+    raw = spark.read.parquet(f"{root}/{table}.parquet")
+    assert rejected.columns == raw.columns
+    assert kept + rejected.count() == raw.count()
