@@ -31,6 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlearn.functions import nan_to_null
 from cohortlearn.operators.medians import exact_medians
 from cohortlearn.session import cut_lineage, job_dir, ship_package
 
@@ -53,6 +54,11 @@ def correlation(x: str, y: str) -> Column:
     return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
 
 
+def missing_as_null(features: list[str]) -> list[Column]:
+    """The feature columns with NaN as NULL, so that one test finds a missing value."""
+    return [nan_to_null(F.col(f)).alias(f) for f in features]
+
+
 def _stats(rows: DataFrame, features: list[str], target: str, with_medians: bool,
            approx: bool = False) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n"), F.avg(target).alias("_mean"),
@@ -228,7 +234,7 @@ def fit_tree(spark: SparkSession, rows: DataFrame, work_dir: str, features: list
     ``local_rows`` rows, the open nodes' subtrees are finished one node per
     group with :func:`grow_subtree`.
     """
-    current = rows.select(F.lit("").alias("path"), *features, target)
+    current = rows.select(F.lit("").alias("path"), *missing_as_null(features), target)
     largest = current.count()
     if not largest:
         raise ValueError("cannot fit a tree on no rows")

@@ -24,7 +24,7 @@ APPROX_RANK_ERROR = 0.01
 
 
 def _rows(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "tree_training_rows").select(*FEATURES, TARGET)
+    return read_table(spark, root, "tree_training_rows").select(*tr.missing_as_null(FEATURES), TARGET)
 
 
 def _long_form(rows: DataFrame) -> DataFrame:
@@ -103,9 +103,10 @@ def best_split(spark: SparkSession, root: str) -> DataFrame:
         "feature", "split", "correlation", "n_left", "n_right")
 
 
-def _fitted(spark: SparkSession, root: str, approx: bool = False) -> DataFrame:
+def _fitted(spark: SparkSession, root: str, approx: bool = False,
+            max_depth: int | None = None) -> DataFrame:
     return tr.fit_tree(spark, _rows(spark, root), job_dir(spark, "tree"), FEATURES, TARGET,
-                       approx=approx)
+                       max_depth=max_depth, approx=approx)
 
 
 def tree_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -113,6 +114,11 @@ def tree_fit(spark: SparkSession, root: str) -> DataFrame:
     return _fitted(spark, root)
 
 
+def tree_fit_depth_limited(spark: SparkSession, root: str, max_depth: int = 5) -> DataFrame:
+    """The same tree grown to ``max_depth`` only: a model of bounded size, whatever the rows."""
+    return _fitted(spark, root, max_depth=max_depth)
+
+
 def tree_fit_approx(spark: SparkSession, root: str) -> DataFrame:
     """The same tree grown with approximate medians as split thresholds."""
     return _fitted(spark, root, approx=True)

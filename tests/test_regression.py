@@ -51,6 +51,26 @@ def test_basic_tree_with_approximate_medians(spark, folder):
                      "R": (None, None, 10.0, 4)}
 
 
+def test_depth_limit(spark, folder):
+    nodes = nodes_of(fit(spark, folder, BASIC, 2, max_depth=1))
+    assert nodes == {"": (0, 4.5, None, 8), "L": (None, None, 2.5, 4), "R": (None, None, 10.0, 4)}
+
+
+def test_nan_is_missing_at_every_node_size(spark, folder):
+    rng = np.random.default_rng(3)
+    x0 = np.arange(60.0)
+    # The best feature misses one value below the root, so that only the other one may split there.
+    data = {"x0": np.where(x0 == 40, np.nan, x0), "x1": x0 + rng.normal(0, 20, 60), "y": x0}
+    spread = nodes_of(fit(spark, f"{folder}/spread", data, 5, local_rows=0))
+    local = nodes_of(fit(spark, f"{folder}/local", data, 5))
+    assert spread.keys() == local.keys()
+    assert spread[""][0] == local[""][0] == 1
+    for path, (feature, split, prediction, n) in spread.items():
+        assert local[path][0] == feature and local[path][3] == n
+        assert local[path][1] == (split and pytest.approx(split))
+        assert local[path][2] == (prediction and pytest.approx(prediction))
+
+
 def test_node_table_and_predictions(spark, folder):
     nodes = fit(spark, folder, BASIC, 2)
     table = sorted((r.position, r.feature, r.value, r.left_offset, r.right_offset)
