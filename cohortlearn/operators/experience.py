@@ -89,6 +89,29 @@ def transitions(log: DataFrame, n_states: int = N_STATES,
                                     "reward", "next_state", "arrived_at")
 
 
+def episode_returns(log: DataFrame, gamma: float = GAMMA) -> DataFrame:
+    """Number, total and discounted sum of each episode's rewards.
+
+    Rewards count where ``seq`` is above 0; lost observations shift no
+    exponent. ``episode_no`` numbers an agent's episodes by start, then id.
+    Episodes are ranked within the day they start and days are counted up, so
+    that an agent with most episodes does not fill one task.
+    """
+    reward = F.when(F.col("seq") > 0, F.col("reward"))
+    episodes = distinct_observations(log).groupBy("episode_id").agg(
+        F.min("agent_id").alias("agent_id"), F.min("observed_at").alias("started_at"),
+        F.count(reward).alias("n_rewards"), F.coalesce(F.sum(reward), F.lit(0.0)).alias("total_reward"),
+        F.coalesce(F.sum(F.pow(F.lit(gamma), F.col("seq") - 1) * reward), F.lit(0.0)).alias("discounted_return")
+    ).withColumn("_day", F.to_date("started_at"))
+    earlier = Window.partitionBy("agent_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = episodes.groupBy("agent_id", "_day").agg(F.count(F.lit(1)).alias("_n")).select(
+        "agent_id", "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("agent_id", "_day").orderBy("started_at", "episode_id"))
+    return episodes.withColumn("_place", within).join(days, ["agent_id", "_day"]).select(
+        "agent_id", "episode_id", (F.col("_before") + F.col("_place")).cast("int").alias("episode_no"),
+        "started_at", "n_rewards", "total_reward", "discounted_return")
+
+
 def order_of(by: list[str]) -> list[str]:
     """Replay order of transitions: per agent, or pooled over all agents."""
     return AGENT_ORDER if by else POOLED_ORDER

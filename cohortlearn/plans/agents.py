@@ -7,12 +7,12 @@ experience as one shared learner in arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlearn.operators import experience as ex
 from cohortlearn.operators import qlearning as ql
-from cohortlearn.session import job_dir, materialise
+from cohortlearn.session import job_dir, materialise, write_checked
 from cohortlearn.sources.tables import read_table
 
 AGENT = ["agent_id"]
@@ -34,9 +34,17 @@ def _shared_transitions(spark: SparkSession, root: str) -> DataFrame:
     return materialise(_transitions(spark, root), "transitions")
 
 
-def experience_validated(spark: SparkSession, root: str) -> DataFrame:
-    """Valid, de-duplicated observations (invalid ones are quarantined with a reason)."""
-    return ex.validate_observations(_log(spark, root)).rows
+def experience_validated(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Valid, de-duplicated observations.
+
+    They are written to ``rows`` and invalid ones, with a reason, to ``quarantine`` below ``out_dir``.
+    """
+    return write_checked(ex.validate_observations(_log(spark, root)), "observations", out_dir)
+
+
+def rl_episode_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Total and discounted reward of every episode, numbered in time order per agent."""
+    return ex.episode_returns(_log(spark, root))
 
 
 def rl_transitions(spark: SparkSession, root: str) -> DataFrame:
@@ -143,6 +151,30 @@ def rl_pooled_policy(spark: SparkSession, root: str) -> DataFrame:
     return ql.greedy_policy(q, None, POOLED)
 
 
+def rl_shared_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Best action values under one model of all agents' experience, and each state's greedy action.
+
+    Counts and rewards are learned in parallel; only the 400 cells of the
+    model reach the task that solves it.
+    """
+    trans = _shared_transitions(spark, root)
+    q = ql.plan_to_fixed_point(ex.reward_model(trans, POOLED),
+                               ex.successors(ex.transition_probs(trans, POOLED), POOLED), None, POOLED)
+    best = Window.partitionBy("state").orderBy(F.desc("q"), "action")
+    return q.select("state", "action", "q", (F.row_number().over(best) == 1).alias("greedy"))
+
+
+def rl_shared_recommend(spark: SparkSession, root: str) -> DataFrame:
+    """Greedy action of the shared plan and its value for each request, whatever agent asks.
+
+    A state out of range gets NULLs.
+    """
+    requests = read_table(spark, root, "policy_requests")
+    policy = rl_shared_plan(spark, root).where("greedy").select("state", "action", F.col("q").alias("value"))
+    # One row per state of the model.
+    return requests.join(F.broadcast(policy), "state", "left").select("request_id", "action", "value")
+
+
 def rl_pooled_recommend(spark: SparkSession, root: str) -> DataFrame:
     requests = read_table(spark, root, "policy_requests")
     return ql.recommend(requests, rl_pooled_policy(spark, root), POOLED)

@@ -14,6 +14,7 @@ from cohortlearn.operators import experience as ex
 from cohortlearn.operators import qlearning as ql
 from cohortlearn.plans import agents as ag
 from cohortlearn.plans import agents_sql as sql
+from cohortlearn.sources.tables import RAW_SCHEMAS
 from conftest import assert_same, duck, sf_dir, write_tables
 
 T0 = dt.datetime(2020, 1, 1)
@@ -169,3 +170,46 @@ def check_hot_group(spark, trans, pdf, n):
         assert got[0] == len(hits)
         assert got[1] == pytest.approx((len(hits) + eps) / (total + 100 * eps))
         assert got[2] == pytest.approx((len(hits) + eps) / (m + 100 * eps))
+
+
+def test_shared_plan_is_a_fixed_point_and_answers_requests(spark):
+    root = sf_dir("0.001")
+    plan = ag.rl_shared_plan(spark, root).toPandas()
+    q = plan.pivot(index="state", columns="action", values="q").to_numpy()
+    assert q.shape == (100, 4)
+    rewards = {(r.state, r.action): r.r_model for r in ag.rl_pooled_reward_model(spark, root).collect()}
+    following = {}
+    for r in ag.rl_pooled_transition_probs(spark, root).collect():
+        option = (-r.p_last_seen, r.next_state)
+        following[r.state, r.action] = min(option, following.get((r.state, r.action), option))
+    for s in range(100):
+        for a in range(4):
+            succ = following.get((s, a), (0, 0))[1]
+            assert q[s, a] == pytest.approx(rewards.get((s, a), 0.0) + 0.9 * q[succ].max(), rel=1e-6, abs=1e-6)
+    greedy = {r.state: r.action for r in plan[plan["greedy"]].itertuples()}
+    assert greedy == {s: int(q[s].argmax()) for s in range(100)}
+    requests = spark.read.parquet(f"{root}/policy_requests.parquet").toPandas().set_index("request_id")
+    answers = ag.rl_shared_recommend(spark, root).collect()
+    assert len(answers) == len(requests)
+    for r in answers:
+        assert r.action == greedy.get(requests.loc[r.request_id, "state"])
+
+
+def test_episode_returns(spark):
+    # Made-up log: one episode with lost observations and a repeated one, one without rewards.
+    at = dt.datetime(2020, 1, 1)
+    log = [(1, 5, seq, at + dt.timedelta(hours=seq), 0, reward, 0, at)
+           for seq, reward in ((0, 99.0), (1, 10.0), (2, -1.0), (2, -1.0), (4, 5.0))]
+    log += [(1, 4, 0, at + dt.timedelta(days=3), 0, None, 0, at), (1, 6, 0, at, 0, None, 0, at)]
+    rows = ex.episode_returns(spark.createDataFrame(log, RAW_SCHEMAS["agent_observations"])).collect()
+    got = {r.episode_id: (r.episode_no, r.n_rewards, r.total_reward, round(r.discounted_return, 9)) for r in rows}
+    assert got == {5: (1, 3, 14.0, 12.745), 6: (2, 0, 0.0, 0.0), 4: (3, 0, 0.0, 0.0)}
+
+
+def test_invalid_observations_are_written(spark, folder):
+    root = sf_dir("0.01")
+    valid = ag.experience_validated(spark, root, f"{folder}/checked").count()
+    rejected = spark.read.parquet(f"{folder}/checked/quarantine")
+    distinct = spark.read.parquet(f"{root}/agent_observations.parquet").select("episode_id", "seq").distinct()
+    assert rejected.where("reason IS NULL").count() == 0
+    assert valid + rejected.count() == distinct.count()
