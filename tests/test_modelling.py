@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlearn.operators import metrics as mx
-from cohortlearn.plans.modelling import Study
+from cohortlearn.operators.classify import MODEL_NAMES
+from cohortlearn.plans.modelling import Study, model_comparison
 from conftest import sf_dir
 
 
@@ -16,7 +17,7 @@ def study(spark):
     return Study(spark, sf_dir("0.01"))
 
 
-@pytest.mark.parametrize("name", ["Logistic Regression", "SVM", "Decision Tree"])
+@pytest.mark.parametrize("name", ["Logistic Regression", "SVM", "Decision Tree", "Gradient Boosting"])
 def test_model_scores_every_line_and_beats_the_majority(study, name):
     scored = study.predict(name)
     n = study.test.count()
@@ -34,3 +35,10 @@ def test_model_scores_every_line_and_beats_the_majority(study, name):
 def test_training_rows_match_the_design_matrix(study):
     assert study.n_train == study.train.count() == study.training_set("Gradient Boosting").count() > 0
     assert study.train.first().features.size == 3190
+
+
+def test_comparison_reports_every_model(spark):
+    report = {r.model: r for r in model_comparison(spark, sf_dir("0.001")).collect()}
+    assert set(report) == set(MODEL_NAMES)
+    for r in report.values():
+        assert all(0.0 <= value <= 1.0 for value in (r.accuracy, r.auc, r.precision, r.recall, r.f1))
