@@ -16,6 +16,7 @@ the words of the texts.
 
 from __future__ import annotations
 
+import itertools
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,7 @@ STATES = 8
 FREQUENT_WORDS = 20_000   # words with a class and a broadcast count of their own
 ENDINGS = 4_096           # classes of all other words, by their last bytes
 ENDING_BYTES = 3
-ITERATIONS = 3
+TOLERANCE = 1e-4          # training ends when a round gains less log10 probability a token
 PART_TOKENS = 512         # training cuts texts into parts of this length; scoring never does
 SCORED_BYTES = 4 << 20    # texts scored side by side
 PRIOR = 0.1               # added to every count
@@ -59,6 +60,13 @@ class Model(NamedTuple):
     emit: np.ndarray    # states x classes
 
 
+class Counts(NamedTuple):
+    start: np.ndarray
+    move: np.ndarray
+    emit: np.ndarray
+    score: float        # log10 probability of the counted texts
+
+
 def _token_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and ending class of every token, end tokens included, and where each text's tokens begin."""
     data, offsets = utf8(column)
@@ -139,46 +147,51 @@ def forward(model: Model, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def expected_counts(model: Model, classes: np.ndarray, first: np.ndarray) -> Model:
+def expected_counts(model: Model, classes: np.ndarray, first: np.ndarray) -> Counts:
     """Expected starts, moves and emissions of the texts under the model (Baum-Welch)."""
     order, active = _steps(first)
-    emit, begin = np.ascontiguousarray(model.emit.T), first[:-1][order]
-    states = len(model.start)
-    alphas, seen = [], []
-    state = np.tile(model.start, (len(order), 1))
+    begin, states = first[:-1][order], len(model.start)
+    # Tokens lie step by step, so that each step of all texts is one slice.
+    at = np.concatenate(([0], np.cumsum(active)))
+    classes = classes[np.concatenate([begin[:n] + t for t, n in enumerate(active)] or [begin])]
+    seen = np.take(np.ascontiguousarray(model.emit.T), classes, axis=0)
+    alphas, scales, one = np.empty_like(seen), np.empty(len(classes)), np.ones(states)
     for t, n in enumerate(active):
-        state = state[:n] @ model.move if t else state[:n]
-        now = emit[classes[begin[:n] + t]]
-        state = state * now
-        state /= state.sum(axis=1)[:, None]
-        alphas.append(state)
-        seen.append(now)
+        now, state = seen[at[t]:at[t + 1]], alphas[at[t]:at[t + 1]]
+        if t:
+            np.matmul(alphas[at[t - 1]:at[t - 1] + n], model.move, out=state)
+        else:
+            state[:] = model.start
+        state *= now
+        scale = np.matmul(state, one, out=scales[at[t]:at[t + 1]])[:, None]
+        state /= scale
+        now /= scale
     moves = np.zeros((states, states))
-    posterior = np.empty((len(classes), states))
-    back = np.ones((0, states))
+    back = np.empty((0, states))
     for t in range(len(active) - 1, -1, -1):
-        n, ahead = active[t], len(back)
+        now, state, ahead = seen[at[t]:at[t + 1]], alphas[at[t]:at[t + 1]], len(back)
+        moves += state[:ahead].T @ back
         # Texts that end here start with an even backward message.
-        message = np.full((n, states), 1.0)
-        if ahead:
-            message[:ahead] = back @ model.move.T
-            moves += alphas[t][:ahead].T @ (back / np.einsum("ij,ij->i", alphas[t][:ahead], message[:ahead])[:, None])
-        share = alphas[t] * message
-        share /= share.sum(axis=1)[:, None]
-        posterior[begin[:n] + t] = share
-        back = message * seen[t]
-        back /= back.sum(axis=1)[:, None]
-    emissions = np.stack([np.bincount(classes, posterior[:, k], model.emit.shape[1]) for k in range(states)])
-    return Model(posterior[first[:-1]].sum(axis=0), moves * model.move, emissions)
+        message = back @ model.move.T
+        now[:ahead] *= message
+        state[:ahead] *= message
+        back = now
+    emissions = np.stack([np.bincount(classes, alphas[:, k], model.emit.shape[1]) for k in range(states)])
+    return Counts(alphas[:len(order)].sum(axis=0), moves * model.move, emissions, np.log10(scales).sum())
 
 
 def train(docs: DataFrame, words: Vocabulary, text: str = "text", states: int = STATES,
-          iterations: int = ITERATIONS, seed: int = 1) -> Model:
-    """Baum-Welch over all texts of ``docs``.
+          iterations: int | None = None, seed: int = 1, tolerance: float = TOLERANCE) -> Model:
+    """Baum-Welch over all texts of ``docs``, until it has converged or for at most ``iterations`` rounds.
+
+    It has converged when a round raises the log10 probability of the texts by
+    less than ``tolerance`` a token. Early rounds can gain little while the
+    states are still alike; as long as the gains grow, training goes on.
 
     States start from the corpus's class shares, tilted at random, and tend to
-    persist. Long texts are learned from in parts. Class sequences are stored once in the shared folder and read in
-    every iteration. Each partition returns sums of the size of the model.
+    persist. Long texts are learned from in parts. Class sequences are stored
+    once in the shared folder and read in every round. Each partition returns
+    sums of the size of the model.
     """
     frequent, width = words.hashes, len(words.class_counts)
 
@@ -196,22 +209,28 @@ def train(docs: DataFrame, words: Vocabulary, text: str = "text", states: int =
     move = np.full((states, states), 0.1 / max(states - 1, 1))
     np.fill_diagonal(move, 0.9)
     model = _normal(Model(np.ones(states), move, emit), share)
-    for _ in range(iterations):
+    score, gain = -np.inf, np.inf
+    for _ in itertools.count() if iterations is None else range(iterations):
         def expect(batches, model=model):
             total = None
             for batch in _sequences(batches):
                 counts = expected_counts(model, *batch)
-                total = counts if total is None else Model(*(a + b for a, b in zip(total, counts)))
+                total = counts if total is None else Counts(*(a + b for a, b in zip(total, counts)))
             if total is not None:
-                sums = np.concatenate([a.ravel() for a in total])
+                sums = np.concatenate([np.ravel(a) for a in total])
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["place", "value"])
 
-        sums = np.zeros(states + states * states + states * width)
+        sums = np.zeros(states + states * states + states * width + 1)
         rows = (stored.mapInArrow(expect, "place long, value double").groupBy("place")
                 .agg(F.sum("value").alias("value")).toPandas())
         sums[rows["place"]] = rows["value"]
-        start, move, emit = np.split(sums, [states, states + states * states])
+        start, move, emit = np.split(sums[:-1], [states, states + states * states])
         model = _normal(Model(start, move.reshape(states, states), emit.reshape(states, width)), share)
+        before, last_gain = score, gain
+        score = sums[-1] / max(emit.sum(), 1)
+        gain = score - before
+        if gain < tolerance and gain <= max(last_gain, 0):
+            break
     return model
 
 

@@ -80,6 +80,15 @@ def test_counts_base_score_and_gain(spark, documents):
     assert score_texts(documents(["a"]).where("false"), counts, words, model).count() == 0
 
 
+def test_training_goes_on_until_it_has_converged(documents):
+    seen, fresh = documents(corpus()[:300]), documents(corpus()[300:])
+    counts = materialise(count_words(seen), "test-counts")
+    words = vocabulary(counts)
+    rows = score_texts(fresh, counts, words, train(seen, words, states=2)).collect()
+    # Telling two tongues apart is worth 0.3 a word, in texts of 40 words.
+    assert len(rows) == 100 and min(r.score - r.base_score for r in rows) > 5
+
+
 def test_training_on_nothing_still_scores(documents):
     docs = documents(["a b"])
     counts = materialise(count_words(docs.where("false")), "test-counts")
