@@ -1,7 +1,8 @@
 """Scan of texts for credentials, with a random forest that removes false alarms.
 
-Any long run of letters, digits and the signs of common encodings that holds a
-digit is a candidate. Most are harmless: checksums, order numbers, file names.
+Any long run of letters, digits and the signs of common encodings is a
+candidate, and so is whatever is assigned to a password, token, key or secret.
+Most are harmless: checksums, order numbers, file names.
 A random forest tells them apart by their length, how often they change
 between kinds of characters, how much of them is ordinary words, the path of
 the document and the words around them. It learns from findings that people
@@ -24,6 +25,9 @@ from pyspark.sql import functions as F
 from cohortlearn.llm.tables import SPACE
 
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}"
+# The end of an assignment to a name such as api_key, with the assigned value as group 1.
+ASSIGNED = (r"(?i)(?:passw(?:or)?d|passphrase|passcode|pwd|token|key|secret)[\w\-.\])\"'`]*+"
+            r" ?[:=]=?+>?+ ?([^ ]+)\z")
 DICTIONARY_WORDS = 500
 TRAINING_FINDINGS = 20_000   # labelled findings that are learned from, about
 TREES, DEPTH = 30, 8
@@ -36,29 +40,53 @@ WORDS = ["path", "attached", "before", "before_that", "after"]
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """``key, word_number, finding`` and surroundings of every candidate in the whole of every text.
 
-    ``word_number`` counts the text's words from 0. NULL texts and paths count
-    as empty; repeated rows give repeated findings.
+    ``word_number`` counts the text's words from 0. An assigned value reaches to
+    the end of its word or, in quotes, to the closing quote, with one space
+    between its words. NULL texts and paths count as empty; repeated rows give
+    repeated findings.
     """
     words = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"),
                         F.split(F.coalesce(F.col(text), F.lit("")), SPACE).alias("words"))
 
+    def near(i: Column) -> Column:
+        return F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1), F.get("words", i))
+
     def may_hold(i: Column) -> Column:
-        word = F.get("words", i)
-        return (F.length(word) >= 16) & word.rlike(CANDIDATE) & word.rlike("[0-9]")
+        word, before = F.get("words", i), F.coalesce(F.get("words", i - 1), F.lit(""))
+        sign = word.contains("=") | word.contains(":") | before.contains("=") | before.contains(":")
+        return ((F.length(word) >= 16) & word.rlike(CANDIDATE)) | (sign & near(i).rlike(ASSIGNED))
 
     places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), may_hold)
     at = F.col("word_number")
     found = words.select("*", F.explode(places).alias("word_number")).select(
-        "_key", "path", "word_number", F.get("words", at).alias("word"), F.get("words", at - 1).alias("before"),
-        F.get("words", at - 2).alias("before_that"), F.get("words", at + 1).alias("after"))
-    found = found.withColumn("finding", F.explode(F.regexp_extract_all("word", F.lit(f"({CANDIDATE})"))))
+        "*", F.get("words", at).alias("word"), F.regexp_extract(near(at), ASSIGNED, 1).alias("value"))
+    quote = F.substring("value", 1, 1)
+    quoted = quote.isin('"', "'", "`")
+
+    def closing(value: Column) -> Column:
+        """Place of the closing quote, or 0; a quote after a backslash does not close."""
+        return F.call_function("locate", quote, F.regexp_replace(value, r"(?s)\\.", "__"), F.lit(2))
+
+    following = F.concat_ws(" ", F.slice("words", at + 2, F.size("words")))
+    found = found.select(
+        "_key", "path", "word_number", "word", "value", F.get("words", at - 1).alias("before"),
+        F.get("words", at - 2).alias("before_that"), F.get("words", at + 1).alias("after"),
+        F.when(quoted & (closing(F.col("value")) == 0), following).alias("following"))
+    whole = F.concat_ws(" ", "value", "following")
+    end = closing(whole)
+    value = (F.when(quoted & (end > 0), F.substring(whole, F.lit(2), end - 2))
+             .when(quoted, F.expr("substring(value, 2)")).otherwise(F.col("value")))
+    runs = F.regexp_extract_all("word", F.lit(f"({CANDIDATE})"))
+    # A value that is itself a run counts once; a run that occurs twice in a word counts twice.
+    findings = F.when(F.array_contains(runs, value), runs).otherwise(F.concat(runs, F.array(value)))
+    found = found.withColumn("finding", F.explode(findings))
 
     def letters(word: Column) -> Column:
         return F.regexp_replace(F.lower(F.coalesce(word, F.lit(""))), r"[^\p{L}=]+", "")
 
-    return found.where(F.col("finding").rlike("[0-9]")).select(
+    return found.where(F.col("finding") != "").select(
         F.col("_key").alias(key), "word_number", "finding", "path",
-        letters(F.expr("substring_index(word, finding, 1)")).alias("attached"),
+        letters(F.expr("substring_index(concat_ws(' ', word, following), finding, 1)")).alias("attached"),
         *(letters(F.col(c)).alias(c) for c in ("before", "before_that", "after")))
 
 
