@@ -34,14 +34,18 @@ LEAST_SHARE = 0.2
 # Elements whose text is never part of an article.
 RAW = "script|style|noscript|template|textarea|svg|iframe|object|canvas|math"
 FURNITURE_TAGS = {"head", "nav", "header", "footer", "aside", "form", "menu", "button", "select", "dialog"}
-# Words in an element's class, id or role that mark furniture.
+# Classes, ids and roles that mark furniture, as whole names.
 FURNITURE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
-    "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer",
+    "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookie-banner", "cookie-notice",
+    "cookies", "disqus", "footer",
     "gdpr", "header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
     "pagination", "popup", "promo", "recommended", "related", "replies", "reply", "search", "share", "sharing",
     "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "tags", "toolbar", "widget"}
 ARTICLE_TAGS = {"article", "main"}
+# What marks furniture. An article inside a form or an element with such a name is
+# the page's text all the same, unless it lies in another article, as comments do.
+BY_NAME, BY_TAG = 1, 2
 # Elements within a line; all others begin a new one.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
@@ -53,8 +57,8 @@ SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.DOTALL | re.IGNORECASE)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_WORD = re.compile(r"[a-z]+")
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_HEADING = re.compile(r"h[1-6]")
 
 
 class Line(NamedTuple):
@@ -63,26 +67,28 @@ class Line(NamedTuple):
     article: bool
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
+def _is_furniture(tag: str, attributes: str) -> int:
+    """0 for no furniture, ``BY_NAME`` or ``BY_TAG``. The id of a heading is an anchor and says nothing."""
     if tag in FURNITURE_TAGS:
-        return True
+        return BY_NAME if tag == "form" else BY_TAG
     if not attributes or tag in ARTICLE_TAGS or tag in ("html", "body"):
-        return False
-    return any(FURNITURE_NAMES.intersection(_WORD.findall("".join(m.groups("")).lower()))
-               for m in _NAMES.finditer(attributes))
+        return 0
+    return BY_NAME * any(FURNITURE_NAMES.intersection("".join(m.groups("")[1:]).lower().split())
+                         for m in _NAMES.finditer(attributes)
+                         if m[1].lower() != "id" or not _HEADING.fullmatch(tag))
 
 
 def lines_of(page: str) -> list[Line]:
     """The page's lines in order, with white space collapsed and character references decoded."""
     lines, parts = [], []
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, furniture, article: each including what holds it
+    open_tags: list[tuple[str, int, bool]] = []  # tag, furniture, article: each including what holds it
 
     def end_line():
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            _, furniture, article = open_tags[-1] if open_tags else ("", False, False)
-            lines.append(Line(text, furniture, article))
+            _, furniture, article = open_tags[-1] if open_tags else ("", 0, False)
+            lines.append(Line(text, furniture > 0, article))
 
     at = 0
     for mark in _MARKUP.finditer(page):
@@ -99,7 +105,7 @@ def lines_of(page: str) -> list[Line]:
         if mark[2]:
             place = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
             if place is not None:
-                if open_tags[place][1] != (place > 0 and open_tags[place - 1][1]):
+                if open_tags[place][1] != (open_tags[place - 1][1] if place else 0):
                     end_line()
                 del open_tags[place:]
             continue
@@ -111,8 +117,10 @@ def lines_of(page: str) -> list[Line]:
                     break
                 if open_tags[i][0] not in INLINE and open_tags[i][0] not in SELF_CLOSING:
                     break
-        _, furniture, article = open_tags[-1] if open_tags else ("", False, False)
-        open_tags.append((tag, furniture or _is_furniture(tag, mark[4]), article or tag in ARTICLE_TAGS))
+        _, furniture, article = open_tags[-1] if open_tags else ("", 0, False)
+        if tag in ARTICLE_TAGS and not article and furniture == BY_NAME:
+            furniture = 0
+        open_tags.append((tag, max(furniture, _is_furniture(tag, mark[4])), article or tag in ARTICLE_TAGS))
     parts.append(page[at:])
     end_line()
     return lines

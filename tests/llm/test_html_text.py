@@ -27,6 +27,13 @@ def test_unmarked_text_is_found_by_its_length():
     assert "Home" not in text and "Imprint" not in text
 
 
+def test_names_that_only_contain_a_furniture_word():
+    page = """<div class="layout with-sidebar"><div class="sidebar"><form><article><h2 id="social-effects">Effects</h2>
+      <h2 id="search">Search</h2><section id="search-methods"><p>Methods</p></section>
+      <div class="comments"><article>First!</article></div></article></form></div></div>"""
+    assert main_text(page) == "Effects Search Methods"
+
+
 def test_odd_pages(spark):
     pages = {1: None, 2: "", 3: "<p", 4: "plain text", 5: "<nav>only menu</nav>", 6: "<article></article>",
              7: "<article>" + "<p>word " * 200_000, 8: "<script>never closed <p>x", 9: "<article><p>a</article> tail",
