@@ -6,7 +6,8 @@ as having no text, and so does everything outside the article where a page
 marks one. The text lengths of a few neighbouring lines are summed in a
 sliding window. Where the sum rises to the threshold (the surge), the main
 text begins; where it has fallen to nothing (the dive), it ends. The lines of
-text between these points are kept.
+text between these points are kept, and so are all others in the element that
+holds the long lines, such as a short end of the text after an advert.
 """
 
 from __future__ import annotations
@@ -24,12 +25,9 @@ from pyspark.sql import functions as F
 from cohortlearn.llm.text import slices
 
 WINDOW = 3
-# Text that a window must hold for a surge: any, within a marked article; a
-# sentence, where only the lengths tell text from furniture.
-SURGE_IN_ARTICLE = 1
+# Text that a window must hold for a surge, and a line to count as long: a
+# sentence. A marked article is kept whole.
 SURGE = 80
-# Without a marked article, stretches shorter than this share of the longest are left out.
-LEAST_SHARE = 0.2
 
 # Elements whose text is never part of an article.
 RAW = "script|style|noscript|template|textarea|svg|iframe|object|canvas|math"
@@ -65,6 +63,7 @@ class Line(NamedTuple):
     text: str
     furniture: bool
     article: bool
+    block: int  # number of the innermost element that is not within a line
 
 
 def _is_furniture(tag: str, attributes: str) -> int:
@@ -78,17 +77,20 @@ def _is_furniture(tag: str, attributes: str) -> int:
                          if m[1].lower() != "id" or not _HEADING.fullmatch(tag))
 
 
-def lines_of(page: str) -> list[Line]:
-    """The page's lines in order, with white space collapsed and character references decoded."""
-    lines, parts = [], []
-    open_tags: list[tuple[str, int, bool]] = []  # tag, furniture, article: each including what holds it
+def lines_of(page: str) -> tuple[list[Line], list[int]]:
+    """The page's lines in order, with white space collapsed and character references decoded.
+
+    Also gives the number of the element around each element; 0 is the page.
+    """
+    lines, parts, around = [], [], [0]
+    open_tags: list[tuple[str, int, bool, int]] = []  # tag, furniture, article, block: each including what holds it
 
     def end_line():
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            _, furniture, article = open_tags[-1] if open_tags else ("", 0, False)
-            lines.append(Line(text, furniture > 0, article))
+            _, furniture, article, block = open_tags[-1] if open_tags else ("", 0, False, 0)
+            lines.append(Line(text, furniture > 0, article, block))
 
     at = 0
     for mark in _MARKUP.finditer(page):
@@ -117,37 +119,46 @@ def lines_of(page: str) -> list[Line]:
                     break
                 if open_tags[i][0] not in INLINE and open_tags[i][0] not in SELF_CLOSING:
                     break
-        _, furniture, article = open_tags[-1] if open_tags else ("", 0, False)
+        _, furniture, article, block = open_tags[-1] if open_tags else ("", 0, False, 0)
         if tag in ARTICLE_TAGS and not article and furniture == BY_NAME:
             furniture = 0
-        open_tags.append((tag, max(furniture, _is_furniture(tag, mark[4])), article or tag in ARTICLE_TAGS))
+        if not inline:
+            around.append(block)
+            block = len(around) - 1
+        open_tags.append((tag, max(furniture, _is_furniture(tag, mark[4])), article or tag in ARTICLE_TAGS, block))
     parts.append(page[at:])
     end_line()
-    return lines
+    return lines, around
+
+
+def _in_main_block(lines: list[Line], length: np.ndarray, around: list[int]) -> np.ndarray:
+    """Whether each line is in the smallest element around the neighbours of all long lines (if none: the page)."""
+    main = None
+    for block in {around[line.block] for line, n in zip(lines, length) if n >= SURGE}:
+        main = block if main is None else main
+        while main != block:  # an element's number is higher than that of the one around it
+            main, block = min(main, block), around[max(main, block)]
+    inside = [not main]
+    for number in range(1, len(around)):
+        inside.append(number == main or inside[around[number]])
+    return np.array([inside[line.block] for line in lines])
 
 
 def main_text(page: str) -> str:
-    """Lines between surge and dive, joined by one space; empty if there are none."""
-    lines = lines_of(page)
+    """The lines of the main text, joined by one space; empty if there are none."""
+    lines, around = lines_of(page)
     marked = any(line.article and not line.furniture for line in lines)
     length = np.array([0 if line.furniture or (marked and not line.article) else len(line.text) for line in lines])
     if not length.any():
         return ""
+    if marked:
+        return " ".join(line.text for line, n in zip(lines, length) if n)
     window = np.convolve(length, np.ones(WINDOW, int))[WINDOW - 1:]  # of each line and the next ones
-    surge = SURGE_IN_ARTICLE if marked else min(SURGE, int(window.max()))
-    stretches, at = [], 0
-    while at < len(lines):
-        if window[at] < surge:
-            at += 1
-            continue
-        end = at
-        while end < len(lines) and window[end] > 0:
-            end += 1
-        stretches.append((int(length[at:end].sum()), at, end))
-        at = end
-    least = 0 if marked else LEAST_SHARE * max(s[0] for s in stretches)
-    return " ".join(lines[i].text for size, at, end in stretches if size >= least
-                    for i in range(at, end) if length[i])
+    keep, inside = _in_main_block(lines, length, around), False
+    for at, size in enumerate(window):
+        inside = size >= SURGE or (inside and size > 0)
+        keep[at] |= inside
+    return " ".join(line.text for line, n, kept in zip(lines, length, keep) if n and kept)
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", page: str = "html") -> DataFrame:

@@ -34,6 +34,15 @@ def test_names_that_only_contain_a_furniture_word():
     assert main_text(page) == "Effects Search Methods"
 
 
+def test_short_parts_of_an_unmarked_text_are_kept():
+    long = "<p>" + "A sentence of the text. " * 40 + "</p>"
+    advert = "<div class=ad><p>Buy</p><p>this</p><p>now</p><p>!</p></div>"
+    page = f"<div>Menu</div><div><p>By A.</p><p>May</p><p>Rome</p><p>x</p>{advert}{long * 3}{advert}<p>The end.</p></div>"
+    text = main_text(page)
+    assert text.startswith("By A. May Rome x A sentence") and text.endswith("of the text. The end.")
+    assert "Menu" not in text and "Buy" not in text
+
+
 def test_odd_pages(spark):
     pages = {1: None, 2: "", 3: "<p", 4: "plain text", 5: "<nav>only menu</nav>", 6: "<article></article>",
              7: "<article>" + "<p>word " * 200_000, 8: "<script>never closed <p>x", 9: "<article><p>a</article> tail",
