@@ -43,6 +43,11 @@ def test_short_parts_of_an_unmarked_text_are_kept():
     assert "Menu" not in text and "Buy" not in text
 
 
+def test_text_after_a_self_closing_drawing():
+    page = '<article><p>One <svg class="icon"/>two</p><math/><p>three <svg><path d="M0"/>x</svg>four</p></article>'
+    assert main_text(page) == "One two three four"
+
+
 def test_odd_pages(spark):
     pages = {1: None, 2: "", 3: "<p", 4: "plain text", 5: "<nav>only menu</nav>", 6: "<article></article>",
              7: "<article>" + "<p>word " * 200_000, 8: "<script>never closed <p>x", 9: "<article><p>a</article> tail",
