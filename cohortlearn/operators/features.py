@@ -200,8 +200,9 @@ def outcome_cohort(events: DataFrame, outcomes_by_patient: DataFrame) -> DataFra
 
 
 def censored_cohort(events: DataFrame, outcomes_by_patient: DataFrame) -> DataFrame:
-    """Events of patients without an outcome."""
-    return join_counted(events, censored_ids(events, outcomes_by_patient), "patient_id")
+    """Events of patients without an outcome, and events without a patient."""
+    known = join_counted(events, censored_ids(events, outcomes_by_patient), "patient_id")
+    return known.unionByName(events.where(F.col("patient_id").isNull()))
 
 
 def feature_rows(scaled: DataFrame, labels: DataFrame) -> DataFrame:

@@ -92,7 +92,9 @@ SELECT event_id,
 FROM patient_events GROUP BY event_id
 """
 OUTCOME_COHORT_EVENTS_SQL = _CHAIN + "SELECT * FROM ev WHERE patient_id IN (SELECT patient_id FROM dead)"
-CENSORED_COHORT_EVENTS_SQL = _CHAIN + "SELECT * FROM ev WHERE patient_id NOT IN (SELECT patient_id FROM dead)"
+CENSORED_COHORT_EVENTS_SQL = _CHAIN + """
+SELECT * FROM ev WHERE patient_id IS NULL OR patient_id NOT IN (SELECT patient_id FROM dead)
+"""
 CENSORED_PATIENT_IDS_SQL = _CHAIN + """
 SELECT DISTINCT patient_id FROM patient_events WHERE patient_id NOT IN (SELECT patient_id FROM dead)
 """

@@ -67,6 +67,18 @@ def test_encoded_and_scaled_features(spark, cohort_root):
     assert scaled[(1, 3)] == pytest.approx(1 / 3)
 
 
+def test_event_without_a_patient_is_in_one_cohort(spark, folder):
+    tables = cohort_tables()
+    tables["patient_events"].append((None, "LAB1", None, "2014-03-02", 1.0, T0))
+    root = write_tables(spark, folder, tables)
+    censored = fz.censored_cohort_events(spark, root)
+    assert censored.where("patient_id is null").count() == 1
+    both = censored.unionByName(fz.outcome_cohort_events(spark, root))
+    assert sorted(map(str, both.collect())) == sorted(map(str, fz.typed_events(spark, root).collect()))
+    expected = duck(root, sql.CENSORED_COHORT_EVENTS_SQL)["patient_id"]
+    assert (len(expected), expected.isna().sum()) == (censored.count(), 1)
+
+
 def test_labels(spark, cohort_root):
     got = {r.patient_id: r.label for r in fz.patient_labels(spark, cohort_root).collect()}
     assert got == {1: 1, 2: 0, 3: 1, 5: 0}
