@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlearn.llm import exact_dedup, html_text, language_model, mixing, packing, quality, simhash
+from cohortlearn.llm import (exact_dedup, fill_in_middle, html_text, language_model, mixing, packing, quality,
+                             simhash)
 from cohortlearn.session import materialise, ship_package
 from cohortlearn.sources.tables import table_path
 
@@ -81,3 +82,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = language_model.score_texts(docs, counts, words, model)
     return scores.select("doc_id", (split_number("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
                          F.lit(words.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and restored from that as a proof."""
+    made = fill_in_middle.fill_in_middle(read(spark, folder, "documents"))
+    output, form = F.col("output"), F.col("form")
+    prefix, middle, _ = fill_in_middle.parts(output, form)
+    return made.select("doc_id", "n", "form", F.length(prefix).cast("long").alias("prefix_chars"),
+                       F.length(middle).cast("long").alias("middle_chars"), F.sha2(output, 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restore(output, form), 256).alias("restored_sha256"))
