@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlearn.llm import (exact_dedup, fill_in_middle, html_text, language_model, mixing, packing, quality,
-                             simhash)
+                             simhash, toxicity)
 from cohortlearn.session import materialise, ship_package
 from cohortlearn.sources.tables import table_path
 
@@ -92,3 +92,12 @@ def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
     return made.select("doc_id", "n", "form", F.length(prefix).cast("long").alias("prefix_chars"),
                        F.length(middle).cast("long").alias("middle_chars"), F.sha2(output, 256).alias("output_sha256"),
                        F.sha2(fill_in_middle.restore(output, form), 256).alias("restored_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = read(spark, folder, "documents")
+    held_out = split_number("doc_id", 5) == 0
+    model = toxicity.toxicity_model(docs, read(spark, folder, "labels").where(~held_out))
+    return toxicity.toxicity_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
