@@ -139,10 +139,7 @@ def event_counts(observed: DataFrame) -> DataFrame:
 
 
 def _dictionary(feature_map: DataFrame, rows: int | None) -> DataFrame:
-    pairs = feature_map.select(F.col("event_id"), F.col("idx").alias("feature_id"))
-    if rows is not None and rows <= DICTIONARY_BROADCAST_ROWS:
-        return F.broadcast(pairs)
-    return pairs
+    return _small_table(feature_map.select(F.col("event_id"), F.col("idx").alias("feature_id")), rows)
 
 
 def encoded_features(observed: DataFrame, feature_map: DataFrame,
@@ -168,14 +165,18 @@ def feature_maxima(encoded: DataFrame) -> DataFrame:
     return encoded.groupBy("feature_id").agg(F.max("value").alias("max_value"))
 
 
-def scale_features(encoded: DataFrame, maxima: DataFrame) -> DataFrame:
+def _small_table(table: DataFrame, rows: int | None) -> DataFrame:
+    """``table``, broadcast when its known number of rows is small."""
+    return F.broadcast(table) if rows is not None and rows <= DICTIONARY_BROADCAST_ROWS else table
+
+
+def scale_features(encoded: DataFrame, maxima: DataFrame, dictionary_rows: int | None = None) -> DataFrame:
     """Divide each value by its feature's maximum (not min-max scaling).
 
     A zero maximum gives NULL. ``maxima`` holds at most one row per feature of
-    the dictionary, so it is broadcast. Maxima fitted on training patients can
-    be applied to new patients; their values may then exceed 1.
+    the dictionary, whose checked size decides on a broadcast.
     """
-    return (encoded.join(F.broadcast(maxima), "feature_id", "inner")
+    return (encoded.join(_small_table(maxima, dictionary_rows), "feature_id", "inner")
             .select("patient_id", "feature_id",
                     F.try_divide(F.col("value"), F.col("max_value")).alias("feature_value")))
 

@@ -24,12 +24,14 @@ class Cohort:
     def __init__(self, spark: SparkSession, root: str,
                  observation_days: int = fx.OBSERVATION_DAYS,
                  horizon_days: int = fx.HORIZON_DAYS,
-                 width: int = fx.FEATURE_WIDTH):
+                 width: int = fx.FEATURE_WIDTH, known_maxima: DataFrame | None = None):
+        """``known_maxima`` scales features by the maxima of other patients, those a model was trained on."""
         self.spark = spark
         self.root = root
         self.observation_days = observation_days
         self.horizon_days = horizon_days
         self.width = width
+        self.known_maxima = known_maxima
 
     @classmethod
     def from_frames(cls, spark: SparkSession, raw_events: DataFrame, raw_outcomes: DataFrame,
@@ -90,6 +92,12 @@ class Cohort:
     def encoded(self) -> DataFrame:
         return fx.encoded_features(self.observed, self.feature_map, self.dictionary_rows)
 
+    @cached_property
+    def encoded_once(self) -> DataFrame:
+        """The encoded features, stored for the steps that read them again."""
+        self.encoded = materialise(self.encoded, "encoded-features")
+        return self.encoded
+
     @cached_property
     def maxima(self) -> DataFrame:
         return fx.feature_maxima(self.encoded)
@@ -101,9 +109,13 @@ class Cohort:
         The encoded features are written once to the shared folder first:
         the maxima and the division both read them, and without the cut the
         event scan, window filter and aggregate would run once for each.
+        Scaled by known maxima, values may exceed 1, and features without a
+        maximum other than 0 are left out.
         """
-        shared = materialise(self.encoded, "encoded-features")
-        return fx.scale_features(shared, fx.feature_maxima(shared))
+        if self.known_maxima is not None:
+            usable = self.known_maxima.where("max_value <> 0")
+            return fx.scale_features(self.encoded, usable, self.dictionary_rows)
+        return fx.scale_features(self.encoded_once, self.maxima, self.dictionary_rows)
 
     @cached_property
     def labels(self) -> DataFrame:

@@ -1,8 +1,8 @@
-"""CSV inputs of the featurisation job: events, deaths and the code dictionary.
+"""CSV files of the featurisation job: events, deaths and the code dictionary.
 
-The files have a header row. Dates stay text and values are read as text so
-that the NA tokens a CSV export writes become NULL explicitly, instead of the
-CSV reader turning any malformed number into NULL without notice.
+Files have a header row. Their fields are read as text and typed by the rules
+of :mod:`cohortlearn.sources.csv_records`, which hold for exports kept as
+tables too.
 """
 
 from __future__ import annotations
@@ -10,54 +10,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Text that a CSV export writes for a missing value.
-MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None"]
+from cohortlearn.sources import csv_records
 
 
-def _read(spark: SparkSession, path: str, **columns: str) -> DataFrame:
-    """The named columns of a CSV file with a header row, whatever their order.
+def _fields(spark: SparkSession, path: str, *columns: str) -> DataFrame:
+    """The named columns of a CSV file as text, whatever their order, and whether each record is ``complete``.
 
     Quotation marks inside quoted fields are doubled, and quoted fields may
-    span lines. Text that does not fit a column's type becomes NULL.
+    span lines.
     """
-    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
-    absent = [c for c in columns if c not in raw.columns]
+    reader = spark.read.options(header=True, escape='"', multiLine=True, maxCharsPerColumn=-1)
+    names = reader.csv(path).columns
+    absent = [c for c in columns if c not in names]
     if absent:
         raise ValueError(f"{path} has no column {', '.join(absent)}")
-    return raw.select(*(F.col(c).try_cast(kind).alias(c) for c, kind in columns.items()))
-
-
-def _value(text: F.Column) -> F.Column:
-    trimmed = F.trim(text)
-    return F.when(trimmed.isin(MISSING_TOKENS) | trimmed.isNull(), F.lit(None)) \
-        .otherwise(trimmed.try_cast("double"))
+    layout = ", ".join([*(f"c{i} string" for i in range(len(names))), "misfit string"])
+    rows = reader.schema(layout).option("columnNameOfCorruptRecord", "misfit").csv(path)
+    return rows.select(F.col("misfit").isNull().alias("complete"),
+                       *(F.col(f"c{names.index(c)}").alias(c) for c in columns))
 
 
 def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
-    """``events.csv`` as the raw event table (text day, numeric value).
-
-    A value that is neither a number nor a missing-value token is kept as
-    NaN, so that it is counted as missing rather than dropped silently.
-    """
-    raw = _read(spark, path, patient_id="bigint", event_id="string", event_description="string",
-                timestamp="string", value="string")
-    number = _value(F.col("value"))
-    return raw.select(
-        "patient_id", "event_id", "event_description",
-        F.col("timestamp").alias("event_date"),
-        F.when(number.isNull() & ~F.trim("value").isin(MISSING_TOKENS)
-               & F.col("value").isNotNull(), F.lit(float("nan")))
-         .otherwise(number).alias("value"),
-        F.lit(None).cast("timestamp_ntz").alias("recorded_at"),
-    )
+    """``events.csv`` as the raw event table (text day, numeric value)."""
+    return csv_records.type_events(_fields(spark, path, *csv_records.EVENT_FIELDS))
 
 
 def read_deaths_csv(spark: SparkSession, path: str) -> DataFrame:
     """``mortality_events.csv`` as the raw death table (text day)."""
-    raw = _read(spark, path, patient_id="bigint", timestamp="string", label="int")
-    return raw.select("patient_id", F.col("timestamp").alias("death_date"), "label")
+    return csv_records.type_deaths(_fields(spark, path, *csv_records.DEATH_FIELDS))
 
 
 def read_feature_map_csv(spark: SparkSession, path: str) -> DataFrame:
     """``event_feature_map.csv`` as the raw dictionary table."""
-    return _read(spark, path, idx="int", event_id="string")
+    return csv_records.type_feature_map(_fields(spark, path, *csv_records.DICTIONARY_FIELDS))

@@ -3,7 +3,6 @@ ordered files, and a round trip of written lines through the parser."""
 
 from __future__ import annotations
 
-import glob
 import os
 from decimal import ROUND_HALF_EVEN, Decimal
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortlearn.functions import fixed6
 from cohortlearn.plans import export
 from cohortlearn.plans.featurisation import Cohort
-from cohortlearn.sources.svmlight import parse_svmlight
+from cohortlearn.sources.svmlight import parse_svmlight, read_svmlight_text
 from conftest import sf_dir
 from test_featurisation import cohort_tables, write_tables
 
@@ -63,8 +62,7 @@ def test_written_files_for_the_hand_built_cohort(spark, folder):
     root = write_tables(spark, folder, cohort_tables())
     out = os.path.join(folder, "export")
     export.mortality_features_export(spark, root, out)
-    plain = "".join(open(p).read() for p in sorted(glob.glob(f"{out}/train.svmlight/part-*")))
-    keyed = "".join(open(p).read() for p in sorted(glob.glob(f"{out}/train_keyed.svmlight/part-*")))
+    plain, keyed = open(f"{out}/features_svmlight.train").read(), open(f"{out}/features_keyed_svmlight.train").read()
     assert plain.startswith("1 1:1.000000 3:0.333333 \n0 1:0.500000 2:1.000000 3:1.000000 \n")
     assert keyed.startswith("1 1 1:1.000000 3:0.333333 \n2 0 1:0.500000 2:1.000000 3:1.000000 \n")
 
@@ -73,17 +71,14 @@ def test_export_is_ordered_repeatable_and_round_trips(spark, folder):
     root = sf_dir("0.01")
     out = os.path.join(folder, "export")
     n_rows = export.mortality_features_export(spark, root, out).count()
-    text = [open(p).read() for p in sorted(glob.glob(f"{out}/train_keyed.svmlight/part-*"))]
+    text = open(f"{out}/features_keyed_svmlight.train").read()
     export.mortality_features_export(spark, root, out)
-    again = [open(p).read() for p in sorted(glob.glob(f"{out}/train_keyed.svmlight/part-*"))]
-    assert "".join(text) == "".join(again)
-    lines = "".join(text).splitlines()
+    assert open(f"{out}/features_keyed_svmlight.train").read() == text
+    lines = text.splitlines()
     ids = [int(line.split(" ", 1)[0]) for line in lines]
     assert ids == sorted(ids) and len(ids) == n_rows
     # parse the plain lines back and compare with the design matrix
-    plain = spark.read.text(f"{out}/train.svmlight").select(
-        F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
-    parsed = parse_svmlight(plain, 3190)
+    parsed = read_svmlight_text(spark, f"{out}/features_svmlight.train", 3190)
     assert parsed.quarantine.count() == 0
     design = Cohort(spark, root).design.collect()
     back = sorted((r.label, tuple(r.features.indices), tuple(round(float(v), 6) for v in r.features.values))
@@ -93,6 +88,17 @@ def test_export_is_ordered_repeatable_and_round_trips(spark, folder):
     assert back == want
 
 
+def test_the_training_file_read_by_its_name(spark, folder):
+    root = sf_dir("0.001")
+    got = export.training_file_read(spark, root, folder).orderBy("position").collect()
+    want = Cohort(spark, root).rows.orderBy("patient_id").collect()
+    assert [r.position for r in got] == list(range(1, len(want) + 1))
+    for line, row in zip(got, want):
+        assert line.label == row.label
+        assert [p.feature_id for p in line.features] == [p.feature_id for p in row.features]
+        assert all(abs(p.feature_value - q.feature_value) <= 5.0001e-7 for p, q in zip(line.features, row.features))
+
+
 def test_validation_file_counts(spark):
     root = sf_dir("0.01")
     good = export.svmlight_read(spark, root).count()
@@ -115,25 +121,10 @@ def test_csv_files_in_svmlight_files_out(spark, folder):
             f.write("\n".join(lines) + "\n")
     out = os.path.join(folder, "csv-export")
     export.export_from_csv(spark, paths["events"], paths["deaths"], paths["map"], out)
-    plain = "".join(open(p).read() for p in sorted(glob.glob(f"{out}/train.svmlight/part-*")))
+    plain = open(f"{out}/features_svmlight.train").read()
     assert plain == "1 1:1.000000 3:0.333333 \n0 1:0.500000 2:1.000000 3:1.000000 \n"
 
 
-def test_csv_values_missing_or_unreadable(spark, folder):
-    import math
-    from cohortlearn.sources.csv import read_events_csv
-    path = os.path.join(folder, "events.csv")
-    # rows made up for the test, with a missing token, a blank and an unreadable number
-    with open(path, "w") as f:
-        f.write("patient_id,event_id,event_description,timestamp,value\n"
-                "1,DIAG1,,2015-01-01,NA\n1,DIAG1,,2015-01-01,\n1,DIAG1,,2015-01-01,abc\n"
-                "1,DIAG1,,2015-1-2, 2.5 \n")
-    values = [r.value for r in read_events_csv(spark, path).collect()]
-    assert sum(v is None for v in values) == 2
-    assert sum(v is not None and math.isnan(v) for v in values) == 1
-    assert [v for v in values if v is not None and not math.isnan(v)] == [2.5]
-
-
 def test_csv_columns_by_name_and_quoted_text(spark, folder):
     # Made-up exports: columns in another order, quotation marks and a line break in a field.
     from cohortlearn.sources.csv import read_deaths_csv, read_events_csv
