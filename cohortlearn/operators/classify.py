@@ -17,20 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEED = 1
+# Linear fits end when they have converged; this many iterations mean that they do not.
+MAX_ITERATIONS = 2_000
 MODEL_NAMES = ("Logistic Regression", "SVM", "Decision Tree", "Gradient Boosting")
 
 
 def logistic_regression(n_train: int, c: float = 1.0) -> LogisticRegression:
     """L2 logistic regression with intercept, features not standardised."""
     return LogisticRegression(regParam=1.0 / (c * n_train), elasticNetParam=0.0,
-                              standardization=False, fitIntercept=True, maxIter=100,
+                              standardization=False, fitIntercept=True, maxIter=MAX_ITERATIONS,
                               tol=1e-6, threshold=0.5)
 
 
 def linear_svc(n_train: int, c: float = 1.0) -> LinearSVC:
     """Linear SVC (hinge loss) with intercept, L2 penalty, features not standardised."""
     return LinearSVC(regParam=1.0 / (c * n_train), standardization=False,
-                     fitIntercept=True, maxIter=100, tol=1e-6)
+                     fitIntercept=True, maxIter=MAX_ITERATIONS, tol=1e-6)
 
 
 def decision_tree(max_depth: int = 5, max_bins: int = 32) -> DecisionTreeClassifier:
@@ -59,12 +61,21 @@ def estimator(name: str, n_train: int):
     raise ValueError(f"unknown model {name!r}")
 
 
-def fit_predict(name: str, train: DataFrame, test: DataFrame, n_train: int,
-                key: str = "line_no") -> DataFrame:
-    """Fit model ``name`` on ``train`` (label, features) and predict ``test``.
+class NotConverged(RuntimeError):
+    """A linear model was still improving after its last iteration."""
 
-    Returns ``key``, the test ``label`` and a hard ``prediction`` of 0.0 or 1.0.
-    """
-    model = estimator(name, n_train).fit(train)
-    return model.transform(test).select(key, "label",
-                                        F.col("prediction").cast("double").alias("prediction"))
+
+def fit(name: str, train: DataFrame, n_train: int):
+    """Model ``name`` fitted on ``train`` (label, features); a linear fit that has not converged is refused."""
+    wanted = estimator(name, n_train)
+    model = wanted.fit(train)
+    if name in ("Logistic Regression", "SVM"):
+        summary = model.summary if name == "Logistic Regression" else model.summary()
+        if summary.totalIterations >= wanted.getMaxIter():
+            raise NotConverged(f"{name} has not converged after {summary.totalIterations} iterations")
+    return model
+
+
+def predict(model, rows: DataFrame, key: str) -> DataFrame:
+    """``key``, ``label`` and a hard ``prediction`` of 0.0 or 1.0 for every row."""
+    return model.transform(rows).select(key, "label", F.col("prediction").cast("double").alias("prediction"))

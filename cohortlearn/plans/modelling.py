@@ -1,54 +1,63 @@
 """Mortality modelling jobs: train on the featurised patients, score the
-validation file.
+validation file or the patients left out of training.
 
-The training set is the design matrix of the featurisation chain; the test
-set is the good lines of the SVMLight validation file. The training matrix is
-persisted once and shared by the fits, since every MLlib optimiser passes
-over it many times.
+The design matrix is stored once per job. A fit holds the rows it trains on in
+memory, since every MLlib optimiser passes over them many times, and releases
+them when it is done.
 """
 
 from __future__ import annotations
 
+import functools
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlearn.operators import classify
 from cohortlearn.operators import metrics as mx
 from cohortlearn.plans.featurisation import Cohort
+from cohortlearn.session import materialise
 from cohortlearn.sources.svmlight import parse_svmlight
 from cohortlearn.sources.tables import read_table
 
-
-# Training rows per partition of the persisted design matrix: enough rows per
-# task that each optimiser pass is not dominated by task start-up, and few
-# enough partitions that merging per-partition tree histograms stays cheap.
-ROWS_PER_PARTITION = 200_000
-# For tree models a small training set is still spread over the cores, down
-# to this many rows per task, since their histograms cost time per row and
-# feature; linear models, which pass over the data once per iteration, keep
-# the compact layout.
-MIN_ROWS_PER_TASK = 1_000
+# Training rows per partition. A linear model passes over all rows once per
+# iteration, so its partitions are large enough that task start-up does not
+# dominate. Tree histograms cost time per row and feature, and are spread more.
+LINEAR_ROWS = 20_000
+TREE_ROWS = 1_000
 TREE_MODELS = ("Decision Tree", "Gradient Boosting")
+# Merging tree histograms, one per partition, stays cheap up to this many partitions a core.
+PARTITIONS_PER_CORE = 4
+
+FOLDS = 5
+# Fits of small data mostly wait for the scheduler, so several run at once.
+FITS_AT_ONCE = 5
 
 
-def training_partitions(n_rows: int, cores: int, spread: bool) -> int:
-    """Partitions for ``n_rows`` training rows on ``cores`` task slots."""
-    parts = math.ceil(n_rows / ROWS_PER_PARTITION)
-    if spread:
-        parts = max(parts, min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
-    return max(1, parts)
+@contextmanager
+def laid_out(design: DataFrame, trees: bool = False) -> Iterator[tuple[DataFrame, int]]:
+    """Training rows held in memory in evenly filled partitions, and their number."""
+    n = design.count()
+    parts = math.ceil(n / LINEAR_ROWS)
+    if trees:
+        most = PARTITIONS_PER_CORE * design.sparkSession.sparkContext.defaultParallelism
+        parts = max(parts, min(math.ceil(n / TREE_ROWS), most))
+    held = design.repartition(max(1, parts)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield held, n
+    finally:
+        held.unpersist()
 
 
-def _laid_out(design: DataFrame, parts: int) -> DataFrame:
-    have = design.rdd.getNumPartitions()
-    if parts < have:
-        return design.coalesce(parts)
-    if parts > have:
-        return design.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    return design
+def fit(name: str, design: DataFrame):
+    """Model ``name`` trained on the ``label`` and ``features`` of ``design``."""
+    with laid_out(design.select("label", "features"), trees=name in TREE_MODELS) as (train, n):
+        return classify.fit(name, train, n)
 
 
 class Study:
@@ -56,27 +65,11 @@ class Study:
 
     def __init__(self, spark: SparkSession, root: str):
         cohort = Cohort(spark, root)
-        self.width = cohort.width
-        design = cohort.design.select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-        self.n_train = design.count()
-        cores = spark.sparkContext.defaultParallelism
-        self.train = _laid_out(design, training_partitions(self.n_train, cores, spread=False))
-        self._design, self._cores, self._spread = design, cores, None
-        parsed = parse_svmlight(read_table(spark, root, "validation_lines"), self.width)
-        self.test = parsed.rows.persist(StorageLevel.MEMORY_AND_DISK)
-        self.quarantine = parsed.quarantine
-
-    def training_set(self, name: str) -> DataFrame:
-        """The training rows laid out for model ``name``."""
-        if name not in TREE_MODELS:
-            return self.train
-        if self._spread is None:
-            parts = training_partitions(self.n_train, self._cores, spread=True)
-            self._spread = _laid_out(self._design, parts)
-        return self._spread
+        self.train = materialise(cohort.design.select("label", "features"), "design-matrix")
+        self.test = parse_svmlight(read_table(spark, root, "validation_lines"), cohort.width).rows
 
     def predict(self, name: str) -> DataFrame:
-        return classify.fit_predict(name, self.training_set(name), self.test, self.n_train)
+        return classify.predict(fit(name, self.train), self.test, "line_no")
 
 
 def _predictions(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -99,12 +92,44 @@ def predict_gbt(spark: SparkSession, root: str) -> DataFrame:
     return _predictions(spark, root, "Gradient Boosting")
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """All four models trained on the same rows and scored on the same lines."""
     study = Study(spark, root)
-    scored = None
-    for name in classify.MODEL_NAMES:
-        one = study.predict(name).select(F.lit(name).alias("model"), "label", "prediction")
-        scored = one if scored is None else scored.unionByName(one)
+    scored = _union([study.predict(name).select(F.lit(name).alias("model"), "label", "prediction")
+                     for name in classify.MODEL_NAMES])
     counts = mx.confusion_counts(scored, ["model"])
     return counts.select("model", *mx.metric_columns())
+
+
+def model_cross_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Metrics of the four models on each of five folds of patients, trained on the other folds.
+
+    A patient's fold is the id modulo ``FOLDS``. All fits read one stored
+    matrix. When the other folds hold one label only, that label is predicted.
+    """
+    design = Cohort(spark, root).design
+    fold = F.pmod("patient_id", F.lit(FOLDS)).cast("int")
+    matrix = materialise(design.select("patient_id", fold.alias("fold"), "label", "features"), "folds")
+    labels = {r["fold"]: r["labels"] for r in
+              matrix.groupBy("fold").agg(F.collect_set("label").alias("labels")).collect()}
+
+    def predicted(task: tuple[str, int]) -> DataFrame:
+        name, held_out = task
+        test = matrix.where(F.col("fold") == held_out)
+        known = {label for other, found in labels.items() if other != held_out for label in found}
+        if len(known) == 2:
+            scored = classify.predict(fit(name, matrix.where(F.col("fold") != held_out)), test, "fold")
+        else:
+            only = F.lit(known.pop()) if known else F.lit(None)
+            scored = test.select("fold", "label", only.cast("double").alias("prediction"))
+        return scored.select(F.lit(name).alias("model"), "fold", "label", "prediction")
+
+    tasks = [(name, held_out) for name in classify.MODEL_NAMES for held_out in sorted(labels)]
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        parts = pool.map(inheritable_thread_target(spark)(predicted), tasks)
+    counts = mx.confusion_counts(_union(parts), ["model", "fold"])
+    return counts.select("model", "fold", "n", (F.col("tp") + F.col("fn")).alias("n_positive"), *mx.metric_columns())

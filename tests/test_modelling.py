@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlearn.operators import metrics as mx
+from cohortlearn.operators import classify
 from cohortlearn.operators.classify import MODEL_NAMES
-from cohortlearn.plans.modelling import Study, model_comparison
-from conftest import sf_dir
+from cohortlearn.plans.featurisation import Cohort
+from cohortlearn.plans.modelling import Study, fit, laid_out, model_comparison, model_cross_validation
+from conftest import sf_dir, write_tables
+from test_featurisation import cohort_tables
 
 
 @pytest.fixture(scope="module")
@@ -32,9 +35,41 @@ def test_model_scores_every_line_and_beats_the_majority(study, name):
         assert m.f1 == pytest.approx(2 * m.precision * m.recall / (m.precision + m.recall))
 
 
-def test_training_rows_match_the_design_matrix(study):
-    assert study.n_train == study.train.count() == study.training_set("Gradient Boosting").count() > 0
+def test_training_rows_are_spread_and_released(spark, study):
     assert study.train.first().features.size == 3190
+    for trees in (False, True):
+        with laid_out(study.train, trees) as (held, n):
+            assert n == held.count() == study.train.count() > 0 and held.is_cached
+        assert not held.is_cached
+
+
+def test_a_linear_fit_that_has_not_converged_is_refused(study, monkeypatch):
+    monkeypatch.setattr(classify, "MAX_ITERATIONS", 3)
+    with pytest.raises(classify.NotConverged):
+        study.predict("Logistic Regression")
+
+
+def test_cross_validation_equals_separate_fits(spark, monkeypatch):
+    monkeypatch.setattr(classify, "MODEL_NAMES", ("Logistic Regression", "Decision Tree"))
+    report = {(r.model, r.fold): r for r in model_cross_validation(spark, sf_dir("0.001")).collect()}
+    assert set(report) == {(m, f) for m in classify.MODEL_NAMES for f in range(5)}
+    design = Cohort(spark, sf_dir("0.001")).design.cache()
+    for model in classify.MODEL_NAMES:
+        assert sum(report[model, f].n for f in range(5)) == design.count()
+    for model, held_out in (("Logistic Regression", 1), ("Decision Tree", 4)):
+        test = design.where(F.col("patient_id") % 5 == held_out)
+        scored = classify.predict(fit(model, design.where(F.col("patient_id") % 5 != held_out)), test, "patient_id")
+        row, want = report[model, held_out], mx.classification_metrics(scored).first()
+        assert (row.n, row.n_positive) == (test.count(), test.where("label = 1").count())
+        assert [row.accuracy, row.precision, row.recall, row.f1] == pytest.approx(
+            [want.accuracy, want.precision, want.recall, want.f1])
+
+
+def test_folds_of_one_label_predict_that_label(spark, folder, monkeypatch):
+    tables = cohort_tables()  # made-up patients of whom nobody has died
+    monkeypatch.setattr(classify, "MODEL_NAMES", ("SVM",))
+    report = model_cross_validation(spark, write_tables(spark, folder, {**tables, "mortality_events": []})).collect()
+    assert report and all(r.accuracy == 1 and r.n_positive == 0 and r.auc is None for r in report)
 
 
 def test_comparison_reports_every_model(spark):
