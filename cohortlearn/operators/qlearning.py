@@ -33,6 +33,22 @@ _Q_SCHEMA = "agent_id long, state int, action int, q double"
 _STEP_SCHEMA = "agent_id long, episode_id long, seq int, q_after double, next_action int"
 
 
+def learn(table: np.ndarray, states, actions, rewards, next_states, alpha: float,
+          gamma: float) -> tuple[np.ndarray, np.ndarray]:
+    """Apply one learner's transitions to its ``table``, in order.
+
+    Returns the updated cell's value after each step, and the greedy action
+    (lowest on ties) in the state it led to.
+    """
+    keep = 1.0 - alpha
+    q_after, next_action = np.empty(len(states)), np.empty(len(states), dtype="int32")
+    for i, (s, a, r, s2) in enumerate(zip(states, actions, rewards, next_states)):
+        table[s, a] = keep * table[s, a] + alpha * (r + gamma * table[s2].max())
+        q_after[i] = table[s, a]
+        next_action[i] = table[s2].argmax()
+    return q_after, next_action
+
+
 def _fold(batches: Iterator[pd.DataFrame], alpha: float, gamma: float, n_states: int,
           n_actions: int, steps: bool, start: np.ndarray | None = None,
           start_touched: set | None = None) -> Iterator[pd.DataFrame]:
@@ -45,7 +61,6 @@ def _fold(batches: Iterator[pd.DataFrame], alpha: float, gamma: float, n_states:
     already updated) every learner starts from.
     """
     current, table, touched = None, None, None
-    keep = 1.0 - alpha
 
     def final(agent):
         cells = sorted(touched)
@@ -61,26 +76,23 @@ def _fold(batches: Iterator[pd.DataFrame], alpha: float, gamma: float, n_states:
         actions = pdf["action"].to_numpy()
         rewards = pdf["reward"].to_numpy()
         nexts = pdf["next_state"].to_numpy()
-        q_after = np.empty(len(pdf))
-        next_action = np.empty(len(pdf), dtype="int32")
+        q_after, next_action = np.empty(len(pdf)), np.empty(len(pdf), dtype="int32")
         done = []
-        for i in range(len(pdf)):
-            agent = agents[i]
-            if agent != current:
+        starts = np.flatnonzero(np.append(True, agents[1:] != agents[:-1]))[:len(agents)]
+        for first, last in zip(starts, np.append(starts[1:], len(agents))):
+            if agents[first] != current:
                 if current is not None and not steps:
                     done.append(final(current))
-                current = agent
+                current = agents[first]
                 table = np.zeros((n_states, n_actions))
                 touched = set()
                 if start is not None:
                     table[:] = start
                     touched.update(start_touched or ())
-            s, a, s2 = states[i], actions[i], nexts[i]
-            table[s, a] = keep * table[s, a] + alpha * (rewards[i] + gamma * table[s2].max())
-            touched.add((s, a))
-            if steps:
-                q_after[i] = table[s, a]
-                next_action[i] = int(np.argmax(table[s2]))
+            part = slice(first, last)
+            q_after[part], next_action[part] = learn(table, states[part], actions[part], rewards[part],
+                                                     nexts[part], alpha, gamma)
+            touched.update(zip(states[part].tolist(), actions[part].tolist()))
         if steps:
             yield pd.DataFrame({"agent_id": agents.astype("int64"),
                                 "episode_id": pdf["episode_id"].to_numpy().astype("int64"),

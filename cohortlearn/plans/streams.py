@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlearn.session import job_dir
 from cohortlearn.sources.tables import table_path
-from cohortlearn.streaming import jobs
+from cohortlearn.streaming import jobs, steps
 
 
 def event_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -38,3 +38,8 @@ def rl_q_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-agent Q-tables kept current from the observation stream."""
     return jobs.maintain_q_tables(spark, table_path(root, "agent_observations"),
                                   job_dir(spark, "q-tables"))
+
+
+def rl_q_stream_steps(spark: SparkSession, root: str) -> DataFrame:
+    """The value and the greedy next action after every step, kept current from the observation stream."""
+    return steps.maintain_steps(spark, table_path(root, "agent_observations"), job_dir(spark, "q-steps"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cohortlearn.functions import parse_day
 from cohortlearn.operators import experience as ex
 from cohortlearn.operators import features as fx
+from cohortlearn.operators.qlearning import learn
 from cohortlearn.sources.keyed import KeyedTable
 from cohortlearn.sources.tables import RAW_SCHEMAS
 from cohortlearn.sources.typed import type_events
@@ -55,7 +56,7 @@ def read_stream(spark: SparkSession, path: str, table: str,
     return reader.parquet(_stream_path(spark, path))
 
 
-def _run(writer, checkpoint: str, once: bool) -> None:
+def run_query(writer, checkpoint: str, once: bool) -> None:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
     query = writer.start()
@@ -94,9 +95,9 @@ def ingest_events(spark: SparkSession, source: str, out_dir: str, once: bool = T
     raw = read_stream(spark, source, "patient_events", max_files_per_trigger)
     checked = type_events(raw)
     keyed = checked.rows.withColumn("_row_key", row_digest(EVENT_COLUMNS, ("value",)))
-    _run(keyed.dropDuplicates(["_row_key"]).drop("_row_key").writeStream.format("parquet")
+    run_query(keyed.dropDuplicates(["_row_key"]).drop("_row_key").writeStream.format("parquet")
          .option("path", f"{out_dir}/events"), f"{out_dir}/_checkpoints/events", once)
-    _run(checked.quarantine.writeStream.format("parquet")
+    run_query(checked.quarantine.writeStream.format("parquet")
          .option("path", f"{out_dir}/quarantine"), f"{out_dir}/_checkpoints/quarantine", once)
     return spark.read.parquet(f"{out_dir}/events")
 
@@ -140,7 +141,7 @@ def maintain_index_dates(spark: SparkSession, events_source: str, deaths_source:
             F.min("outcome_date").alias("outcome_date"))
         table.merge(reduced, version=batch_id)
 
-    _run(days.unionByName(deaths_days).writeStream.foreachBatch(merge),
+    run_query(days.unionByName(deaths_days).writeStream.foreachBatch(merge),
          f"{out_dir}/_checkpoints/index_dates", once)
     return index_dates_of(table)
 
@@ -191,7 +192,7 @@ def maintain_agent_models(spark: SparkSession, source: str, out_dir: str, once:
         fresh = agent_models(history)
         _replace_agents(spark, models, batch_id, fresh, agents)
 
-    _run(_new_observations(spark, source, max_files_per_trigger)
+    run_query(_new_observations(spark, source, max_files_per_trigger)
          .writeStream.foreachBatch(update), f"{out_dir}/_checkpoints/models", once)
     return KeyedTable(spark, models, [], {}).read()
 
@@ -229,13 +230,7 @@ def _continue_learner(alpha: float, gamma: float, n_states: int, n_actions: int)
         steps = steps.sort_values(["episode_id", "seq"])
         s, a = steps["state"].to_numpy(), steps["action"].to_numpy()
         r, s2 = steps["reward"].to_numpy(), steps["next_state"].to_numpy()
-        q_after = np.empty(len(steps))
-        next_action = np.empty(len(steps), dtype="int32")
-        for i in range(len(steps)):
-            table[s[i], a[i]] = (1 - alpha) * table[s[i], a[i]] + alpha * (
-                r[i] + gamma * table[s2[i]].max())
-            q_after[i] = table[s[i], a[i]]
-            next_action[i] = int(np.argmax(table[s2[i]]))
+        q_after, next_action = learn(table, s, a, r, s2, alpha, gamma)
         return pd.DataFrame({"agent_id": steps["agent_id"].to_numpy(),
                              "episode_id": steps["episode_id"].to_numpy(),
                              "seq": steps["seq"].to_numpy(), "state": s, "action": a,
@@ -324,6 +319,6 @@ def maintain_q_tables(spark: SparkSession, source: str, out_dir: str, once: bool
         steps_c.unpersist()
         fresh.unpersist()
 
-    _run(_new_observations(spark, source, max_files_per_trigger)
+    run_query(_new_observations(spark, source, max_files_per_trigger)
          .writeStream.foreachBatch(update), f"{out_dir}/_checkpoints/q", once)
     return KeyedTable(spark, tables, [], {}).read()

@@ -14,7 +14,7 @@ from cohortlearn.plans import agents as ag
 from cohortlearn.plans import featurisation as fz
 from cohortlearn.plans import outcomes as oc
 from cohortlearn.sources.tables import read_table
-from cohortlearn.streaming import jobs
+from cohortlearn.streaming import jobs, steps
 from conftest import as_rows, sf_dir
 
 ROOT = sf_dir("0.001")
@@ -158,3 +158,14 @@ def test_row_digest_tells_microseconds_apart(spark):
     for kind in ("timestamp_ntz", "timestamp"):
         typed = times.select(times.t.cast(kind).alias("t"))
         assert typed.select(jobs.row_digest(["t"])).distinct().count() == 2
+
+
+@pytest.mark.parametrize("block", [1024, 3])
+def test_current_steps_equal_a_replay_in_order(spark, folder, block):
+    files = arrival_files("agent_observations", "received_at", 4, f"{folder}/files")
+    source, out = f"{folder}/feed", f"{folder}/out"
+    deliver(files[:2], source)
+    steps.maintain_steps(spark, source, out, max_files_per_trigger=1, block=block)
+    deliver(files[2:], source)
+    got = steps.maintain_steps(spark, source, out, max_files_per_trigger=1, block=block)
+    same(got.drop("agent_id"), ag.rl_greedy_actions(spark, ROOT))
