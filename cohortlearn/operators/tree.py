@@ -28,10 +28,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlearn.functions import nan_to_null
+from cohortlearn.functions import is_finite, nan_to_null
 from cohortlearn.operators.medians import exact_medians
 from cohortlearn.session import cut_lineage, job_dir, ship_package
 
@@ -45,13 +46,16 @@ ROUTE_LEVELS_PER_CUT = 8
 # node's remaining subtree is grown inside one task (rows x features doubles,
 # a few megabytes), instead of one distributed pass per level.
 LOCAL_ROWS = 100_000
+# Trees of up to this many nodes (some 60 bytes each) are sent to every task that predicts.
+SENT_NODES = 1_000_000
 NODE_SCHEMA = ("path string, n long, feature int, split double, correlation double, "
-               "prediction double")
+               "prediction double, mean double")
 
 
 def correlation(x: str, y: str) -> Column:
-    """Pearson correlation, NULL when either side is constant."""
-    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    """Pearson correlation, NULL when either side is constant or holds an infinite value."""
+    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(is_finite(ratio), ratio)
 
 
 def missing_as_null(features: list[str]) -> list[Column]:
@@ -133,7 +137,9 @@ def _decide_large(rows: DataFrame, stats: DataFrame, features: list[str], target
 def decide(rows: DataFrame, features: list[str], target: str, leaf_size: int,
            exact_rows: int, largest_node: int | None, approx: bool = False,
            leaves_only: bool = False) -> DataFrame:
-    """One row per open node: ``path, n, feature, split, correlation, prediction``.
+    """One row per open node: ``path, n, feature, split, correlation, prediction, mean``.
+
+    ``mean`` is what the node would predict as a leaf.
 
     ``largest_node`` is the row count of the largest open node when known
     (after the root level); it decides whether exact medians fit in one
@@ -152,7 +158,7 @@ def decide(rows: DataFrame, features: list[str], target: str, leaf_size: int,
     return decided.select(
         "path", "n", "feature", F.when(F.col("feature").isNotNull(), F.col("split")).alias("split"),
         "correlation",
-        F.when(F.col("feature").isNull(), leaf_value).alias("prediction"))
+        F.when(F.col("feature").isNull(), leaf_value).alias("prediction"), leaf_value.alias("mean"))
 
 
 def go_left(features: list[str]) -> Column:
@@ -178,8 +184,10 @@ def _median(x: np.ndarray, approx: bool) -> float:
 def _correlation(x: np.ndarray, y: np.ndarray) -> float | None:
     if x.min() == x.max() or y.min() == y.max():
         return None
-    dx, dy = x - x.mean(), y - y.mean()
-    return float((dx * dy).mean() / (np.sqrt((dx * dx).mean()) * np.sqrt((dy * dy).mean())))
+    with np.errstate(all="ignore"):
+        dx, dy = x - x.mean(), y - y.mean()
+        ratio = float((dx * dy).mean() / (np.sqrt((dx * dx).mean()) * np.sqrt((dy * dy).mean())))
+    return ratio if np.isfinite(ratio) else None
 
 
 def grow_subtree(pdf: pd.DataFrame, features: list[str], target: str, leaf_size: int,
@@ -211,22 +219,22 @@ def grow_subtree(pdf: pd.DataFrame, features: list[str], target: str, leaf_size:
                 if best is None or score > best[0]:
                     best = (score, i, median, corr)
         if best is None:
-            out.append((path, n, None, None, None, leaf_value))
+            out.append((path, n, None, None, None, leaf_value, leaf_value))
             continue
         _, i, median, corr = best
-        out.append((path, n, i, median, corr, None))
+        out.append((path, n, i, median, corr, None, leaf_value))
         left = X[idx, i] <= median
         stack.append((path + "R", idx[~left]))
         stack.append((path + "L", idx[left]))
-    return pd.DataFrame(out, columns=["path", "n", "feature", "split", "correlation",
-                                      "prediction"]).astype({"n": "int64", "feature": "Int32"})
+    return pd.DataFrame(out, columns=["path", "n", "feature", "split", "correlation", "prediction",
+                                      "mean"]).astype({"n": "int64", "feature": "Int32"})
 
 
 def fit_tree(spark: SparkSession, rows: DataFrame, work_dir: str, features: list[str],
              target: str = "y", leaf_size: int = LEAF_SIZE, max_depth: int | None = None,
              exact_rows: int = EXACT_ROWS, approx: bool = False,
              local_rows: int = LOCAL_ROWS) -> DataFrame:
-    """Grow the tree over ``rows``; returns ``path, feature, split, prediction, n``.
+    """Grow the tree over ``rows``; returns ``path, feature, split, prediction, n, mean``.
 
     ``work_dir`` receives one folder of node rows and one of relabelled
     training rows per distributed level; the returned node table is read
@@ -268,7 +276,7 @@ def fit_tree(spark: SparkSession, rows: DataFrame, work_dir: str, features: list
         largest = sizes["m"]
         depth += 1
     return spark.read.parquet(nodes_dir).select(
-        "path", "feature", "split", "prediction", "n")
+        "path", "feature", "split", "prediction", "n", "mean")
 
 
 def node_table(nodes: DataFrame) -> DataFrame:
@@ -302,29 +310,100 @@ def node_table(nodes: DataFrame) -> DataFrame:
                     F.when(~is_leaf, (F.col("_lsize") + 1).cast("int")).alias("right_offset")))
 
 
-def predict_tree(points: DataFrame, nodes: DataFrame, features: list[str],
-                 key: str) -> DataFrame:
-    """Route every point from the root: ``<= split`` left, greater or NULL right.
+def _flat(nodes: DataFrame, sizes: list[int]) -> dict[str, np.ndarray]:
+    """The tree as arrays, one place per node: its decision, its children's places and its mean.
 
-    One equi-join with the node table per tree level (the node table is one
-    row per node, a small fraction of the training rows, and is broadcast by
-    the planner when its measured size allows). The lineage is cut every few
-    levels so that deep trees keep a short plan.
+    ``ends`` says for every leaf size whether a walk ends there.
     """
+    table = nodes.select("path", "feature", "split", "n", "mean").toPandas().sort_values("path")
+    places = pd.Index(table["path"])
+    leaf, n = table["feature"].isna().to_numpy(), table["n"].to_numpy()
+    return {"feature": table["feature"].fillna(-1).to_numpy("int64"), "split": table["split"].to_numpy("float64"),
+            "left": places.get_indexer(table["path"] + "L"), "right": places.get_indexer(table["path"] + "R"),
+            "mean": table["mean"].to_numpy("float64"), "ends": leaf[:, None] | (n[:, None] <= np.array(sizes))}
+
+
+def walk(tree: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    """Predictions (point, leaf size) of many points that go down the tree side by side."""
+    out = np.full((len(x), tree["ends"].shape[1]), np.nan)
+    open_ = np.ones(out.shape, bool)
+    point, at = np.arange(len(x)), np.zeros(len(x), "int64")
+    while len(point):
+        ends = tree["ends"][at] & open_[point]
+        row, size = np.nonzero(ends)
+        out[point[row], size] = tree["mean"][at[row]]
+        open_[point[row], size] = False
+        on = tree["feature"][at] >= 0
+        on &= open_[point].any(axis=1)
+        point, at = point[on], at[on]
+        left = x[point, tree["feature"][at]] <= tree["split"][at]  # a missing value goes right
+        at = np.where(left, tree["left"][at], tree["right"][at])
+    return out
+
+
+def predict_pruned(points: DataFrame, nodes: DataFrame, features: list[str], key: str, sizes: list[int],
+                   sent_nodes: int = SENT_NODES) -> DataFrame:
+    """``key, predictions``: what the tree predicts with each leaf size in ``sizes``.
+
+    A split does not depend on the leaf size, so a tree with larger leaves is
+    this one, ended at the first node of at most that many rows; size 0 ends
+    at its own leaves. A tree of up to ``sent_nodes`` nodes is sent to the
+    tasks, where whole batches of points walk it. A larger one is joined level
+    by level.
+    """
+    rows = points.select(F.col(key), *(F.col(f).cast("double").alias(f) for f in features))
+    if nodes.count() > sent_nodes:
+        return _predict_by_joins(rows, nodes, features, key, sizes)
+    ship_package(points.sparkSession)
+    tree = points.sparkSession.sparkContext.broadcast(_flat(nodes, sizes))
+
+    def run(batches):
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[1:]])
+            found = walk(tree.value, x.astype("float64"))
+            ends = np.arange(len(x) + 1, dtype="int32") * len(sizes)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))],
+                [key, "predictions"])
+
+    kind = rows.schema[key].dataType.simpleString()
+    return rows.mapInArrow(run, f"`{key}` {kind}, predictions array<double>")
+
+
+def _predict_by_joins(rows: DataFrame, nodes: DataFrame, features: list[str], key: str,
+                      sizes: list[int]) -> DataFrame:
+    """:func:`predict_pruned` with one equi-join per level; the lineage is cut every few levels."""
     depth = nodes.agg(F.max(F.length("path"))).first()[0] or 0
-    walk = points.select(key, *features, F.lit("").alias("path"),
-                         F.lit(None).cast("double").alias("prediction"))
-    decisions = nodes.select("path", "feature", "split", F.col("prediction").alias("_leaf"))
+    found = [f"_found{i}" for i in range(len(sizes))]
+    walk_ = rows.select(key, *features, F.lit("").alias("path"), *(F.lit(None).cast("double").alias(c) for c in found))
+    decisions = nodes.select("path", "feature", "split", "n", "mean")
     for level in range(depth + 1):
-        step = walk.join(decisions, "path", "left")
-        nxt = F.when(F.col("prediction").isNull() & F.col("feature").isNotNull(),
-                     F.concat(F.col("path"), F.when(go_left(features), "L").otherwise("R"))) \
-            .otherwise(F.col("path"))
-        walk = step.select(key, *features, nxt.alias("path"),
-                           F.coalesce("prediction", "_leaf").alias("prediction"))
+        child = F.concat(F.col("path"), F.when(go_left(features), "L").otherwise("R"))
+        # Past a leaf the path is NULL and matches no node, so that its mean is NULL too.
+        ended = [F.when(F.col("feature").isNull() | (F.col("n") <= size), F.col("mean")) for size in sizes]
+        walk_ = walk_.join(decisions, "path", "left").select(
+            key, *features, F.when(F.col("feature").isNotNull(), child).alias("path"),
+            *(F.coalesce(c, end).alias(c) for c, end in zip(found, ended)))
         if (level + 1) % ROUTE_LEVELS_PER_CUT == 0:
-            walk = cut_lineage(walk)
-    return walk.select(key, "prediction")
+            walk_ = cut_lineage(walk_)
+    return walk_.select(key, F.array(*found).alias("predictions"))
+
+
+def predict_tree(points: DataFrame, nodes: DataFrame, features: list[str],
+                 key: str) -> DataFrame:
+    """Route every point from the root: ``<= split`` left, greater or NULL right."""
+    return predict_pruned(points, nodes, features, key, [0]).select(key, F.col("predictions")[0].alias("prediction"))
+
+
+def leaf_counts(nodes: DataFrame, sizes: list[int]) -> dict[int, int]:
+    """Number of leaves the tree has with each leaf size: ended nodes whose parent goes on."""
+    parents = nodes.select(F.col("path").alias("_parent"), F.col("n").alias("_above"))
+    parent = F.when(F.length("path") > 0, F.expr("left(path, length(path) - 1)"))
+    family = nodes.withColumn("_parent", parent).join(parents, "_parent", "left")
+    counted = family.agg(*(F.count_if(
+        (F.col("feature").isNull() | (F.col("n") <= size)) & (F.col("_above").isNull() | (F.col("_above") > size))
+    ).alias(str(size)) for size in sizes)).first()
+    return {size: counted[str(size)] for size in sizes}
 
 
 class CorrelationTreeModel:

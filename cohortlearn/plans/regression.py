@@ -109,19 +109,22 @@ def _fitted(spark: SparkSession, root: str, approx: bool = False,
                        max_depth=max_depth, approx=approx)
 
 
+_NODE_COLUMNS = ["path", "feature", "split", "prediction", "n"]
+
+
 def tree_fit(spark: SparkSession, root: str) -> DataFrame:
     """Grow the tree over all training rows; one row per node keyed by its path."""
-    return _fitted(spark, root)
+    return _fitted(spark, root).select(_NODE_COLUMNS)
 
 
 def tree_fit_depth_limited(spark: SparkSession, root: str, max_depth: int = 5) -> DataFrame:
     """The same tree grown to ``max_depth`` only: a model of bounded size, whatever the rows."""
-    return _fitted(spark, root, max_depth=max_depth)
+    return _fitted(spark, root, max_depth=max_depth).select(_NODE_COLUMNS)
 
 
 def tree_fit_approx(spark: SparkSession, root: str) -> DataFrame:
     """The same tree grown with approximate medians as split thresholds."""
-    return _fitted(spark, root, approx=True)
+    return _fitted(spark, root, approx=True).select(_NODE_COLUMNS)
 
 
 def tree_node_table(spark: SparkSession, root: str) -> DataFrame:
@@ -134,3 +137,34 @@ def tree_predict(spark: SparkSession, root: str) -> DataFrame:
     nodes = _fitted(spark, root)
     points = read_table(spark, root, "tree_query_points")
     return tr.predict_tree(points, nodes, FEATURES, "point_id")
+
+
+# Leaf sizes that are compared, and the share of rows held out to compare them: one in so many.
+LEAF_SIZES = [1, 5, 10, 50, 250]
+HELD_OUT = 5
+
+
+def tree_leaf_size_study(spark: SparkSession, root: str) -> DataFrame:
+    """Error of the tree on training and held-out rows for several leaf sizes, and which size does best.
+
+    The tree is grown once, to the smallest size; the others are prunings of
+    it. Rows are held out by ``row_id``.
+    """
+    rows = read_table(spark, root, "tree_training_rows").select("row_id", *tr.missing_as_null(FEATURES), TARGET)
+    held_out = F.col("row_id") % HELD_OUT == 0
+    nodes = tr.fit_tree(spark, rows.where(~held_out), job_dir(spark, "tree"), FEATURES, TARGET, min(LEAF_SIZES))
+    keyed = rows.withColumn("_row", F.struct(held_out.alias("held_out"), F.col(TARGET).alias("y")))
+    errors = tr.predict_pruned(keyed, nodes, FEATURES, "_row", LEAF_SIZES).select(
+        "_row.held_out", F.posexplode(F.transform("predictions", lambda p: F.pow(p - F.col("_row.y"), 2))))
+    leaves = tr.leaf_counts(nodes, LEAF_SIZES)
+    sizes = spark.createDataFrame([(i, size, leaves[size]) for i, size in enumerate(LEAF_SIZES)],
+                                  "pos int, leaf_size int, n_leaves long")
+
+    def rmse(chosen):
+        return F.sqrt(F.avg(F.when(chosen, F.col("col"))))
+
+    report = errors.groupBy("pos").agg(rmse(~F.col("held_out")).alias("rmse_train"),
+                                       rmse(F.col("held_out")).alias("rmse_holdout")).join(F.broadcast(sizes), "pos")
+    first = F.row_number().over(Window.orderBy(F.col("rmse_holdout").asc_nulls_last(), F.desc("leaf_size"))) == 1
+    best = first & F.col("rmse_holdout").isNotNull()
+    return report.select("leaf_size", "n_leaves", "rmse_train", "rmse_holdout", best.alias("best"))

@@ -219,3 +219,45 @@ def test_estimator_fit_transform_and_depth_limit(spark):
     assert shallow == {"": (0, 4.5, None, 8), "L": (None, None, 2.5, 4), "R": (None, None, 10.0, 4)}
     flat = nodes_of(tr.CorrelationTree(FEATURES, leaf_size=2, max_depth=0).fit(rows).nodes)
     assert flat == {"": (None, None, 6.25, 8)}
+
+
+def test_infinite_values_give_the_same_tree_at_every_node_size(spark, folder):
+    rng = np.random.default_rng(8)
+    x0, x1 = rng.normal(size=200).round(3), rng.normal(size=200).round(3)
+    y = 2 * x0 + x1
+    x0[[3, 50]] = np.inf  # made-up rows with values beyond any number
+    columns = {"x0": x0, "x1": x1, "y": y}
+    trees = [nodes_of(fit(spark, f"{folder}/{n}", columns, 40, local_rows=n)) for n in (0, 100_000)]
+    assert trees[0].keys() == trees[1].keys() and len(trees[0]) > 5
+    assert trees[0][""][0] == 1
+    for path, node in trees[0].items():
+        assert node == pytest.approx(trees[1][path])
+
+
+def test_leaf_sizes_equal_separate_trees(spark):
+    root = sf_dir("0.001")
+    report = {r.leaf_size: r for r in rg.tree_leaf_size_study(spark, root).collect()}
+    rows = spark.read.parquet(f"{root}/tree_training_rows.parquet")
+    train = rows.where("row_id % 5 <> 0")
+    y = {r.row_id: r.y for r in rows.collect()}
+    assert sorted(report) == rg.LEAF_SIZES
+    for size in (1, 10, 250):
+        model = tr.CorrelationTree(rg.FEATURES, leaf_size=size).fit(train)
+        errors = {True: [], False: []}
+        for r in model.transform(rows, "row_id").collect():
+            errors[r.row_id % 5 == 0].append((r.prediction - y[r.row_id]) ** 2)
+        got = report[size]
+        assert got.n_leaves == model.nodes.where("feature IS NULL").count()
+        assert got.rmse_train == pytest.approx(np.sqrt(np.mean(errors[False])))
+        assert got.rmse_holdout == pytest.approx(np.sqrt(np.mean(errors[True])))
+    best = min(report.values(), key=lambda r: (r.rmse_holdout, -r.leaf_size))
+    assert [r.leaf_size for r in report.values() if r.best] == [best.leaf_size]
+
+
+def test_walking_and_joining_predict_alike(spark):
+    root = sf_dir("0.001")
+    nodes = tr.CorrelationTree(rg.FEATURES).fit(spark.read.parquet(f"{root}/tree_training_rows.parquet")).nodes
+    points = spark.read.parquet(f"{root}/tree_query_points.parquet")
+    sent, joined = ({r.point_id: r.predictions for r in tr.predict_pruned(
+        points, nodes, rg.FEATURES, "point_id", [0, 50], sent_nodes=n).collect()} for n in (10 ** 6, 0))
+    assert sent == joined and len(sent) == points.count()
