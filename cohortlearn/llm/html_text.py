@@ -1,17 +1,23 @@
 """Main text of web pages by the distribution of text over line blocks.
 
 A page is stripped of its markup into lines, one for each block of the
-layout. Menus, forms, adverts and other furniture keep their lines but count
-as having no text, and so does everything outside the article where a page
-marks one. The text lengths of a few neighbouring lines are summed in a
-sliding window. Where the sum rises to the threshold (the surge), the main
-text begins; where it has fallen to nothing (the dive), it ends. The lines of
-text between these points are kept, and so are all others in the element that
-holds the long lines, such as a short end of the text after an advert.
+layout. The text lengths of a few neighbouring lines are summed in a sliding
+window. Where the sum rises to the threshold (the surge), the main text begins;
+where it has fallen to nothing (the dive), it ends. The lines between these
+points are kept.
+
+Markup is evidence on how much a line counts. Menus, forms, adverts and other
+furniture count as having no text, known by their tags, by names made of
+furniture words, or by being several lines of nothing but links. Where a page
+marks an article, each of its lines weighs as much as a sentence more, and the
+lines outside count nothing. Without such marks, all other lines in the element
+that holds the long lines are kept too, such as a short end of the text after
+an advert.
 """
 
 from __future__ import annotations
 
+import functools
 import html
 import re
 from typing import NamedTuple
@@ -25,21 +31,24 @@ from pyspark.sql import functions as F
 from cohortlearn.llm.text import slices
 
 WINDOW = 3
-# Text that a window must hold for a surge, and a line to count as long: a
-# sentence. A marked article is kept whole.
+# Text that a window must hold for a surge, and a line to count as long: a sentence.
 SURGE = 80
 
 # Elements whose text is never part of an article.
-RAW = "script|style|noscript|template|textarea|svg|iframe|object|canvas|math"
+RAW = {"script", "style", "noscript", "template", "textarea", "svg", "iframe", "object", "canvas", "math"}
+DRAWN = {"svg", "math"}  # of these, those that can close themselves
 FURNITURE_TAGS = {"head", "nav", "header", "footer", "aside", "form", "menu", "button", "select", "dialog"}
-# Classes, ids and roles that mark furniture, as whole names.
-FURNITURE_NAMES = {
+# Words of classes, ids and roles that mark furniture, and words that may stand beside them in a name.
+FURNITURE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
-    "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookie-banner", "cookie-notice",
-    "cookies", "disqus", "footer",
+    "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer",
     "gdpr", "header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
     "pagination", "popup", "promo", "recommended", "related", "replies", "reply", "search", "share", "sharing",
     "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "tags", "toolbar", "widget"}
+LAYOUT_WORDS = {
+    "area", "articles", "bar", "block", "body", "bottom", "box", "buttons", "container", "content", "form", "global",
+    "group", "icons", "inner", "item", "items", "left", "links", "list", "main", "page", "panel", "post", "posts",
+    "primary", "right", "row", "secondary", "section", "site", "stories", "text", "thread", "top", "wrap", "wrapper"}
 ARTICLE_TAGS = {"article", "main"}
 # What marks furniture. An article inside a form or an element with such a name is
 # the page's text all the same, unless it lies in another article, as comments do.
@@ -52,9 +61,10 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
+# A tag ends before the next one begins, so that broken markup is read once.
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)\b[^>]*/>|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.DOTALL | re.IGNORECASE)
+    r"""<!--|<[!?][^<>]*+>|<(/?)([a-zA-Z][\w:-]*+)((?:"[^"]*"|'[^']*'|[^'"<>])*+)>""")
+_WORDS = re.compile(r"[a-z]+|[0-9]+")
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HEADING = re.compile(r"h[1-6]")
 
@@ -63,6 +73,7 @@ class Line(NamedTuple):
     text: str
     furniture: bool
     article: bool
+    links: bool  # no word stands outside links
     block: int  # number of the innermost element that is not within a line
 
 
@@ -72,9 +83,30 @@ def _is_furniture(tag: str, attributes: str) -> int:
         return BY_NAME if tag == "form" else BY_TAG
     if not attributes or tag in ARTICLE_TAGS or tag in ("html", "body"):
         return 0
-    return BY_NAME * any(FURNITURE_NAMES.intersection("".join(m.groups("")[1:]).lower().split())
-                         for m in _NAMES.finditer(attributes)
-                         if m[1].lower() != "id" or not _HEADING.fullmatch(tag))
+    return BY_NAME * any(_names_furniture(name) for m in _NAMES.finditer(attributes)
+                         if m[1].lower() != "id" or not _HEADING.fullmatch(tag)
+                         for name in "".join(m.groups("")[1:]).split())
+
+
+@functools.lru_cache(maxsize=10_000)
+def _names_furniture(name: str) -> bool:
+    """Whether a name such as ``site-footer`` or ``commentList`` is made of furniture and layout words only."""
+    words = {w for w in _WORDS.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()) if not w.isdigit()}
+    return bool(words & FURNITURE_WORDS) and words <= FURNITURE_WORDS | LAYOUT_WORDS
+
+
+_COMMENT_END = re.compile("-->")
+
+
+@functools.cache
+def _raw_end(tag: str) -> re.Pattern:
+    return re.compile(rf"</{tag}\s*+>", re.IGNORECASE)
+
+
+def _after(end: re.Pattern, page: str, at: int) -> int:
+    """The place behind the next ``end``, or the end of the page."""
+    found = end.search(page, at)
+    return found.end() if found else len(page)
 
 
 def lines_of(page: str) -> tuple[list[Line], list[int]]:
@@ -84,27 +116,43 @@ def lines_of(page: str) -> tuple[list[Line], list[int]]:
     """
     lines, parts, around = [], [], [0]
     open_tags: list[tuple[str, int, bool, int]] = []  # tag, furniture, article, block: each including what holds it
+    linked, words = False, False  # whether a link is open, and whether the line has words outside links
+
+    def add(text):
+        nonlocal words
+        parts.append(text)
+        words = words or (not linked and any(map(str.isalnum, text)))
 
     def end_line():
+        nonlocal linked, words
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
             _, furniture, article, block = open_tags[-1] if open_tags else ("", 0, False, 0)
-            lines.append(Line(text, furniture > 0, article, block))
+            lines.append(Line(text, furniture > 0, article, not words, block))
+        linked, words = False, False
 
     at = 0
-    for mark in _MARKUP.finditer(page):
-        parts.append(page[at:mark.start()])
+    while mark := _MARKUP.search(page, at):
+        add(page[at:mark.start()])
         at = mark.end()
-        tag = (mark[3] or "").lower()
+        if mark[0] == "<!--":
+            at = _after(_COMMENT_END, page, at)
+        tag, attributes = (mark[2] or "").lower(), mark[3] or ""
         if not tag:
             continue
+        if tag in RAW:
+            if not mark[1] and not (tag in DRAWN and attributes.endswith("/")):
+                at = _after(_raw_end(tag), page, at)
+            continue
         inline = tag in INLINE
-        if not inline or (not mark[2] and _is_furniture(tag, mark[4])):
+        if not inline or (not mark[1] and _is_furniture(tag, attributes)):
             end_line()
+        if tag == "a":
+            linked = not mark[1] and "href" in attributes.lower()
         if tag in VOID:
             continue
-        if mark[2]:
+        if mark[1]:
             place = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
             if place is not None:
                 if open_tags[place][1] != (open_tags[place - 1][1] if place else 0):
@@ -125,8 +173,8 @@ def lines_of(page: str) -> tuple[list[Line], list[int]]:
         if not inline:
             around.append(block)
             block = len(around) - 1
-        open_tags.append((tag, max(furniture, _is_furniture(tag, mark[4])), article or tag in ARTICLE_TAGS, block))
-    parts.append(page[at:])
+        open_tags.append((tag, max(furniture, _is_furniture(tag, attributes)), article or tag in ARTICLE_TAGS, block))
+    add(page[at:])
     end_line()
     return lines, around
 
@@ -144,17 +192,27 @@ def _in_main_block(lines: list[Line], length: np.ndarray, around: list[int]) ->
     return np.array([inside[line.block] for line in lines])
 
 
+def _is_menu(lines: list[Line]) -> np.ndarray:
+    """Whether each line is one of ``WINDOW`` or more in a row that hold nothing but links."""
+    links = np.array([line.links for line in lines], int)
+    menu = np.zeros(len(lines), bool)
+    for at in np.flatnonzero(np.convolve(links, np.ones(WINDOW, int))[WINDOW - 1:] == WINDOW):
+        menu[at:at + WINDOW] = True
+    return menu
+
+
 def main_text(page: str) -> str:
     """The lines of the main text, joined by one space; empty if there are none."""
     lines, around = lines_of(page)
+    if not lines:
+        return ""
     marked = any(line.article and not line.furniture for line in lines)
-    length = np.array([0 if line.furniture or (marked and not line.article) else len(line.text) for line in lines])
+    length = np.array([0 if line.furniture or menu or (marked and not line.article) else len(line.text) + marked * SURGE
+                       for line, menu in zip(lines, _is_menu(lines))])
     if not length.any():
         return ""
-    if marked:
-        return " ".join(line.text for line, n in zip(lines, length) if n)
     window = np.convolve(length, np.ones(WINDOW, int))[WINDOW - 1:]  # of each line and the next ones
-    keep, inside = _in_main_block(lines, length, around), False
+    keep, inside = np.zeros(len(lines), bool) if marked else _in_main_block(lines, length, around), False
     for at, size in enumerate(window):
         inside = size >= SURGE or (inside and size > 0)
         keep[at] |= inside

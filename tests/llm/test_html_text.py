@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from cohortlearn.llm.html_text import extract_text, main_text
@@ -18,6 +20,27 @@ def test_marked_article_without_its_surroundings():
     assert main_text(page) == f"Head {TEXT} Last <p>"
 
 
+def test_the_window_ends_a_marked_article_at_a_list_of_links():
+    links = "".join(f'<li><a href="/{i}">Another story {i}</a></li>' for i in range(5))
+    page = (f'<article><h1>Head</h1>{BODY}<p><a href="/x">One link</a></p><p>Then</p><ul>{links}</ul><p>After it.</p>'
+            f'<p><a href="/y">Source</a></p></article>')
+    assert main_text(page) == f"Head {TEXT} One link Then After it. Source"
+
+
+def test_names_made_of_furniture_words():
+    dropped = ["comment-list", "site-footer", "share-buttons", "related-posts", "commentList", "cookie_notice-2"]
+    kept = ["search-methods", "social-effects", "advert-free", "note"]
+    page = "".join(f'<div class="x {name}"><p>{name}</p></div>' for name in dropped + kept)
+    assert main_text(f"<article>{page}</article>") == " ".join(kept)
+
+
+def test_broken_markup_is_read_in_linear_time():
+    start = time.process_time()
+    for piece in ("<svg ", "<a ", '<a "', "<a '<b \"", "<!", "<!-- ", "</", "<script ", "<p x=\"<\" "):
+        main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 20
+
+
 def test_unmarked_text_is_found_by_its_length():
     long = "A sentence that is long enough to be part of the text itself, not of a menu. " * 3
     page = (f"<div>Home</div><div>News</div><div>About</div><div>x</div><hr><div><p>{long}</p><p>Yes.</p><p>{long}</p>"
