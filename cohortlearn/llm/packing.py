@@ -29,7 +29,7 @@ from cohortlearn.session import materialise
 
 SEQUENCE_TOKENS = 2048
 # A worker remembers the tokens of words up to this many bytes in total.
-REMEMBERED_BYTES = 40 << 20
+REMEMBERED_BYTES = 80 << 20
 # Ranks within a length are counted in groups of about this many pieces.
 RANK_ROWS = 50_000
 
@@ -51,7 +51,9 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._special = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        # Words in use, and those not used since the last change of generations, which the next one forgets.
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
         self._size = 0
         sample = "Red, gr\u00fcn\nblue. "
         whole = array.array("I", self._tokenizer.encode(sample, add_special_tokens=False).ids).tobytes()
@@ -61,12 +63,15 @@ class WordTokenizer:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each UTF-8 text as little-endian unsigned 32-bit numbers."""
         split = [self._split(text) for text in texts]
-        if self._size > REMEMBERED_BYTES:
-            self._known, self._size = {}, 0
-        known = self._known
+        if self._size > REMEMBERED_BYTES // 2:
+            self._known, self._older, self._size = {}, self._known, 0
+        known, older = self._known, self._older
         for words in split:
             for word in set(words).difference(known):
-                known[word] = ids = array.array("I", self._word_ids(word.decode())).tobytes()
+                ids = older.get(word)
+                if ids is None:
+                    ids = array.array("I", self._word_ids(word.decode())).tobytes()
+                known[word] = ids
                 self._size += len(word) + len(ids) + 150
         return [b"".join(map(known.__getitem__, words)) for words in split]
 

@@ -7,6 +7,8 @@ with numpy; :func:`slices` keeps what they work on at once small.
 
 from __future__ import annotations
 
+import ctypes
+import functools
 from typing import NamedTuple
 
 import numpy as np
@@ -49,7 +51,18 @@ def slices(batches, column: int, size: int = SLICE_BYTES):
             to = max(at + 1, int(np.searchsorted(ends, done + size, "right")))
             yield batch.slice(at, to - at)
             at = to
-    pa.default_memory_pool().release_unused()  # the worker stays for later tasks
+    release_memory()
+
+
+@functools.cache
+def _trim():
+    return getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+
+
+def release_memory() -> None:
+    """Give free memory back to the system: Spark keeps a Python worker for later tasks."""
+    pa.default_memory_pool().release_unused()
+    _trim()(0)
 
 
 class Words(NamedTuple):
