@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlearn.llm.text import LOWER, find_words, hash_words, slices, utf8
+from cohortlearn.llm.text import LOWER, find_words, hash_words, mix, slices, utf8
 from cohortlearn.session import materialise
 
 STATES = 8
@@ -32,7 +32,9 @@ FREQUENT_WORDS = 20_000   # words with a class and a broadcast count of their ow
 ENDINGS = 4_096           # classes of all other words, by their last bytes
 ENDING_BYTES = 3
 TOLERANCE = 1e-4          # training ends when a round gains less log10 probability a token
+STEP = 1.8                # how far training follows each Baum-Welch step; plain steps have 1
 PART_TOKENS = 512         # training cuts texts into parts of this length; scoring never does
+BLOCK = 4_096             # sums that travel in one row
 SCORED_BYTES = 4 << 20    # texts scored side by side
 PRIOR = 0.1               # added to every count
 _END = np.uint64(0x0E0F0D0C0B0A0901)  # stands for the end token among word hashes
@@ -133,51 +135,62 @@ def _steps(first: np.ndarray):
 def forward(model: Model, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Natural log probability of each text's class sequence, all texts side by side."""
     order, active = _steps(first)
-    result = np.zeros(len(order))
-    emit, begin = np.ascontiguousarray(model.emit.T), first[:-1][order]
-    state = np.tile(model.start, (len(order), 1))
+    result, begin = np.zeros(len(order)), first[:-1][order]
+    forth, state = np.ascontiguousarray(model.move.T), np.repeat(model.start[:, None], len(order), axis=1)
     for t, n in enumerate(active):
-        state = state[:n] @ model.move if t else state[:n]
-        state = state * emit[classes[begin[:n] + t]]
-        scale = state.sum(axis=1)
-        state /= scale[:, None]
+        state = forth @ state[:, :n] if t else state[:, :n]
+        state = state * np.take(model.emit, classes[begin[:n] + t], axis=1)
+        scale = state.sum(axis=0)
+        state /= scale
         result[:n] += np.log(scale)
     out = np.empty(len(order))
     out[order] = result
     return out
 
 
-def expected_counts(model: Model, classes: np.ndarray, first: np.ndarray) -> Counts:
-    """Expected starts, moves and emissions of the texts under the model (Baum-Welch)."""
+def expected_counts(model: Model, classes: np.ndarray, first: np.ndarray, begins: np.ndarray | None = None) -> Counts:
+    """Expected starts, moves and emissions of the texts under the model (Baum-Welch).
+
+    ``begins`` tells which sequences begin a text (default: all). The others go
+    on from an earlier part: their states start in the model's long-run shares
+    and do not count as starts.
+    """
     order, active = _steps(first)
-    begin, states = first[:-1][order], len(model.start)
+    begin, states, kind = first[:-1][order], len(model.start), model.emit.dtype
+    begins = np.ones(len(order), bool) if begins is None else begins[order]
     # Tokens lie step by step, so that each step of all texts is one slice.
     at = np.concatenate(([0], np.cumsum(active)))
     classes = classes[np.concatenate([begin[:n] + t for t, n in enumerate(active)] or [begin])]
-    seen = np.take(np.ascontiguousarray(model.emit.T), classes, axis=0)
-    alphas, scales, one = np.empty_like(seen), np.empty(len(classes)), np.ones(states)
+    seen = np.take(model.emit, classes, axis=1)
+    alphas, scales = np.empty_like(seen), np.empty(len(classes), kind)
+    forth = np.ascontiguousarray(model.move.T)
+    state = np.where(begins, model.start[:, None], _long_run(model.move)[:, None]).astype(kind)
     for t, n in enumerate(active):
-        now, state = seen[at[t]:at[t + 1]], alphas[at[t]:at[t + 1]]
-        if t:
-            np.matmul(alphas[at[t - 1]:at[t - 1] + n], model.move, out=state)
-        else:
-            state[:] = model.start
+        now = seen[:, at[t]:at[t + 1]]
+        state = forth @ state[:, :n] if t else state
         state *= now
-        scale = np.matmul(state, one, out=scales[at[t]:at[t + 1]])[:, None]
-        state /= scale
-        now /= scale
-    moves = np.zeros((states, states))
-    back = np.empty((0, states))
+        share = 1 / np.sum(state, axis=0, out=scales[at[t]:at[t + 1]])
+        state *= share
+        now *= share
+        alphas[:, at[t]:at[t + 1]] = state
+    moves, back = np.zeros((states, states)), np.empty((states, 0), kind)
     for t in range(len(active) - 1, -1, -1):
-        now, state, ahead = seen[at[t]:at[t + 1]], alphas[at[t]:at[t + 1]], len(back)
-        moves += state[:ahead].T @ back
+        now, state, ahead = seen[:, at[t]:at[t + 1]], alphas[:, at[t]:at[t + 1]], back.shape[1]
+        moves += state[:, :ahead] @ back.T
         # Texts that end here start with an even backward message.
-        message = back @ model.move.T
-        now[:ahead] *= message
-        state[:ahead] *= message
+        message = model.move @ back
+        now[:, :ahead] *= message
+        state[:, :ahead] *= message
         back = now
-    emissions = np.stack([np.bincount(classes, alphas[:, k], model.emit.shape[1]) for k in range(states)])
-    return Counts(alphas[:len(order)].sum(axis=0), moves * model.move, emissions, np.log10(scales).sum())
+    emissions = np.stack([np.bincount(classes, state, model.emit.shape[1]) for state in alphas])
+    return Counts(alphas[:, :len(order)][:, begins].sum(axis=1, dtype=float), moves * model.move, emissions,
+                  np.log10(scales).sum(dtype=float))
+
+
+def _long_run(move: np.ndarray) -> np.ndarray:
+    """Share of each state far from the start of a text."""
+    far = np.linalg.matrix_power(move.astype(float), 1 << 10)[0]
+    return far / far.sum()
 
 
 def train(docs: DataFrame, words: Vocabulary, text: str = "text", states: int = STATES,
@@ -189,9 +202,12 @@ def train(docs: DataFrame, words: Vocabulary, text: str = "text", states: int =
     states are still alike; as long as the gains grow, training goes on.
 
     States start from the corpus's class shares, tilted at random, and tend to
-    persist. Long texts are learned from in parts. Class sequences are stored
-    once in the shared folder and read in every round. Each partition returns
-    sums of the size of the model.
+    persist. Each round goes ``STEP`` times as far as the Baum-Welch step, which
+    needs about half as many rounds; where that lowers the probability of the
+    texts, training returns to the plain step. Long texts are learned from in
+    parts. Class sequences are stored once in the shared folder and read in
+    every round. Each partition returns sums of the size of the model, which
+    are added up block by block.
     """
     frequent, width = words.hashes, len(words.class_counts)
 
@@ -209,29 +225,69 @@ def train(docs: DataFrame, words: Vocabulary, text: str = "text", states: int =
     move = np.full((states, states), 0.1 / max(states - 1, 1))
     np.fill_diagonal(move, 0.9)
     model = _normal(Model(np.ones(states), move, emit), share)
-    score, gain = -np.inf, np.inf
+    plain, score, gain = model, -np.inf, np.inf
     for _ in itertools.count() if iterations is None else range(iterations):
-        def expect(batches, model=model):
-            total = None
-            for batch in _sequences(batches):
-                counts = expected_counts(model, *batch)
-                total = counts if total is None else Counts(*(a + b for a, b in zip(total, counts)))
-            if total is not None:
-                sums = np.concatenate([np.ravel(a) for a in total])
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["place", "value"])
-
-        sums = np.zeros(states + states * states + states * width + 1)
-        rows = (stored.mapInArrow(expect, "place long, value double").groupBy("place")
-                .agg(F.sum("value").alias("value")).toPandas())
-        sums[rows["place"]] = rows["value"]
-        start, move, emit = np.split(sums[:-1], [states, states + states * states])
-        model = _normal(Model(start, move.reshape(states, states), emit.reshape(states, width)), share)
-        before, last_gain = score, gain
-        score = sums[-1] / max(emit.sum(), 1)
-        gain = score - before
+        counts = _all_counts(stored, model)
+        now = counts.score / max(counts.emit.sum(), 1)
+        if now < score and model is not plain:
+            model = plain
+            continue
+        last_gain, gain, score = gain, now - score, now
+        plain = _normal(Model(*counts[:3]), share)
         if gain < tolerance and gain <= max(last_gain, 0):
             break
-    return model
+        model = _further(model, plain)
+    return plain
+
+
+def _all_counts(stored: DataFrame, model: Model) -> Counts:
+    """Expected counts of all stored class sequences under the model."""
+    states, width = model.emit.shape
+    sent = stored.sparkSession.sparkContext.broadcast(Model(*(part.astype(np.float32) for part in model)))
+
+    def expect(batches):
+        total = None
+        for batch in _sequences(batches):
+            counts = expected_counts(sent.value, *batch)
+            total = counts if total is None else Counts(*(a + b for a, b in zip(total, counts)))
+        if total is not None:
+            sums = np.concatenate([np.ravel(part) for part in total])
+            yield _blocks({at: sums[at:at + BLOCK] for at in range(0, len(sums), BLOCK)})
+
+    def add(batches):
+        total = {}
+        for batch in batches:
+            ends, values = batch.column(1).offsets.to_numpy(), batch.column(1).values.to_numpy()
+            for at, begin, end in zip(batch.column(0).to_pylist(), ends, ends[1:]):
+                total[at] = total.get(at, 0) + values[begin:end]
+        if total:
+            yield _blocks(total)
+
+    schema = "at int, sums array<double>"
+    rows = stored.mapInArrow(expect, schema).repartition("at").mapInArrow(add, schema).toArrow()
+    sent.destroy()
+    sums = np.zeros(states + states * states + states * width + 1)
+    for at, part in zip(rows["at"].to_pylist(), rows["sums"]):
+        sums[at:at + len(part)] = part.values.to_numpy()
+    start, move, emit = np.split(sums[:-1], [states, states + states * states])
+    return Counts(start, move.reshape(states, states), emit.reshape(states, width), sums[-1])
+
+
+def _blocks(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """Rows of sums with the place where each begins."""
+    ends = np.cumsum([0, *map(len, sums.values())]).astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(sums), pa.int32()), pa.ListArray.from_arrays(pa.array(ends), np.concatenate([*sums.values()]))],
+        ["at", "sums"])
+
+
+def _further(old: Model, new: Model) -> Model:
+    """``new``, gone past by ``STEP`` times the way from ``old``, on the scale of logarithms."""
+    def rows(a, b):
+        x = b * (b / a) ** (STEP - 1)
+        return x / x.sum(axis=-1, keepdims=True)
+
+    return Model(*(rows(a, b) for a, b in zip(old, new)))
 
 
 def _normal(model: Model, share: np.ndarray) -> Model:
@@ -244,7 +300,7 @@ def _normal(model: Model, share: np.ndarray) -> Model:
 
 
 def _sequences(batches, tokens: int = 400_000):
-    """Stored class sequences as ``(classes, first)``, in parts and in groups of bounded size."""
+    """Stored class sequences as ``(classes, first, begins)``, in parts and in groups of bounded size."""
     for batch in batches:
         column = batch.column(0)
         offsets, values = column.offsets.to_numpy().astype(np.int64), column.values.to_numpy()
@@ -252,7 +308,7 @@ def _sequences(batches, tokens: int = 400_000):
         at = 0
         while at < len(cuts) - 1:
             to = max(at + 1, int(np.searchsorted(cuts, cuts[at] + tokens, "right")) - 1)
-            yield values[cuts[at]:cuts[to]], cuts[at:to + 1] - cuts[at]
+            yield values[cuts[at]:cuts[to]], cuts[at:to + 1] - cuts[at], np.isin(cuts[at:to], offsets)
             at = to
 
 
@@ -260,13 +316,13 @@ def score_texts(docs: DataFrame, counts: DataFrame, words: Vocabulary, model: Mo
                 text: str = "text") -> DataFrame:
     """Log10 probability of every text, and how many of its tokens were seen in training.
 
-    Returns ``key, n_tokens, n_known, base_score, score`` with a row per key;
-    rows that share a key are added up. ``counts`` is the stored table that
-    ``words`` came from. ``base_score`` treats tokens as independent: it sums
+    Returns ``key, n_tokens, n_known, base_score, score`` with a row for every
+    row of ``docs``, a stored table, also where keys repeat or are NULL.
+    ``counts`` is the stored table that ``words`` came from. ``base_score`` treats tokens as independent: it sums
     ``log10((c + 0.1) / (N + 0.1 * (V + 1)))``. NULL and blank texts hold the
     end token alone.
     """
-    source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), F.col(text).alias("text"))
     log_own = np.log10(words.counts + PRIOR)
     # log10 of the denominator of a token's share in its class.
     log_class = np.log10(words.class_counts + PRIOR * (words.class_words + 1))
@@ -274,8 +330,8 @@ def score_texts(docs: DataFrame, counts: DataFrame, words: Vocabulary, model: Mo
     id_type = source.schema["id"].dataType.simpleString()
 
     def run(batches):
-        for batch in slices(batches, 1, SCORED_BYTES):
-            hashes, ending, first = _token_hashes(batch.column(1))
+        for batch in slices(batches, 2, SCORED_BYTES):
+            hashes, ending, first = _token_hashes(batch.column(2))
             classes, known = _classes(hashes, ending, words.hashes)
             n = np.diff(first)
             path = forward(model, classes, first) / np.log(10) - np.add.reduceat(log_class[classes], first[:-1])
@@ -287,27 +343,31 @@ def score_texts(docs: DataFrame, counts: DataFrame, words: Vocabulary, model: Mo
             doc, rare = doc[order], rare[order]
             new = np.flatnonzero(np.diff(doc, prepend=-1).astype(bool) | np.append(True, rare[1:] != rare[:-1])[:len(rare)])
             times = np.diff(np.append(new, len(rare)))
-            size = len(n) + len(new)
-            empty = np.zeros(size - len(n))
+            row = batch.column(0).to_numpy()
+
+            def for_texts(values):
+                return pa.concat_arrays([values, pa.nulls(len(new), values.type)])
+
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(np.concatenate((np.arange(len(n)), doc[new])))),
-                pa.array(np.concatenate((np.zeros(len(n), np.int64), rare[new].view(np.int64))),
-                         mask=np.arange(size) < len(n)),
+                pa.array(np.concatenate((row, row[doc[new]]))),
+                for_texts(batch.column(1)),
+                # Rows of texts look up no word; numbers of their own spread them over the tasks of the join.
+                pa.array(np.concatenate((mix(row.astype(np.uint64)), rare[new])).view(np.int64)),
                 pa.array(np.concatenate((n, times)).astype(np.int64)),
-                pa.array(np.concatenate((np.add.reduceat(known.astype(np.int64), first[:-1]), empty.astype(np.int64)))),
-                pa.array(np.concatenate((np.add.reduceat(own, first[:-1]), empty))),
-                pa.array(np.concatenate((path, empty))),
-            ], ["id", "word", "n", "known", "own", "path"])
-
-    parts = source.mapInArrow(run, f"id {id_type}, word long, n long, known long, own double, path double")
-    is_word = F.col("word").isNotNull()
-    seen = F.col("count").isNotNull()
+                for_texts(pa.array(np.add.reduceat(known.astype(np.int64), first[:-1]))),
+                for_texts(pa.array(np.add.reduceat(own, first[:-1]))),
+                for_texts(pa.array(path)),
+            ], ["row", "id", "word", "n", "known", "own", "path"])
+
+    parts = source.mapInArrow(run, f"row long, id {id_type}, word long, n long, known long, own double, path double")
+    is_text, seen = F.col("path").isNotNull(), F.col("count").isNotNull()
     joined = parts.join(counts.select("word", F.col("n").alias("count")), "word", "left")
-    total = joined.groupBy("id").agg(
-        F.sum(F.when(~is_word, F.col("n"))).alias("n_tokens"),
-        F.sum(F.when(is_word & seen, F.col("n")).otherwise(F.col("known"))).alias("n_known"),
-        F.sum(F.when(is_word, F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + PRIOR))
-              .otherwise(F.col("own"))).alias("own"),
+    total = joined.groupBy("row").agg(
+        F.any_value("id", True).alias("id"),
+        F.sum(F.when(is_text, F.col("n"))).alias("n_tokens"),
+        F.sum(F.when(is_text, F.col("known")).when(seen, F.col("n"))).alias("n_known"),
+        F.sum(F.when(is_text, F.col("own")).otherwise(
+            F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + PRIOR))).alias("own"),
         F.sum("path").alias("path"))
     everything = float(np.log10(words.tokens + PRIOR * (words.words + 1)))
     return total.select(F.col("id").alias(key), "n_tokens", "n_known",

@@ -48,6 +48,14 @@ def test_forward_and_expected_counts_match_all_paths():
     assert np.allclose(found.start, start) and np.allclose(found.move, move) and np.allclose(found.emit, emit)
 
 
+def test_a_part_that_goes_on_from_another_counts_no_start():
+    model = random_model(3, 4)
+    classes = np.array([0, 1, 2, 3, 1, 2, 0], np.int32)
+    whole, rest = expected_counts(model, classes, np.array([0, 4])), np.array([True, False])
+    both = expected_counts(model, classes, np.array([0, 4, 7]), rest)
+    assert np.allclose(both.start, whole.start) and math.isclose(both.emit.sum(), 7) and math.isclose(both.move.sum(), 5)
+
+
 def corpus():
     """Texts in one of two made-up languages, so a model with states can do better than single counts."""
     rng = random.Random(1)
@@ -96,3 +104,15 @@ def test_training_on_nothing_still_scores(documents):
     model = train(docs.where("false"), words, states=2)
     row = score_texts(docs, counts, words, model).first()
     assert row.n_tokens == 3 and row.n_known == 0 and row.base_score == 0 and math.isfinite(row.score)
+
+
+def test_every_row_gets_its_own_score_and_no_task_gets_a_row_of_each(spark, documents):
+    seen = documents(corpus()[:100])
+    counts = materialise(count_words(seen), "test-counts")
+    words = vocabulary(counts, 5)
+    model = train(seen, words, states=2, iterations=2)
+    rows = spark.createDataFrame([(1, "x1x"), (1, "x1x x2x"), (None, "new"), (None, None)] + [(2, "")] * 300,
+                                 "doc_id long, text string")
+    scores = score_texts(materialise(rows, "test-rows"), counts, words, model).collect()
+    tokens = Counter((r.doc_id, r.n_tokens) for r in scores)
+    assert tokens == {(1, 2): 1, (1, 3): 1, (None, 2): 1, (None, 1): 1, (2, 1): 300}
