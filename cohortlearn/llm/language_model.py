@@ -202,8 +202,8 @@ def train(docs: DataFrame, words: Vocabulary, text: str = "text", states: int =
     states are still alike; as long as the gains grow, training goes on.
 
     States start from the corpus's class shares, tilted at random, and tend to
-    persist. Each round goes ``STEP`` times as far as the Baum-Welch step, which
-    needs about half as many rounds; where that lowers the probability of the
+    persist. Each round goes ``STEP`` times as far as the Baum-Welch step, so that
+    fewer rounds are needed; where that lowers the probability of the
     texts, training returns to the plain step. Long texts are learned from in
     parts. Class sequences are stored once in the shared folder and read in
     every round. Each partition returns sums of the size of the model, which
