@@ -39,7 +39,7 @@ def build_session(app_name: str = "cohortlearn", master: str | None = None,
     return spark
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -51,7 +51,7 @@ def ship_package(spark: SparkSession) -> None:
     files once per Spark context.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="cohortlearn-py-"), "cohortlearn.zip")
@@ -62,7 +62,7 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
 
 
 def shared_root(spark: SparkSession) -> str:
