@@ -1,21 +1,24 @@
-"""Binary classifiers on sparse design matrices, fitted with Spark MLlib.
+"""Binary classifiers on sparse design matrices.
 
 The four models of the mortality study: L2 logistic regression and a linear
 support vector classifier on unstandardised features with inverse penalty
 strength ``C`` (``regParam = 1 / (C * n)`` turns MLlib's mean loss into the
 summed-loss objective ``1/2 |w|^2 + C * sum(loss)``), a depth-5 Gini tree and
-50 gradient-boosted trees of depth 6 at rate 0.17. Every fit is an MLlib
-distributed optimisation: executors compute gradients or split statistics
-over their partitions and the driver only combines fixed-size summaries.
+50 gradient-boosted trees of depth 6 at rate 0.17. Every fit is a distributed
+optimisation: executors compute gradients or split statistics over their
+partitions and the driver only combines fixed-size summaries. The first three
+are MLlib's; boosting passes over the rows 300 times, which its dense histograms
+make slow for sparse rows, so :mod:`~cohortlearn.operators.boosting` does it.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
-                                       LinearSVC, LogisticRegression)
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlearn.operators.boosting import GradientBoosting
+
 SEED = 1
 # Linear fits end when they have converged; this many iterations mean that they do not.
 MAX_ITERATIONS = 2_000
@@ -42,10 +45,9 @@ def decision_tree(max_depth: int = 5, max_bins: int = 32) -> DecisionTreeClassif
 
 
 def gradient_boosting(n_trees: int = 50, rate: float = 0.17, max_depth: int = 6,
-                      max_bins: int = 32) -> GBTClassifier:
+                      max_bins: int = 32) -> GradientBoosting:
     """Gradient-boosted regression trees on the logistic loss."""
-    return GBTClassifier(maxIter=n_trees, stepSize=rate, maxDepth=max_depth,
-                         maxBins=max_bins, lossType="logistic", seed=SEED)
+    return GradientBoosting(n_trees, rate, max_depth, max_bins, SEED)
 
 
 def estimator(name: str, n_train: int):

@@ -27,10 +27,11 @@ from cohortlearn.sources.tables import read_table
 
 # Training rows per partition. A linear model passes over all rows once per
 # iteration, so its partitions are large enough that task start-up does not
-# dominate. Tree histograms cost time per row and feature, and are spread more.
+# dominate. Boosting passes over sparse rows as often and needs even less time for
+# one. The single tree's histograms cost time per row and feature, and are spread more.
 LINEAR_ROWS = 20_000
+BOOSTING_ROWS = 100_000
 TREE_ROWS = 1_000
-TREE_MODELS = ("Decision Tree", "Gradient Boosting")
 # Merging tree histograms, one per partition, stays cheap up to this many partitions a core.
 PARTITIONS_PER_CORE = 4
 
@@ -40,10 +41,10 @@ FITS_AT_ONCE = 5
 
 
 @contextmanager
-def laid_out(design: DataFrame, trees: bool = False) -> Iterator[tuple[DataFrame, int]]:
+def laid_out(design: DataFrame, trees: bool = False, rows: int = LINEAR_ROWS) -> Iterator[tuple[DataFrame, int]]:
     """Training rows held in memory in evenly filled partitions, and their number."""
     n = design.count()
-    parts = math.ceil(n / LINEAR_ROWS)
+    parts = math.ceil(n / rows)
     if trees:
         most = PARTITIONS_PER_CORE * design.sparkSession.sparkContext.defaultParallelism
         parts = max(parts, min(math.ceil(n / TREE_ROWS), most))
@@ -56,7 +57,8 @@ def laid_out(design: DataFrame, trees: bool = False) -> Iterator[tuple[DataFrame
 
 def fit(name: str, design: DataFrame):
     """Model ``name`` trained on the ``label`` and ``features`` of ``design``."""
-    with laid_out(design.select("label", "features"), trees=name in TREE_MODELS) as (train, n):
+    rows = BOOSTING_ROWS if name == "Gradient Boosting" else LINEAR_ROWS
+    with laid_out(design.select("label", "features"), name == "Decision Tree", rows) as (train, n):
         return classify.fit(name, train, n)
 
 
