@@ -30,7 +30,8 @@ from cohortlearn.operators.experience import ALPHA, GAMMA, N_ACTIONS, N_STATES,
 from cohortlearn.session import cut_lineage, ship_package
 
 _Q_SCHEMA = "agent_id long, state int, action int, q double"
-_STEP_SCHEMA = "agent_id long, episode_id long, seq int, q_after double, next_action int"
+_STEP_SCHEMA = "agent_id long, episode_id long, seq int, state int, action int, " \
+    "q_after double, next_action int"
 
 
 def learn(table: np.ndarray, states, actions, rewards, next_states, alpha: float,
@@ -41,36 +42,43 @@ def learn(table: np.ndarray, states, actions, rewards, next_states, alpha: float
     (lowest on ties) in the state it led to.
     """
     keep = 1.0 - alpha
-    q_after, next_action = np.empty(len(states)), np.empty(len(states), dtype="int32")
-    for i, (s, a, r, s2) in enumerate(zip(states, actions, rewards, next_states)):
-        table[s, a] = keep * table[s, a] + alpha * (r + gamma * table[s2].max())
-        q_after[i] = table[s, a]
-        next_action[i] = table[s2].argmax()
-    return q_after, next_action
+    q_after, next_action = [], []
+    # Lists of a few numbers are much faster to read one by one than arrays, but
+    # their maximum is only defined for numbers that can be ordered.
+    finite = np.isfinite(table).all() and np.isfinite(rewards).all()
+    largest, place = (max, list.index) if finite else (np.max, lambda row, _: int(np.argmax(row)))
+    cells = table.tolist()
+    for s, a, r, s2 in zip(states.tolist(), actions.tolist(), rewards.tolist(), next_states.tolist()):
+        row, following = cells[s], cells[s2]
+        row[a] = keep * row[a] + alpha * (r + gamma * largest(following))
+        q_after.append(row[a])
+        next_action.append(place(following, largest(following)))
+    table[:] = cells
+    return np.array(q_after, "float64"), np.array(next_action, "int32")
 
 
 def _fold(batches: Iterator[pd.DataFrame], alpha: float, gamma: float, n_states: int,
           n_actions: int, steps: bool, start: np.ndarray | None = None,
-          start_touched: set | None = None) -> Iterator[pd.DataFrame]:
+          start_touched: np.ndarray | None = None) -> Iterator[pd.DataFrame]:
     """Apply transitions (sorted by agent, then replay order) batch by batch.
 
     With ``steps`` it yields one row per transition (value after the update
     and the greedy action in the next state); otherwise the final value of
     every cell each agent updated, emitted as soon as the agent's rows end.
     ``start`` and ``start_touched`` optionally give the table (and the cells
-    already updated) every learner starts from.
+    already updated) every learner starts from. Rows marked ``saved`` hold, as
+    their reward, a cell of the table that their agent starts from.
     """
     current, table, touched = None, None, None
 
     def final(agent):
-        cells = sorted(touched)
-        return pd.DataFrame({
-            "agent_id": np.full(len(cells), agent, dtype="int64"),
-            "state": np.array([c[0] for c in cells], dtype="int32"),
-            "action": np.array([c[1] for c in cells], dtype="int32"),
-            "q": np.array([table[c] for c in cells], dtype="float64")})
+        state, action = np.nonzero(touched)
+        return pd.DataFrame({"agent_id": np.full(len(state), agent, dtype="int64"),
+                             "state": state.astype("int32"), "action": action.astype("int32"),
+                             "q": table[state, action]})
 
     for pdf in batches:
+        saved = pdf["saved"].to_numpy() if "saved" in pdf else np.zeros(len(pdf), bool)
         agents = pdf["agent_id"].to_numpy()
         states = pdf["state"].to_numpy()
         actions = pdf["action"].to_numpy()
@@ -85,19 +93,22 @@ def _fold(batches: Iterator[pd.DataFrame], alpha: float, gamma: float, n_states:
                     done.append(final(current))
                 current = agents[first]
                 table = np.zeros((n_states, n_actions))
-                touched = set()
+                touched = np.zeros((n_states, n_actions), bool)
                 if start is not None:
                     table[:] = start
-                    touched.update(start_touched or ())
-            part = slice(first, last)
+                    touched |= start_touched
+            begin = first + int(saved[first:last].sum())
+            table[states[first:begin], actions[first:begin]] = rewards[first:begin]
+            part = slice(begin, last)
             q_after[part], next_action[part] = learn(table, states[part], actions[part], rewards[part],
                                                      nexts[part], alpha, gamma)
-            touched.update(zip(states[part].tolist(), actions[part].tolist()))
+            touched[states[part], actions[part]] = True
         if steps:
             yield pd.DataFrame({"agent_id": agents.astype("int64"),
                                 "episode_id": pdf["episode_id"].to_numpy().astype("int64"),
                                 "seq": pdf["seq"].to_numpy().astype("int32"),
-                                "q_after": q_after, "next_action": next_action})
+                                "state": states.astype("int32"), "action": actions.astype("int32"),
+                                "q_after": q_after, "next_action": next_action})[~saved]
         for part in done:
             yield part
     if current is not None and not steps:
@@ -126,7 +137,26 @@ def replay_steps(trans: DataFrame, alpha: float = ALPHA, gamma: float = GAMMA,
     def run(batches):
         return _fold(batches, alpha, gamma, n_states, n_actions, steps=True)
     ship_package(trans.sparkSession)
-    return _agent_sorted(trans).mapInPandas(run, _STEP_SCHEMA)
+    return _agent_sorted(trans).mapInPandas(run, _STEP_SCHEMA).drop("state", "action")
+
+
+def continue_steps(trans: DataFrame, q: DataFrame, alpha: float = ALPHA, gamma: float = GAMMA,
+                   n_states: int = N_STATES, n_actions: int = N_ACTIONS) -> DataFrame:
+    """Like :func:`replay_steps`, with the updated cell, for agents that start from their cells in ``q``.
+
+    An agent's cells come before its steps in one sorted stream, so a task
+    holds one batch of rows and one table, however many steps an agent has.
+    """
+    def run(batches):
+        return _fold(batches, alpha, gamma, n_states, n_actions, steps=True)
+    ship_package(trans.sparkSession)
+    steps = trans.select("agent_id", "episode_id", "seq", "state", "action", "reward", "next_state",
+                         F.lit(False).alias("saved"))
+    cells = q.select("agent_id", F.lit(0).cast("long").alias("episode_id"), F.lit(0).alias("seq"), "state", "action",
+                     F.col("q").alias("reward"), F.lit(0).alias("next_state"), F.lit(True).alias("saved"))
+    return (steps.unionByName(cells).repartition("agent_id")
+            .sortWithinPartitions("agent_id", F.desc("saved"), *order_of(["agent_id"]))
+            .mapInPandas(run, _STEP_SCHEMA))
 
 
 def replay_pooled_q(spark: SparkSession, trans: DataFrame, work_dir: str,
@@ -149,19 +179,19 @@ def replay_pooled_q(spark: SparkSession, trans: DataFrame, work_dir: str,
      .write.mode("overwrite").parquet(sorted_dir))
     from cohortlearn.sources.svmlight import part_files
     table = np.zeros((n_states, n_actions))
-    touched: set = set()
+    touched = np.zeros((n_states, n_actions), bool)
     for path in part_files(spark, sorted_dir):
         part = (spark.read.parquet(path).coalesce(1).sortWithinPartitions(*order)
                 .select(F.lit(0).cast("long").alias("agent_id"), "state", "action", "reward",
                         "next_state"))
-        def run(batches, start=table.copy(), start_touched=set(touched)):
+        def run(batches, start=table.copy(), start_touched=touched.copy()):
             return _fold(batches, alpha, gamma, n_states, n_actions, steps=False,
                          start=start, start_touched=start_touched)
         cells = part.mapInPandas(run, _Q_SCHEMA).collect()
         for row in cells:
             table[row.state, row.action] = row.q
-            touched.add((row.state, row.action))
-    rows = [(int(s), int(a), float(table[s, a])) for s, a in sorted(touched)]
+            touched[row.state, row.action] = True
+    rows = [(int(s), int(a), float(table[s, a])) for s, a in np.argwhere(touched)]
     return spark.createDataFrame(rows, "state int, action int, q double")
 
 

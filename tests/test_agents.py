@@ -5,10 +5,12 @@ jobs against SQL."""
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlearn.operators import experience as ex
 from cohortlearn.operators import qlearning as ql
@@ -213,3 +215,39 @@ def test_invalid_observations_are_written(spark, folder):
     distinct = spark.read.parquet(f"{root}/agent_observations.parquet").select("episode_id", "seq").distinct()
     assert rejected.where("reason IS NULL").count() == 0
     assert valid + rejected.count() == distinct.count()
+
+
+def test_a_replayed_step_is_cheap_and_exact():
+    rng = np.random.default_rng(1)
+    n = 100_000
+    steps = rng.integers(0, 100, n), rng.integers(0, 4, n), rng.normal(size=n), rng.integers(0, 100, n)
+    for rewards in (steps[2], np.where(np.arange(n) == 500, np.nan, steps[2])):
+        want, values, actions = np.zeros((100, 4)), [], []
+        start = time.perf_counter()
+        for s, a, r, s2 in zip(steps[0], steps[1], rewards, steps[3]):
+            want[s, a] = 0.8 * want[s, a] + 0.2 * (r + 0.9 * want[s2].max())
+            values.append(want[s, a])
+            actions.append(want[s2].argmax())
+        plain = time.perf_counter() - start
+        table, start = np.zeros((100, 4)), time.perf_counter()
+        q_after, next_action = ql.learn(table, steps[0], steps[1], rewards, steps[3], 0.2, 0.9)
+        taken = time.perf_counter() - start
+        np.testing.assert_allclose(table, want, rtol=1e-12)
+        np.testing.assert_allclose(q_after, values, rtol=1e-12)
+        assert next_action.tolist() == actions
+        assert np.isnan(rewards).any() or taken < plain / 2
+
+
+def test_steps_continue_from_saved_cells_across_small_batches(spark):
+    trans = ex.transitions(spark.read.parquet(f"{sf_dir('0.001')}/agent_observations.parquet")).cache()
+    early = F.col("episode_id") < trans.approxQuantile("episode_id", [0.5], 0)[0]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        late = ql.continue_steps(trans.where(~early), ql.replay_q(trans.where(early)))
+        assert "CoGroups" not in late._jdf.queryExecution().toString()  # no agent's steps are held at once
+        got = {(r.episode_id, r.seq): (r.q_after, r.next_action) for r in late.collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    want = {(r.episode_id, r.seq): (r.q_after, r.next_action) for r in ql.replay_steps(trans).where(~early).collect()}
+    assert got == want and len(got) > 100
