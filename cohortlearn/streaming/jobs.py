@@ -15,15 +15,12 @@ the state store between batches and across restarts.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlearn.functions import parse_day
 from cohortlearn.operators import experience as ex
 from cohortlearn.operators import features as fx
-from cohortlearn.operators.qlearning import learn
 from cohortlearn.sources.keyed import KeyedTable
 from cohortlearn.sources.tables import RAW_SCHEMAS
 from cohortlearn.sources.typed import type_events
@@ -211,33 +208,6 @@ def agent_models(log: DataFrame) -> DataFrame:
                         ["agent_id", "state", "action"])
 
 
-_STEP_COLUMNS = "agent_id long, episode_id long, seq int, state int, action int, " \
-    "q_after double, next_action int"
-
-
-def _continue_learner(alpha: float, gamma: float, n_states: int, n_actions: int):
-    """A cogroup function: one agent's new transitions applied to its saved Q cells."""
-    def run(steps: pd.DataFrame, saved: pd.DataFrame) -> pd.DataFrame:
-        if steps.empty:
-            return pd.DataFrame({
-                "agent_id": np.array([], "int64"), "episode_id": np.array([], "int64"),
-                "seq": np.array([], "int32"), "state": np.array([], "int32"),
-                "action": np.array([], "int32"), "q_after": np.array([], "float64"),
-                "next_action": np.array([], "int32")})
-        table = np.zeros((n_states, n_actions))
-        if not saved.empty:
-            table[saved["state"].to_numpy(), saved["action"].to_numpy()] = saved["q"].to_numpy()
-        steps = steps.sort_values(["episode_id", "seq"])
-        s, a = steps["state"].to_numpy(), steps["action"].to_numpy()
-        r, s2 = steps["reward"].to_numpy(), steps["next_state"].to_numpy()
-        q_after, next_action = learn(table, s, a, r, s2, alpha, gamma)
-        return pd.DataFrame({"agent_id": steps["agent_id"].to_numpy(),
-                             "episode_id": steps["episode_id"].to_numpy(),
-                             "seq": steps["seq"].to_numpy(), "state": s, "action": a,
-                             "q_after": q_after, "next_action": next_action})
-    return run
-
-
 def _newest_step(steps: DataFrame) -> DataFrame:
     """The last ``(episode_id, seq)`` of each agent's steps."""
     return steps.groupBy("agent_id").agg(F.max(F.struct("episode_id", "seq")).alias("_m")) \
@@ -259,8 +229,8 @@ def maintain_q_tables(spark: SparkSession, source: str, out_dir: str, once: bool
     learner state of every agent (its Q cells and the last step applied, in
     ``(episode_id, seq)`` order) is a versioned table written with each
     batch, so a restart continues from the last completed batch. A batch
-    applies only the steps its observations complete, one agent per group,
-    starting from the agent's saved cells, and writes the value after each
+    applies only the steps its observations complete, in one sorted stream
+    after each agent's saved cells, and writes the value after each
     step and the greedy next action to ``out_dir/steps``. A step that lands
     at or before an agent's last applied step (a late observation) would
     change the order, so that agent alone is replayed from its stored
@@ -273,7 +243,6 @@ def maintain_q_tables(spark: SparkSession, source: str, out_dir: str, once: bool
     q_schema = "agent_id long, state int, action int, q double"
     front_schema = "agent_id long, episode_id long, seq int"
     ship_package(spark)
-    learner = _continue_learner(alpha, gamma, ex.N_STATES, ex.N_ACTIONS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         stored = _store_batch(batch, batch_id, store)
@@ -294,11 +263,8 @@ def maintain_q_tables(spark: SparkSession, source: str, out_dir: str, once: bool
         replayed = fresh.join(last, "agent_id").where(behind).select("agent_id").distinct()
         continued = fresh.join(replayed, "agent_id", "left_anti")
 
-        steps_c = (continued.groupBy("agent_id")
-                   .cogroup(q_prev.join(continued.select("agent_id").distinct(), "agent_id",
-                                        "left_semi").groupBy("agent_id"))
-                   .applyInPandas(learner, _STEP_COLUMNS))
-        steps_c = steps_c.persist()
+        saved = q_prev.join(continued.select("agent_id").distinct(), "agent_id", "left_semi")
+        steps_c = ql.continue_steps(continued, saved, alpha, gamma).persist()
         cells_c = steps_c.groupBy("agent_id", "state", "action").agg(
             F.max_by("q_after", F.struct("episode_id", "seq")).alias("q"))
         own = spark.read.parquet(store).drop("batch").join(replayed, "agent_id", "left_semi")
