@@ -14,8 +14,7 @@ depend on the order of the rows, and a second fit gives the same trees.
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -218,39 +217,48 @@ def best_splits(parts: Iterable[tuple[int, tuple]], open_nodes: np.ndarray, bins
                    left[:, i, b].tolist(), right[:, i, b].tolist())
 
 
-def grow(blocks: RDD, first_tree: bool, max_depth: int, bins: Bins, ranges: np.ndarray) -> Tree:
-    """One regression tree on the residuals of ``blocks``, a level at a time."""
-    levels, values = [], np.zeros(2 ** (max_depth + 1) - 1)
-    open_nodes, n_ranges = np.array([0]), len(ranges) - 1
-    shared = blocks.context.broadcast((bins, ranges))
+def grow_levels(best_of: Callable, max_depth: int) -> Tree:
+    """A tree grown a level at a time; ``best_of(levels, open_nodes)`` finds what :func:`best_splits` yields."""
+    levels, values, open_nodes = [], np.zeros(2 ** (max_depth + 1) - 1), np.array([0])
     for _ in range(max_depth):
-        def sums(block, levels=list(levels), nodes=open_nodes):
-            return level_sums(block, levels, nodes, first_tree, *shared.value)
-
-        def splits(parts, nodes=open_nodes):
-            # One block's ranges follow each other; shuffled, each partition holds one range of all blocks.
-            for _, same in itertools.groupby(parts, key=lambda part: part[0]):
-                yield from best_splits(same, nodes, *shared.value)
-
-        summed = blocks.flatMap(sums)
-        if blocks.getNumPartitions() > 1:
-            summed = summed.partitionBy(n_ranges, int)
         best: dict[int, tuple] = {}
-        for found in sorted(summed.mapPartitions(splits).collect(), key=lambda s: (-s[1], s[2], s[3])):
+        for found in sorted(best_of(levels, open_nodes), key=lambda s: (-s[1], s[2], s[3])):
             best.setdefault(found[0], found)
         if not best:
             break
-        levels.append([Split(node, feature, b) for node, _, feature, b, _, _ in best.values()])
+        levels = [*levels, [Split(node, feature, b) for node, _, feature, b, _, _ in best.values()]]
         for node, *_, left, right in best.values():
             for child, (rows, wanted) in ((2 * node + 1, left), (2 * node + 2, right)):
                 values[child] = wanted / SCALE / rows
         open_nodes = np.array(sorted(c for node in best for c in (2 * node + 1, 2 * node + 2)))
-    if not levels:
+    return Tree(levels, values)
+
+
+def grow(blocks: RDD, first_tree: bool, max_depth: int, bins: Bins, ranges: np.ndarray) -> Tree:
+    """One regression tree on the residuals of ``blocks``: a job for each level, or one in all for a single block."""
+    shared = blocks.context.broadcast((bins, ranges))
+
+    def of_one_block(block):
+        def best_of(levels, nodes):
+            for part in level_sums(block, levels, nodes, first_tree, *shared.value):
+                yield from best_splits([part], nodes, *shared.value)
+        return grow_levels(best_of, max_depth)
+
+    def of_all_blocks(levels, nodes):
+        return (blocks.flatMap(lambda block: level_sums(block, levels, nodes, first_tree, *shared.value))
+                .partitionBy(len(ranges) - 1, int)
+                .mapPartitions(lambda parts: best_splits(parts, nodes, *shared.value)).collect())
+
+    if blocks.getNumPartitions() == 1:
+        tree = blocks.map(of_one_block).collect()[0]
+    else:
+        tree = grow_levels(of_all_blocks, max_depth)
+    if not tree.levels:
         wanted, rows = blocks.map(lambda b: (residuals(b, first_tree).sum(), len(b.labels))) \
             .reduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
-        values[0] = wanted / SCALE / rows
+        tree.values[0] = wanted / SCALE / rows
     shared.unpersist()
-    return Tree(levels, values)
+    return tree
 
 
 def advance(block: Block, tree: Tree, weight: float, bins: Bins) -> Block:
