@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from multiprocessing.pool import ThreadPool
 
@@ -36,7 +36,7 @@ TREE_ROWS = 1_000
 PARTITIONS_PER_CORE = 4
 
 FOLDS = 5
-# Fits of small data mostly wait for the scheduler, so several run at once.
+# A fit is many short jobs and leaves cores idle between them, so several run at once.
 FITS_AT_ONCE = 5
 
 
@@ -45,9 +45,11 @@ def laid_out(design: DataFrame, trees: bool = False, rows: int = LINEAR_ROWS) ->
     """Training rows held in memory in evenly filled partitions, and their number."""
     n = design.count()
     parts = math.ceil(n / rows)
+    cores = design.sparkSession.sparkContext.defaultParallelism
     if trees:
-        most = PARTITIONS_PER_CORE * design.sparkSession.sparkContext.defaultParallelism
-        parts = max(parts, min(math.ceil(n / TREE_ROWS), most))
+        parts = max(parts, min(math.ceil(n / TREE_ROWS), PARTITIONS_PER_CORE * cores))
+    elif parts > 1:
+        parts = max(parts, min(math.ceil(n / LINEAR_ROWS), cores))
     held = design.repartition(max(1, parts)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield held, n
@@ -94,6 +96,12 @@ def predict_gbt(spark: SparkSession, root: str) -> DataFrame:
     return _predictions(spark, root, "Gradient Boosting")
 
 
+def _at_once(spark: SparkSession, task: Callable, inputs: Iterable) -> list:
+    """Results of ``task`` for all ``inputs``, ``FITS_AT_ONCE`` at a time."""
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        return pool.map(inheritable_thread_target(spark)(task), inputs, chunksize=1)
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, parts)
 
@@ -101,8 +109,10 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """All four models trained on the same rows and scored on the same lines."""
     study = Study(spark, root)
-    scored = _union([study.predict(name).select(F.lit(name).alias("model"), "label", "prediction")
-                     for name in classify.MODEL_NAMES])
+    lines = materialise(study.test, "validation-rows")
+    models = _at_once(spark, lambda name: fit(name, study.train), classify.MODEL_NAMES)
+    scored = _union([classify.predict(model, lines, "line_no").select(F.lit(name).alias("model"), "label", "prediction")
+                     for name, model in zip(classify.MODEL_NAMES, models)])
     counts = mx.confusion_counts(scored, ["model"])
     return counts.select("model", *mx.metric_columns())
 
@@ -131,7 +141,5 @@ def model_cross_validation(spark: SparkSession, root: str) -> DataFrame:
         return scored.select(F.lit(name).alias("model"), "fold", "label", "prediction")
 
     tasks = [(name, held_out) for name in classify.MODEL_NAMES for held_out in sorted(labels)]
-    with ThreadPool(FITS_AT_ONCE) as pool:
-        parts = pool.map(inheritable_thread_target(spark)(predicted), tasks)
-    counts = mx.confusion_counts(_union(parts), ["model", "fold"])
+    counts = mx.confusion_counts(_union(_at_once(spark, predicted, tasks)), ["model", "fold"])
     return counts.select("model", "fold", "n", (F.col("tp") + F.col("fn")).alias("n_positive"), *mx.metric_columns())

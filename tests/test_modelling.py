@@ -3,12 +3,15 @@ majority class on the hold-out file, and the metric report obeys its laws."""
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlearn.operators import metrics as mx
 from cohortlearn.operators import classify
 from cohortlearn.operators.classify import MODEL_NAMES
+from cohortlearn.plans import modelling
 from cohortlearn.plans.featurisation import Cohort
 from cohortlearn.plans.modelling import Study, fit, laid_out, model_comparison, model_cross_validation
 from conftest import sf_dir, write_tables
@@ -77,3 +80,14 @@ def test_comparison_reports_every_model(spark):
     assert set(report) == set(MODEL_NAMES)
     for r in report.values():
         assert all(0.0 <= value <= 1.0 for value in (r.accuracy, r.auc, r.precision, r.recall, r.f1))
+
+
+def test_comparison_fits_its_models_at_the_same_time(spark, monkeypatch):
+    all_started = threading.Barrier(len(MODEL_NAMES), timeout=60)
+
+    def fit_together(name, design):
+        all_started.wait()
+        return fit("Decision Tree", design)
+
+    monkeypatch.setattr(modelling, "fit", fit_together)
+    assert {r.model for r in model_comparison(spark, sf_dir("0.001")).collect()} == set(MODEL_NAMES)
