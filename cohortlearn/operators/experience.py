@@ -157,15 +157,17 @@ def _bucket_positions(trans: DataFrame, by: list[str]) -> DataFrame:
 
 def _bucket_offsets(sizes: DataFrame, cell: list[str]) -> DataFrame:
     """Per group and bucket: rows in earlier buckets (``_offset``), in later
-    buckets (``_after``) and in the whole group (``_N``)."""
-    ordered = Window.partitionBy(*cell).orderBy("_bucket")
+    buckets (``_after``) and in the whole group (``_N``).
+
+    Later rows are what the others leave of the group: a window frame that
+    ends with the group is summed anew for every bucket.
+    """
+    upto = Window.partitionBy(*cell).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return sizes.select(
-        *cell, "_bucket", "_c",
-        F.coalesce(F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
-        F.coalesce(F.sum("_c").over(ordered.rowsBetween(1, Window.unboundedFollowing)),
-                   F.lit(0)).alias("_after"),
-        F.sum("_c").over(Window.partitionBy(*cell)).alias("_N"))
+        *cell, "_bucket", "_c", F.sum("_c").over(upto).alias("_upto"),
+        F.sum("_c").over(Window.partitionBy(*cell)).alias("_N")).select(
+        *cell, "_bucket", "_c", (F.col("_upto") - F.col("_c")).alias("_offset"),
+        (F.col("_N") - F.col("_upto")).alias("_after"), "_N")
 
 
 def transition_probs(trans: DataFrame, by: list[str], n_states: int = N_STATES,

@@ -159,6 +159,23 @@ def continue_steps(trans: DataFrame, q: DataFrame, alpha: float = ALPHA, gamma:
             .mapInPandas(run, _STEP_SCHEMA))
 
 
+_PACKED = {"state": "int32", "action": "int32", "reward": "float64", "next_state": "int32"}
+
+
+def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for each batch of steps: its place in the partition, and every column as bytes."""
+    for place, pdf in enumerate(batches):
+        yield pd.DataFrame({"place": [place], **{c: [pdf[c].to_numpy(kind).tobytes()] for c, kind in _PACKED.items()}})
+
+
+def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches of steps that :func:`_pack` was given, as steps of one learner."""
+    for pdf in batches:
+        for row in pdf.itertuples():
+            yield pd.DataFrame({"agent_id": 0, **{c: np.frombuffer(getattr(row, c), kind)
+                                                  for c, kind in _PACKED.items()}})
+
+
 def replay_pooled_q(spark: SparkSession, trans: DataFrame, work_dir: str,
                     alpha: float = ALPHA, gamma: float = GAMMA, n_states: int = N_STATES,
                     n_actions: int = N_ACTIONS, rows_per_part: int = 1_000_000) -> DataFrame:
@@ -167,7 +184,9 @@ def replay_pooled_q(spark: SparkSession, trans: DataFrame, work_dir: str,
     The transitions are range-sorted into ordered part files under
     ``work_dir``; each part is then folded by one task starting from the
     table the previous part ended with, so no task reads more than one part
-    and only the 400-cell table passes between parts.
+    and only the 400-cell table passes between parts. Parts are folded one
+    after the other, so all else is done before, for all parts at once: the
+    files hold sorted batches of steps, ready to be learned from.
     """
     ship_package(spark)
     order = order_of([])
@@ -176,16 +195,15 @@ def replay_pooled_q(spark: SparkSession, trans: DataFrame, work_dir: str,
     sorted_dir = f"{work_dir}/pooled_order"
     (trans.select(*order, "state", "action", "reward", "next_state")
      .repartitionByRange(parts, *order).sortWithinPartitions(*order)
+     .mapInPandas(_pack, "place int, state binary, action binary, reward binary, next_state binary")
      .write.mode("overwrite").parquet(sorted_dir))
     from cohortlearn.sources.svmlight import part_files
     table = np.zeros((n_states, n_actions))
     touched = np.zeros((n_states, n_actions), bool)
     for path in part_files(spark, sorted_dir):
-        part = (spark.read.parquet(path).coalesce(1).sortWithinPartitions(*order)
-                .select(F.lit(0).cast("long").alias("agent_id"), "state", "action", "reward",
-                        "next_state"))
+        part = spark.read.parquet(path).coalesce(1).sortWithinPartitions("place")
         def run(batches, start=table.copy(), start_touched=touched.copy()):
-            return _fold(batches, alpha, gamma, n_states, n_actions, steps=False,
+            return _fold(_unpack(batches), alpha, gamma, n_states, n_actions, steps=False,
                          start=start, start_touched=start_touched)
         cells = part.mapInPandas(run, _Q_SCHEMA).collect()
         for row in cells:

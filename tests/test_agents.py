@@ -5,6 +5,7 @@ jobs against SQL."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 import time
 
 import numpy as np
@@ -107,6 +108,25 @@ def test_replay_matches_brute_force(spark):
     assert pooled == pytest.approx(brute_replay(trans, ex.order_of([])))
 
 
+def test_pooled_replay_keeps_the_order_across_parts_and_batches(spark, folder):
+    trans = ex.transitions(ag._log(spark, sf_dir("0.001"))).cache()
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        got = cells(ql.replay_pooled_q(spark, trans, folder, rows_per_part=600))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert got == pytest.approx(brute_replay(trans.toPandas(), ex.order_of([])))
+
+
+def test_rewards_of_a_long_history_are_not_summed_anew_for_every_hour(spark):
+    trans = ex.transitions(ag._log(spark, sf_dir("0.001")))
+    for by in ([], ["agent_id"]):
+        plan = ex.reward_model(trans, by)._jdf.queryExecution().optimizedPlan().toString()
+        to_the_end = re.findall(r"specifiedwindowframe\(RowFrame, ([^,]+), unboundedfollowing", plan)
+        assert "specifiedwindowframe" in plan and set(to_the_end) <= {"unboundedpreceding$()"}
+
+
 def test_converged_planning_is_a_fixed_point(spark):
     root = sf_dir("0.001")
     q = ag.rl_planned_q_converged(spark, root).toPandas()
