@@ -205,20 +205,23 @@ def train(docs: DataFrame, words: Vocabulary, text: str = "text", states: int =
     persist. Each round goes ``STEP`` times as far as the Baum-Welch step, so that
     fewer rounds are needed; where that lowers the probability of the
     texts, training returns to the plain step. Long texts are learned from in
-    parts. Class sequences are stored once in the shared folder and read in
-    every round. Each partition returns sums of the size of the model, which
+    parts. Class sequences are stored once in the shared folder, as bytes that
+    need no conversion when every round reads them. Each partition returns sums of the size of the model, which
     are added up block by block.
     """
     frequent, width = words.hashes, len(words.class_counts)
+    kind = _class_type(width)
 
     def encode(batches):
         for batch in slices(batches, 0):
             hashes, ending, first = _token_hashes(batch.column(0))
             classes, _ = _classes(hashes, ending, frequent)
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(
-                pa.array(first.astype(np.int32)), pa.array(classes))], ["classes"])
+            ends = (first * kind.itemsize).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), len(first) - 1, [None, pa.py_buffer(ends), pa.py_buffer(classes.astype(kind))]
+            ).cast(pa.binary())], ["classes"])
 
-    stored = materialise(docs.select(text).mapInArrow(encode, "classes array<int>"), "word-classes")
+    stored = materialise(docs.select(text).mapInArrow(encode, "classes binary"), "word-classes")
     random = np.random.default_rng(seed)
     share = (words.class_counts + PRIOR) / (words.class_counts + PRIOR).sum()
     emit = share * random.uniform(0.5, 1.5, (states, width))
@@ -240,6 +243,11 @@ def train(docs: DataFrame, words: Vocabulary, text: str = "text", states: int =
     return plain
 
 
+def _class_type(width: int) -> np.dtype:
+    """The smallest type that stored class sequences of ``width`` classes need."""
+    return np.dtype(np.uint16 if width <= 1 << 16 else np.int32)
+
+
 def _all_counts(stored: DataFrame, model: Model) -> Counts:
     """Expected counts of all stored class sequences under the model."""
     states, width = model.emit.shape
@@ -247,7 +255,7 @@ def _all_counts(stored: DataFrame, model: Model) -> Counts:
 
     def expect(batches):
         total = None
-        for batch in _sequences(batches):
+        for batch in _sequences(batches, _class_type(width)):
             counts = expected_counts(sent.value, *batch)
             total = counts if total is None else Counts(*(a + b for a, b in zip(total, counts)))
         if total is not None:
@@ -299,11 +307,15 @@ def _normal(model: Model, share: np.ndarray) -> Model:
                  0.99 * rows(model.emit + 1e-9) + 0.01 * share)
 
 
-def _sequences(batches, tokens: int = 400_000):
+def _sequences(batches, kind: np.dtype, tokens: int = 800_000):
     """Stored class sequences as ``(classes, first, begins)``, in parts and in groups of bounded size."""
     for batch in batches:
-        column = batch.column(0)
-        offsets, values = column.offsets.to_numpy().astype(np.int64), column.values.to_numpy()
+        if not batch.num_rows:
+            continue
+        column = batch.column(0).cast(pa.large_binary())
+        _, ends, data = column.buffers()
+        offsets = np.frombuffer(ends, np.int64)[column.offset:column.offset + len(column) + 1] // kind.itemsize
+        values = np.frombuffer(data, kind, offsets[-1])
         cuts = np.union1d(offsets, np.arange(offsets[0], offsets[-1], PART_TOKENS))
         at = 0
         while at < len(cuts) - 1:

@@ -6,8 +6,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from .corpus_rows import clashing
 
+from cohortlearn.llm import language_model as lm
 from cohortlearn.llm.language_model import (Model, count_words, expected_counts, forward, score_texts, train,
                                             vocabulary)
 from cohortlearn.session import materialise
@@ -56,6 +58,23 @@ def test_a_part_that_goes_on_from_another_counts_no_start():
     assert np.allclose(both.start, whole.start) and math.isclose(both.emit.sum(), 7) and math.isclose(both.move.sum(), 5)
 
 
+def test_stored_sequences_are_read_as_bytes_and_cut_into_parts():
+    texts = [[1, 2, 60_000], [7], list(range(1200)), [5, 6]]
+    for width, size in ((65_536, 2), (65_537, 4)):
+        kind = lm._class_type(width)
+        assert kind.itemsize == size
+        column = pa.array([np.array(t, kind).tobytes() for t in [[9, 9], *texts]], pa.binary())
+        batch = pa.RecordBatch.from_arrays([column], ["classes"]).slice(1)
+        groups = list(lm._sequences([batch.slice(0, 0), batch], kind, tokens=600))
+        parts = [(bool(new), values[a:b].tolist()) for values, first, begins in groups
+                 for a, b, new in zip(first, first[1:], begins)]
+        assert len(groups) > 1 and max(len(part) for _, part in parts) <= lm.PART_TOKENS
+        joined = []
+        for new, part in parts:
+            joined.append(part) if new else joined[-1].extend(part)
+        assert joined == texts
+
+
 def corpus():
     """Texts in one of two made-up languages, so a model with states can do better than single counts."""
     rng = random.Random(1)
