@@ -101,15 +101,21 @@ def test_q_stream(spark, folder, parts, first):
         ag.rl_transitions(spark, ROOT).count()
 
 
-def test_learner_continues_from_saved_cells():
+def test_learner_continues_from_saved_cells(spark):
     import numpy as np
     import pandas as pd
+    from cohortlearn.operators.qlearning import continue_steps
     # steps of one agent, made up for the test: (episode, seq, s, a, r, s')
     trace = [(1, 0, 0, 0, -1.0, 1), (1, 1, 1, 0, 10.0, 0), (1, 2, 0, 1, 0.0, 1),
              (1, 3, 1, 0, 5.0, 2), (1, 4, 2, 0, 0.0, 1), (1, 5, 1, 0, 5.0, 2)]
     steps = pd.DataFrame(trace, columns=["episode_id", "seq", "state", "action", "reward",
                                          "next_state"]).assign(agent_id=7)
-    run = jobs._continue_learner(0.2, 0.9, 3, 2)
+
+    def run(steps, saved):
+        cells = [(7, int(c.state), int(c.action), float(c.q)) for c in saved.itertuples()]
+        q = spark.createDataFrame(cells, "agent_id long, state int, action int, q double")
+        return continue_steps(spark.createDataFrame(steps), q, 0.2, 0.9, 3, 2).toPandas()
+
     empty = pd.DataFrame({"state": [], "action": [], "q": []})
     whole = run(steps, empty)
     head = run(steps.iloc[:3], empty)
