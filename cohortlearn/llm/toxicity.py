@@ -10,8 +10,13 @@ trained.
 
 Labels belong to whole documents, and a toxic one is toxic in some sentence
 only. Training therefore alternates between picking the most toxic sentence of
-each toxic document and separating the picked ones from all harmless ones. A
-document scores as its worst sentence does.
+each toxic document and separating the picked ones from all harmless ones.
+
+Where words are inflected or compounded, an insult has many forms, each of them
+rare, and the forms are spread over the text. They share a beginning, so
+beginnings are learned too: those with which several different words of toxic
+texts start, but hardly ever several of a harmless one. A document is scored by its
+worst sentence and by how many words with such beginnings it has for its length.
 """
 
 from __future__ import annotations
@@ -37,6 +42,11 @@ TRAINING_DOCS = 6_000   # labelled texts that are learned from, about
 TOXIC_LANDMARKS, COMMON_LANDMARKS = 24, 8
 LANDMARK_SHARE = 0.05   # of the toxic texts hold a toxic landmark
 TRAINING_SENTENCES = 4  # of each text: those most like the toxic landmarks
+STEM_LETTERS = range(4, 9)
+STEM_WORDS = 2          # different words of a text that make a beginning count
+STEM_SHARE = 0.01       # of the toxic texts have so many words with a toxic beginning
+STEM_ODDS = 2           # toxic texts for each harmless one that has them
+STEMS = 1_000           # at most, the clearest ones
 SLICE_BYTES = 1 << 18
 
 _LETTERS = 32           # a to z, and five classes of other letters
@@ -47,11 +57,12 @@ _SIGNS = np.isin(np.arange(256), [0xC2, 0xE2, 0xEF, 0xF0])
 
 
 class Model(NamedTuple):
-    """Landmarks with their weights, and the line that turns a text's worst sentence into log-odds."""
+    """Landmarks with their weights, toxic beginnings, and what turns a text's two values into log-odds."""
 
     table: np.ndarray
     weight: np.ndarray
-    slope: float
+    stems: np.ndarray
+    slope: np.ndarray     # for the worst sentence, and for words with toxic beginnings
     level: float
 
 
@@ -154,6 +165,7 @@ def likeness(words: Spelling, table: np.ndarray) -> tuple[np.ndarray, np.ndarray
     _, chosen, place = np.unique(hashes, return_index=True, return_inverse=True)
 
     def take(chosen):
+        """Letters, word number and first places of some words."""
         length = words.length[chosen] + 2  # a border, 0, on each side
         word = np.repeat(np.arange(len(chosen)), length)
         begin = np.append(0, np.cumsum(length))[:-1]
@@ -167,17 +179,22 @@ def likeness(words: Spelling, table: np.ndarray) -> tuple[np.ndarray, np.ndarray
     most, bound = table.max(axis=1, initial=0), np.zeros(len(letters), np.float32)
     for places, codes, weight in subsequences(letters, word):
         bound[places] += most[codes] * np.float32(weight)
-    near = np.bincount(word, bound, len(chosen)) >= 0.999 * LEAST * _spread(words.length[chosen] + 2)
-    near &= words.length[chosen] > 2
-    row = np.cumsum(near) - 1
+    least = 0.999 * LEAST * _spread(words.length[chosen] + 2)
+    near = np.flatnonzero((np.bincount(word, bound, len(chosen)) >= least) & (words.length[chosen] > 2))
     letters, word, begin = take(chosen[near])
     shared = np.zeros((len(letters), table.shape[1]), np.float32)
     for places, codes, weight in subsequences(letters, word):
         hit = most[codes] > 0
         shared[places[hit]] += table[codes[hit]] * np.float32(weight)
     total = np.add.reduceat(shared, begin, axis=0) if len(begin) else shared
+    # The exact length of a vector takes longest; only words that may be like one landmark need it.
+    kept = total.max(axis=1, initial=0) >= least[near]
+    near, total = near[kept], total[kept]
+    letters, word, begin = take(chosen[near])
     alike = total / _norms(letters, word, len(begin))[:, None]
-    found = np.flatnonzero(near[place])
+    row = np.full(len(chosen), -1)
+    row[near] = np.arange(len(near))
+    found = np.flatnonzero(row[place] >= 0)
     return np.where(alike >= LEAST, alike, 0) ** POWER, found, row[place[found]]
 
 
@@ -191,6 +208,67 @@ def _by_sentence(words: Spelling, found: np.ndarray, row: np.ndarray):
     return text, place, pairs % rows
 
 
+def beginnings(words: Spelling) -> np.ndarray:
+    """The first letters of each word as one number, five bits a letter, zeros after a short word."""
+    code = np.zeros(len(words.start), np.int64)
+    for i in range(STEM_LETTERS[-1]):
+        code = (code << 5) | np.where(i < words.length, words.letters.take(words.start + i, mode="clip"), 0)
+    return code
+
+
+def _distinct(words: Spelling, chosen: np.ndarray) -> np.ndarray:
+    """The places in ``chosen`` without words that repeat another one of their text."""
+    hashes = hash_words(words.letters, Words(words.start[chosen], words.length[chosen], words.start[chosen]))
+    _, word = np.unique(hashes, return_inverse=True)
+    return chosen[np.unique(words.text[chosen] * (len(chosen) + 1) + word, return_index=True)[1]]
+
+
+def stem_share(words: Spelling, stems: np.ndarray, n: int) -> np.ndarray:
+    """Different words of each of ``n`` texts that begin with a stem, over the root of its length.
+
+    By chance a long text has some, too; their number strays by that root.
+    """
+    if not len(stems):
+        return np.zeros(n)
+    code = beginnings(words)
+    stem = np.searchsorted(stems[:, 0], code, "right") - 1
+    found = _distinct(words, np.flatnonzero((stem >= 0) & (code <= stems[stem, 1])))
+    return np.bincount(words.text[found], minlength=n) / np.sqrt(
+        np.bincount(words.text, minlength=n) + SENTENCE_WORDS)
+
+
+def _shared_beginnings(batches):
+    """``label, stem`` for every beginning that several different words of a text share."""
+    for batch in slices(batches, 1, SLICE_BYTES):
+        words = spell(*utf8(batch.column(1)))
+        chosen = _distinct(words, np.arange(len(words.start)))
+        code, text = beginnings(words)[chosen], words.text[chosen]
+        for size in STEM_LETTERS:
+            long = words.length[chosen] >= size
+            stem, place = np.unique(code[long] >> 5 * (STEM_LETTERS[-1] - size), return_inverse=True)
+            pairs, times = np.unique(text[long] * (len(stem) + 1) + place, return_counts=True)
+            pairs = pairs[times >= STEM_WORDS]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(pairs // (len(stem) + 1))),
+                                              pa.array(stem[pairs % (len(stem) + 1)], pa.int64())], ["label", "stem"])
+
+
+def choose_stems(sample: DataFrame) -> np.ndarray:
+    """Beginnings that mark toxic texts, as rows of the least and the greatest number of :func:`beginnings`."""
+    sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    counts = sample.mapInArrow(_shared_beginnings, "label int, stem long").groupBy("stem").agg(
+        F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
+    odds = (F.col("toxic") + 1) / (F.col("clean") + 1 + sizes.get(0, 0) / 1000)
+    often = counts.where((F.col("toxic") > max(2.0, STEM_SHARE * sizes.get(1, 0))) & (odds > STEM_ODDS))
+    stems = []
+    for row in sorted(often.orderBy(odds.desc(), "stem").limit(STEMS).collect(), key=lambda r: r["stem"]):
+        # Shorter ones come first, as no letter is zero; they include the longer ones.
+        rest = 5 * STEM_LETTERS[-1] - 5 * -(-row["stem"].bit_length() // 5)
+        least = row["stem"] << rest
+        if not any(a <= least <= b for a, b in stems):
+            stems.append((least, least + (1 << rest) - 1))
+    return np.array(sorted(stems), np.int64).reshape(-1, 2)
+
+
 def _distinct_words(batches):
     """``label, word`` for every distinct word of each text."""
     for batch in slices(batches, 1, SLICE_BYTES):
@@ -215,8 +293,8 @@ def choose_landmarks(sample: DataFrame) -> list[bytes]:
     return list(dict.fromkeys(bytes(r["word"]) for r in [*toxic.collect(), *common.collect()]))
 
 
-def _sentences(table: np.ndarray):
-    """``label, sentences``: the kernel values of a text's sentences most like any landmark."""
+def _sentences(table: np.ndarray, stems: np.ndarray):
+    """``label, sentences, stems``: kernel values of a text's sentences most like any landmark, and its stem share."""
     def run(batches):
         for batch in slices(batches, 1, SLICE_BYTES):
             words = spell(*utf8(batch.column(1)))
@@ -229,8 +307,9 @@ def _sentences(table: np.ndarray):
                 rows = np.flatnonzero(text == i)
                 strongest = rows[np.argsort(-total[rows].max(axis=1), kind="stable")[:TRAINING_SENTENCES]]
                 picked[i] = np.concatenate([picked[i], total[strongest]])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([p.tobytes() for p in picked], pa.binary())],
-                                             ["label", "sentences"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([p.tobytes() for p in picked], pa.binary()),
+                                              pa.array(stem_share(words, stems, batch.num_rows))],
+                                             ["label", "sentences", "stems"])
     return run
 
 
@@ -249,34 +328,35 @@ def _separate(points: np.ndarray, side: np.ndarray) -> np.ndarray:
     return weight
 
 
-def _log_odds(value: np.ndarray, label: np.ndarray) -> tuple[float, float]:
-    """Slope and level of a logistic regression on one number, held back a little."""
-    x, at = np.stack([value, np.ones(len(value))], axis=1), np.zeros(2)
+def _log_odds(values: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slopes and level of a logistic regression on a few numbers, held back a little."""
+    x = np.column_stack([values, np.ones(len(values))])
+    at = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-(x @ at)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), x.T @ (label - p) - 0.01 * at)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(len(at)), x.T @ (label - p) - 0.01 * at)
         at += step
         if np.abs(step).max() < 1e-8:
             break
-    return float(at[0]), float(at[1])
+    return at[:-1], float(at[-1])
 
 
 def fit(sample: DataFrame) -> Model:
     """Learn from ``label, text`` (label 0 or 1), a stored table bounded to about ``TRAINING_DOCS`` rows.
 
-    Landmarks and a few sentences of each text, as numbers, reach Spark's
-    driver. Without any rows every text scores 0.5; with one class only, all
+    Landmarks, beginnings and a few sentences of each text, as numbers, reach
+    Spark's driver. Without any rows every text scores 0.5; with one class only, all
     score alike, towards that class.
     """
     words = choose_landmarks(sample)
-    table = landmark_table(words)
-    rows = sample.mapInArrow(_sentences(table), "label int, sentences binary").collect()
+    table, stems = landmark_table(words), choose_stems(sample)
+    rows = sample.mapInArrow(_sentences(table, stems), "label int, sentences binary, stems double").collect()
     label = np.array([r["label"] for r in rows], float)
     if len(set(label)) < 2 or not words:
         odds = np.log((label.sum() + 1) / (len(label) - label.sum() + 1))
-        return Model(table, np.zeros(len(words)), 0.0, float(odds))
+        return Model(table, np.zeros(len(words)), stems, np.zeros(2), float(odds))
     # An order that does not depend on how the rows arrived.
-    rows.sort(key=lambda r: (r["label"], bytes(r["sentences"])))
+    rows.sort(key=lambda r: (r["label"], bytes(r["sentences"]), r["stems"]))
     label.sort()
     sentences = [np.frombuffer(r["sentences"], np.float32).reshape(-1, len(words)) for r in rows]
     first = np.append(0, np.cumsum([len(s) for s in sentences]))[:-1]
@@ -303,10 +383,10 @@ def fit(sample: DataFrame) -> Model:
         worst = points @ weight
     folded = root @ weight[:-1]
     # A tenth of the toxic texts count again, as if an inserted letter disguised their words.
-    worst = np.maximum.reduceat(values @ folded, first)
-    disguised = worst[label == 1][::10] * ALTERED ** POWER
-    slope, level = _log_odds(np.append(worst, disguised), np.append(label, np.ones(len(disguised))))
-    return Model(table, folded, slope, level)
+    evidence = np.column_stack([np.maximum.reduceat(values @ folded, first), [r["stems"] for r in rows]])
+    disguised = evidence[label == 1][::10] * [ALTERED ** POWER, 1]
+    slope, level = _log_odds(np.concatenate([evidence, disguised]), np.append(label, np.ones(len(disguised))))
+    return Model(table, folded, stems, slope, level)
 
 
 def score_texts(data: np.ndarray, offsets: np.ndarray, model: Model) -> np.ndarray:
@@ -316,7 +396,8 @@ def score_texts(data: np.ndarray, offsets: np.ndarray, model: Model) -> np.ndarr
     text, place, row = _by_sentence(words, found, row)
     worst = np.zeros(len(offsets) - 1)
     np.maximum.at(worst, text, np.bincount(place, (values @ model.weight)[row], len(text)))
-    return 1 / (1 + np.exp(-(model.slope * worst + model.level)))
+    evidence = np.column_stack([worst, stem_share(words, model.stems, len(worst))])
+    return 1 / (1 + np.exp(-(evidence @ model.slope + model.level)))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> Model:

@@ -88,6 +88,24 @@ def test_altered_insults_are_found_and_odd_rows_score(spark, documents, model):
     assert tx.toxicity_scores(docs.where("false"), model).count() == 0
 
 
+def test_rare_forms_of_insults_are_found_by_their_beginning(spark, documents):
+    random.seed(4)
+
+    def text(forms, words=60):  # made up for the test: two insults with invented endings, one form in a sentence
+        out = [random.choice(HARMLESS) for _ in range(words)]
+        for i in range(forms):
+            ending = "".join(random.choice("aeioulmnrst") for _ in range(random.randint(3, 7)))
+            out.insert(random.randrange(len(out)), random.choice(["grobkl", "fiesü"]) + ending + ".")
+        return " ".join(out)
+
+    rows = [(0, text(i % 8 == 0)) for i in range(400)] + [(1, text(random.randint(3, 6))) for _ in range(60)]
+    model = tx.fit(spark.createDataFrame(rows, "label int, text string"))
+    toxic, clean = [text(4) for _ in range(20)], [text(0), text(1), text(3, 20_000), "grobklung " * 50, "", None]
+    scores = {r.doc_id: r.score for r in tx.toxicity_scores(documents(toxic + clean), model).collect()}
+    assert min(scores[i + 1] for i in range(20)) > 0.5
+    assert max(scores[i + 21] for i in range(len(clean))) < 0.5
+
+
 @pytest.mark.parametrize("rows, score", [([], 0.5), ([(0, "a"), (0, "b c d")], 0.25), ([(1, "word")], 2 / 3)])
 def test_training_without_two_classes(spark, documents, rows, score):
     model = tx.fit(spark.createDataFrame(rows, "label int, text string"))
@@ -101,4 +119,4 @@ def test_held_out_documents(spark):
     rows = jobs.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").collect()
     caught = [r for r in rows if r.predicted]
     assert np.mean([r.toxic for r in caught]) > 0.9
-    assert len([r for r in caught if r.toxic]) > 0.55 * len([r for r in rows if r.toxic])
+    assert len([r for r in caught if r.toxic]) > 0.85 * len([r for r in rows if r.toxic])
